@@ -96,3 +96,30 @@ def factor_rho_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     # The screen has one row per factor (20), so this ranking window is tiny.
     order = Window.orderBy(F.abs("rho").desc_nulls_last(), F.col("feature").asc())
     return joined.select("feature", "n_pairs", "rho", "weight", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def save_and_reload_model(spark: SparkSession, data_dir: str, model_id: int | None = None,
+                          path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write one model's parameters as a model folder, load it back and report the reload.
+
+    The folder holds the width, feature names, intercept and threshold as
+    metadata and one Parquet row per listed slot.  Loading goes through the
+    same reader that accepts ``spark.ml`` and ``spark.mllib`` model folders.
+    """
+    from pulsekit.session import new_work_dir
+    from pulsekit.sources.model_store import load_params, save_params
+
+    table = models(spark, data_dir)
+    chosen = _default_model(table, model_id, "all_features")
+    row = table.where(F.col("model_id") == F.lit(chosen))
+    path = path or new_work_dir(spark, f"model-{chosen}")
+    meta = row.select("model_id", "model_name", "num_features", "feature_names", "intercept", "threshold")
+    save_params(weight_rows(row).select("slot", "feature", "weight"), meta, path, overwrite)
+    p = load_params(spark, path)
+    out = [
+        (chosen, p["num_features"], s, f, w, p["intercept"], p["threshold"])
+        for s, f, w in zip(p["slots"], p["features"], p["weights"])
+    ]
+    return spark.createDataFrame(
+        out, "model_id bigint, num_features int, slot int, feature string, weight double, intercept double, threshold double"
+    )
