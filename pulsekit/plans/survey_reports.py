@@ -157,3 +157,21 @@ def labelled_cohort(spark: SparkSession, data_dir: str, columns: list[str]) -> D
     """Current cohort records whose label is exactly 0 or 1."""
     rows = current_cohort(respondents(spark, data_dir), [KEY, LABEL, *[c for c in columns if c not in (KEY, LABEL)]])
     return rows.where(is_binary_label(LABEL))
+
+
+def merge_intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current survey records after applying every valid intake event."""
+    from pulsekit.operators.merge import merge_events
+    from pulsekit.sources.intake import judge_events
+
+    resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
+    events = judge_events(read_table(spark, data_dir, "intake_events"))
+    return merge_events(resp, events)
+
+
+def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake events that change nothing: unknown op or unreadable upsert payload."""
+    from pulsekit.sources.intake import judge_events
+
+    judged = judge_events(read_table(spark, data_dir, "intake_events"))
+    return judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason").dropDuplicates(["event_id"])

@@ -12,3 +12,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder (schema comes from the files)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def landing_glob(data_dir: str, name: str) -> str:
+    """Glob of a table's landing files (``<name>*.parquet``), as streams read them.
+
+    File streams watch a folder or a glob; a glob lets new files named after
+    the table land beside it.
+    """
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
