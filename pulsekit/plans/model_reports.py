@@ -123,3 +123,87 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, model_id: int | No
     return spark.createDataFrame(
         out, "model_id bigint, num_features int, slot int, feature string, weight double, intercept double, threshold double"
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the model reports and evaluations.
+
+_ALL = "[" + ", ".join(f"'{c}'" for c in ALL_FEATURES) + "]"
+_INDICATORS = ", ".join(INDICATORS)
+
+MODEL_WEIGHTS_SQL = f"""WITH m AS (SELECT *, generate_subscripts(weight_slots, 1) AS i FROM models)
+SELECT model_id, model_name, version, layout, weight_slots[i] AS slot,
+  CASE WHEN feature_names IS NOT NULL THEN feature_names[i]
+       WHEN num_features = 21 THEN {_ALL}[weight_slots[i] + 1]
+       WHEN num_features = 2 THEN ['Diabetes', 'Stroke'][weight_slots[i] + 1] END AS feature,
+  weights[i] AS weight, intercept, threshold
+FROM m"""
+
+LATEST_MODEL_PER_NAME_SQL = """SELECT model_name, model_id, version, created_ts, layout, num_features FROM models
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY version DESC, created_ts DESC, model_id DESC) = 1"""
+
+NEWEST_ALL_FEATURES_WEIGHT_DIFF_SQL = f"""WITH w AS ({MODEL_WEIGHTS_SQL}),
+ranked AS (SELECT model_id, row_number() OVER (ORDER BY version DESC, created_ts DESC, model_id DESC) AS r
+           FROM models WHERE model_name = 'all_features'),
+a AS (SELECT feature, weight AS weight_a FROM w WHERE feature IS NOT NULL
+      AND model_id = (SELECT model_id FROM ranked WHERE r = 2)),
+b AS (SELECT feature, weight AS weight_b FROM w WHERE feature IS NOT NULL
+      AND model_id = (SELECT model_id FROM ranked WHERE r = 1))
+SELECT coalesce(a.feature, b.feature) AS feature, weight_a, weight_b, weight_b - weight_a AS diff
+FROM a FULL OUTER JOIN b ON a.feature = b.feature"""
+
+_SCORED = f"""cur AS (SELECT * FROM respondents
+  QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY record_version DESC) = 1),
+coh AS (SELECT * FROM cur WHERE CholCheck = 1),
+w AS ({MODEL_WEIGHTS_SQL}),
+l AS (SELECT * FROM (SELECT respondent_id, site_code, {_INDICATORS} FROM coh) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_INDICATORS}
+     ))),
+mg AS (SELECT l.respondent_id, w.model_id,
+         sum(w.weight * CASE WHEN v > 0 AND NOT isnan(v) THEN v ELSE 0 END) AS s
+       FROM l JOIN w ON l.feature = w.feature GROUP BY l.respondent_id, w.model_id),
+pairs AS (SELECT c.respondent_id, c.site_code, c.HeartDiseaseorAttack AS y, m.model_id, m.model_name,
+            m.intercept + coalesce(mg.s, 0) AS margin, coalesce(m.threshold, 0.5) AS cut
+          FROM coh c CROSS JOIN models m
+          LEFT JOIN mg ON mg.respondent_id = c.respondent_id AND mg.model_id = m.model_id),
+scored AS (SELECT *, 1 / (1 + exp(-margin)) AS probability,
+             CASE WHEN 1 / (1 + exp(-margin)) > cut THEN 1.0 ELSE 0.0 END AS prediction FROM pairs)"""
+
+NEWEST_ALL_FEATURES_SCORES_SQL = f"""WITH {_SCORED}
+SELECT respondent_id, model_id, margin, probability, prediction FROM scored
+WHERE model_id = (SELECT model_id FROM models WHERE model_name = 'all_features'
+                  ORDER BY version DESC, created_ts DESC, model_id DESC LIMIT 1)"""
+
+_CONFUSION = f"""WITH {_SCORED}, c AS (
+  SELECT model_id, count(*) AS rows,
+    count(*) FILTER (WHERE y = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (WHERE y = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE y = 1 AND prediction = 1) AS tp
+  FROM scored WHERE y IN (0, 1) GROUP BY model_id),
+k AS (SELECT *, tn + fp AS n0, fn + tp AS n1, tn + fn AS p0, fp + tp AS p1, tn + fp + fn + tp AS n FROM c)"""
+
+
+def _weighted(share0: str, share1: str, prec0: str, prec1: str, rec0: str, rec1: str) -> str:
+    def div(a, b):
+        return f"CASE WHEN ({b}) = 0 THEN 0.0 ELSE ({a}) / ({b}) END"
+
+    p0, p1, r0, r1 = div("tn", prec0), div("tp", prec1), div("tn", rec0), div("tp", rec1)
+    f0 = div(f"2 * ({p0}) * ({r0})", f"({p0}) + ({r0})")
+    f1 = div(f"2 * ({p1}) * ({r1})", f"({p1}) + ({r1})")
+    w0, w1 = div(share0, "n"), div(share1, "n")
+    return f"""{div("tn + tp", "n")} AS accuracy,
+  ({w0}) * ({p0}) + ({w1}) * ({p1}) AS weighted_precision,
+  ({w0}) * ({r0}) + ({w1}) * ({r1}) AS weighted_recall,
+  ({w0}) * ({f0}) + ({w1}) * ({f1}) AS weighted_f1"""
+
+
+MODEL_EVALUATION_SQL = f"""{_CONFUSION}
+SELECT model_id, rows, tn, fp, fn, tp, {_weighted("n0", "n1", "p0", "p1", "n0", "n1")} FROM k"""
+
+SWAPPED_MODEL_EVALUATION_SQL = f"""{_CONFUSION}
+SELECT model_id, {_weighted("p0", "p1", "n0", "n1", "p0", "p1")} FROM k"""
+
+NEWEST_MODEL_ACCURACY_BY_SITE_SQL = f"""WITH {_SCORED},
+newest AS ({LATEST_MODEL_PER_NAME_SQL})
+SELECT model_id, site_code, model_name, count(*) AS rows, count(*) FILTER (WHERE prediction = y) AS correct,
+  count(*) FILTER (WHERE prediction = y) / count(*) AS accuracy
+FROM scored WHERE y IN (0, 1) AND model_id IN (SELECT model_id FROM newest)
+GROUP BY model_id, site_code, model_name"""

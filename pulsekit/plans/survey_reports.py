@@ -175,3 +175,142 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     judged = judge_events(read_table(spark, data_dir, "intake_events"))
     return judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason").dropDuplicates(["event_id"])
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each states what a job above returns, so tests can check the Spark plan
+# against an independent engine.
+
+_CURRENT = """cur AS (
+  SELECT * FROM respondents
+  QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY record_version DESC) = 1)"""
+
+_FACTOR_LIST = ", ".join(FACTORS)
+_INDICATOR_LIST = ", ".join(INDICATORS)
+_LABEL_AND_FACTORS = ", ".join([c for c in INDICATORS if c != COHORT_FLAG])
+
+DEDUPED_RECORDS_SQL = "SELECT DISTINCT ON (respondent_id, record_version) * FROM respondents"
+
+CURRENT_RECORDS_SQL = f"WITH {_CURRENT} SELECT * FROM cur"
+
+COHORT_SQL = f"""WITH {_CURRENT}
+SELECT respondent_id, site_code, survey_year, {_INDICATOR_LIST} FROM cur WHERE CholCheck = 1"""
+
+LABEL_STATUS_BY_SITE_SQL = f"""WITH {_CURRENT}, s AS (
+  SELECT site_code, CholCheck,
+    CASE WHEN HeartDiseaseorAttack IS NULL OR isnan(HeartDiseaseorAttack) THEN 'missing'
+         WHEN HeartDiseaseorAttack = 0 THEN '0' WHEN HeartDiseaseorAttack = 1 THEN '1'
+         ELSE 'invalid' END AS st FROM cur)
+SELECT site_code, count(*) AS records,
+  count(*) FILTER (WHERE st = '0') AS label_0, count(*) FILTER (WHERE st = '1') AS label_1,
+  count(*) FILTER (WHERE st = 'missing') AS label_missing, count(*) FILTER (WHERE st = 'invalid') AS label_invalid,
+  count(*) FILTER (WHERE CholCheck = 1 AND st IN ('missing', 'invalid')) AS cohort_invalid
+FROM s GROUP BY site_code"""
+
+DOMAIN_CHECK_SQL = f"""WITH {_CURRENT},
+long AS (SELECT * FROM (SELECT respondent_id, {_INDICATOR_LIST} FROM cur) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_INDICATOR_LIST}
+        ))),
+k AS (SELECT l.column_name,
+  CASE WHEN value IS NULL THEN 'null' WHEN isnan(value) THEN 'nan'
+       WHEN list_contains(missing_codes, value) THEN 'missing_code'
+       WHEN value < min_value OR value > max_value THEN 'out_of_range'
+       WHEN value <> floor(value) THEN 'not_whole' ELSE 'valid' END AS verdict
+  FROM long l JOIN codebook c USING (column_name))
+SELECT c.column_name, c.factor_group,
+  count(verdict) FILTER (WHERE verdict = 'null') AS n_null, count(verdict) FILTER (WHERE verdict = 'nan') AS n_nan,
+  count(verdict) FILTER (WHERE verdict = 'missing_code') AS n_missing_code,
+  count(verdict) FILTER (WHERE verdict = 'out_of_range') AS n_out_of_range,
+  count(verdict) FILTER (WHERE verdict = 'not_whole') AS n_not_whole,
+  count(verdict) FILTER (WHERE verdict = 'valid') AS n_valid
+FROM codebook c LEFT JOIN k USING (column_name) GROUP BY c.column_name, c.factor_group"""
+
+LATE_FIRST_DELIVERIES_SQL = """WITH d AS (
+  SELECT DISTINCT ON (respondent_id, record_version) * FROM respondents
+  WHERE record_version = 1 AND interview_ts IS NOT NULL),
+l AS (SELECT site_code, survey_year, (epoch_us(loaded_ts) - epoch_us(interview_ts)) / 1e6 AS lag FROM d)
+SELECT site_code, survey_year, count(*) AS records, count(*) FILTER (WHERE lag > 30 * 86400.0) AS late_records,
+  max(lag) / 86400.0 AS max_lag_days FROM l GROUP BY site_code, survey_year"""
+
+DUPLICATE_IDS_SQL = """SELECT respondent_id, count(*) AS rows, count(DISTINCT record_version) AS versions,
+  count(*) - count(DISTINCT record_version) AS copies, max(record_version) AS max_version,
+  min(loaded_ts) AS first_loaded_ts, max(loaded_ts) AS last_loaded_ts
+FROM respondents GROUP BY respondent_id HAVING count(*) > 1"""
+
+SITE_SUMMARY_SQL = f"""WITH {_CURRENT}, a AS (
+  SELECT site_code, count(*) AS records, count(*) FILTER (WHERE CholCheck = 1) AS cohort_records,
+    count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack = 1) AS cohort_positive,
+    count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack IN (0, 1)) AS labelled
+  FROM cur GROUP BY site_code)
+SELECT s.site_code, s.site_name, s.region, s.active, coalesce(a.records, 0) AS records,
+  coalesce(a.cohort_records, 0) AS cohort_records, coalesce(a.cohort_positive, 0) AS cohort_positive,
+  CASE WHEN a.labelled > 0 THEN a.cohort_positive / a.labelled END AS prevalence
+FROM sites s LEFT JOIN a USING (site_code)"""
+
+VALUE_FREQUENCIES_SQL = f"""WITH {_CURRENT}
+SELECT column_name, value, count(*) AS n FROM (
+  SELECT * FROM (SELECT respondent_id, {_INDICATOR_LIST} FROM cur) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_INDICATOR_LIST}
+ ))) GROUP BY column_name, value"""
+
+PREVALENCE_BY_LEVEL_SQL = f"""WITH {_CURRENT},
+l AS (SELECT * FROM (SELECT HeartDiseaseorAttack AS y, {_FACTOR_LIST} FROM cur
+               WHERE CholCheck = 1 AND HeartDiseaseorAttack IN (0, 1)) UNPIVOT (value FOR feature IN ({_FACTOR_LIST})))
+SELECT feature, value, count(*) AS respondents, count(*) FILTER (WHERE y = 1) AS positives,
+  count(*) FILTER (WHERE y = 1) / count(*) AS prevalence
+FROM l WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY feature, value"""
+
+PREVALENCE_BY_SITE_YEAR_SQL = f"""WITH {_CURRENT}
+SELECT site_code, survey_year, count(*) AS records, count(*) FILTER (WHERE CholCheck = 1) AS cohort_records,
+  count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack IN (0, 1)) AS labelled,
+  count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack = 1) AS positives,
+  CASE WHEN count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack IN (0, 1)) > 0 THEN
+    count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack = 1)
+    / count(*) FILTER (WHERE CholCheck = 1 AND HeartDiseaseorAttack IN (0, 1)) END AS prevalence
+FROM cur GROUP BY site_code, survey_year"""
+
+
+def spearman_sql(group: str | None) -> str:
+    """Spearman screen of the 20 factors against the label, optionally per group column."""
+    g = f"{group}, " if group else ""
+    part = f"{group}, feature" if group else "feature"
+    return f"""WITH {_CURRENT},
+l AS (SELECT * FROM (SELECT {g}HeartDiseaseorAttack AS y, {_FACTOR_LIST} FROM cur WHERE CholCheck = 1) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_FACTOR_LIST}))),
+p AS (SELECT {g}feature, x, y FROM l
+      WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+r AS (SELECT {g}feature,
+  rank() OVER (PARTITION BY {part} ORDER BY x) + (count(*) OVER (PARTITION BY {part}, x) - 1) / 2.0 AS rx,
+  rank() OVER (PARTITION BY {part} ORDER BY y) + (count(*) OVER (PARTITION BY {part}, y) - 1) / 2.0 AS ry FROM p),
+s AS (SELECT {g}feature, count(*) AS n_pairs,
+  CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS rho
+  FROM r GROUP BY {part}),
+keys AS (SELECT DISTINCT {g}feature FROM l)
+SELECT {"keys." + group + ", " if group else ""}keys.feature, coalesce(s.n_pairs, 0) AS n_pairs, s.rho
+FROM keys LEFT JOIN s ON keys.feature = s.feature{f" AND keys.{group} IS NOT DISTINCT FROM s.{group}" if group else ""}"""
+
+
+FACTOR_SCREEN_SQL = f"""WITH screen AS ({spearman_sql(None)})
+SELECT c.factor_group, screen.feature, screen.n_pairs, screen.rho
+FROM screen LEFT JOIN codebook c ON c.column_name = screen.feature"""
+
+FACTOR_SCREEN_BY_SITE_SQL = spearman_sql("site_code")
+FACTOR_SCREEN_BY_YEAR_SQL = spearman_sql("survey_year")
+
+PAIRWISE_SPEARMAN_SQL = f"""WITH {_CURRENT},
+l AS (SELECT * FROM (SELECT respondent_id, {_LABEL_AND_FACTORS} FROM cur WHERE CholCheck = 1) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_LABEL_AND_FACTORS}))),
+pairs AS (SELECT a.feature AS feature_a, b.feature AS feature_b, a.v AS x, b.v AS y
+  FROM l a JOIN l b ON a.respondent_id = b.respondent_id AND a.feature < b.feature),
+p AS (SELECT * FROM pairs WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+r AS (SELECT feature_a, feature_b,
+  rank() OVER (PARTITION BY feature_a, feature_b ORDER BY x)
+    + (count(*) OVER (PARTITION BY feature_a, feature_b, x) - 1) / 2.0 AS rx,
+  rank() OVER (PARTITION BY feature_a, feature_b ORDER BY y)
+    + (count(*) OVER (PARTITION BY feature_a, feature_b, y) - 1) / 2.0 AS ry FROM p),
+s AS (SELECT feature_a, feature_b, count(*) AS n_pairs,
+  CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS rho
+  FROM r GROUP BY feature_a, feature_b),
+keys AS (SELECT DISTINCT feature_a, feature_b FROM pairs)
+SELECT feature_a, feature_b, coalesce(s.n_pairs, 0) AS n_pairs, s.rho FROM keys LEFT JOIN s USING (feature_a, feature_b)"""
+
+DISTINCT_RESPONDENTS_BY_SITE_SQL = """SELECT site_code, count(DISTINCT respondent_id) AS approx_respondents FROM (
+  SELECT site_code, respondent_id FROM respondents UNION ALL SELECT site_code, respondent_id FROM intake_events)
+GROUP BY site_code"""

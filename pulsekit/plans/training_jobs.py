@@ -150,3 +150,41 @@ def export_current_cohort_libsvm(spark: SparkSession, data_dir: str, out_dir: st
     rows = _cohort(spark, data_dir, ALL_FEATURES)
     out_dir = out_dir or new_work_dir(spark, "export_current_cohort_libsvm")
     return write_libsvm_export(spark, rows, ALL_FEATURES, out_dir, overwrite)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the encodings and keyed splits.
+
+_CURRENT_COHORT = """coh AS (SELECT * FROM respondents
+  QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY record_version DESC) = 1)"""
+
+
+def keyed_split_sql(seed: int, share: float, first: str, second: str) -> str:
+    """Parts from the first 32 bits of md5('<seed>:<respondent_id>'), as ``split_unit`` draws them."""
+    return f"""WITH {_CURRENT_COHORT}
+SELECT respondent_id,
+  CASE WHEN ('0x' || substr(md5('{seed}:' || CAST(respondent_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < {share}
+       THEN '{first}' ELSE '{second}' END AS part
+FROM coh WHERE CholCheck = 1"""
+
+
+TEST_TRAIN_30_70_SQL = keyed_split_sql(2, 0.3, "test", "train")
+TRAIN_TEST_60_40_SQL = keyed_split_sql(11, 0.6, "train", "test")
+
+_ENTRIES = ", ".join(f"{{'s': {i}, 'v': {c}}}" for i, c in enumerate(ALL_FEATURES))
+
+ALL_FEATURE_VECTORS_SQL = f"""WITH {_CURRENT_COHORT},
+e AS (SELECT respondent_id, trunc(HeartDiseaseorAttack) AS y,
+        list_filter([{_ENTRIES}], lambda x: x.v > 0 AND NOT isnan(x.v)) AS kept
+      FROM coh WHERE CholCheck = 1 AND HeartDiseaseorAttack IS NOT NULL AND NOT isnan(HeartDiseaseorAttack))
+SELECT respondent_id, y AS label, 21 AS num_features,
+  list_transform(kept, lambda x: x.s)::INTEGER[] AS slots, list_transform(kept, lambda x: x.v) AS values
+FROM e WHERE y IN (0, 1)"""
+
+HASHED_VECTORS_SQL = f"""WITH {_CURRENT_COHORT},
+e AS (SELECT respondent_id, HeartDiseaseorAttack AS label,
+        list_filter([{{'s': 88569, 'v': Diabetes}}, {{'s': 126612, 'v': BMI}}, {{'s': 135269, 'v': Smoker}},
+                     {{'s': 213529, 'v': Stroke}}], lambda x: x.v IS NOT NULL AND (isnan(x.v) OR x.v <> 0)) AS kept
+      FROM coh WHERE CholCheck = 1)
+SELECT respondent_id, label, 262144 AS num_features,
+  list_transform(kept, lambda x: x.s)::INTEGER[] AS slots, list_transform(kept, lambda x: x.v) AS values FROM e"""
