@@ -25,7 +25,10 @@ from pulsekit.survey import INDICATORS, KEY
 
 # Columns read from a survey CSV file, matched case-sensitively by header name.
 EXPECTED = [KEY, *INDICATORS]
-EXPECTED_ARRAY = F.array(*[F.lit(c) for c in EXPECTED])
+
+
+def _expected_array() -> Column:
+    return F.array(*[F.lit(c) for c in EXPECTED])
 
 
 def _strip_cr(c: Column) -> Column:
@@ -121,7 +124,7 @@ def bad_cells(csv_lines: DataFrame) -> DataFrame:
     """
     joined = _with_headers(csv_lines).where(~F.col("blank") & (F.size("cells") == F.col("n_columns")))
     pairs = F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("cell"))
-    bad = F.filter(pairs, lambda p: F.array_contains(EXPECTED_ARRAY, p["name"]) & _is_bad(p["name"], p["cell"]))
+    bad = F.filter(pairs, lambda p: F.array_contains(_expected_array(), p["name"]) & _is_bad(p["name"], p["cell"]))
     return joined.select("file_name", "line_no", F.explode(bad).alias("b")).select(
         "file_name", "line_no", F.col("b.name").alias("column_name"), F.col("b.cell").alias("cell")
     )
@@ -135,8 +138,8 @@ def header_audit(csv_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("data_lines"),
         F.sum(F.when(F.size("cells") != F.col("n_columns"), 1).otherwise(0)).cast("long").alias("malformed_lines"),
     )
-    missing = F.array_sort(F.filter(EXPECTED_ARRAY, lambda x: ~F.array_contains("names", x)))
-    extra = F.array_sort(F.array_distinct(F.filter("names", lambda x: ~F.array_contains(EXPECTED_ARRAY, x))))
+    missing = F.array_sort(F.filter(_expected_array(), lambda x: ~F.array_contains("names", x)))
+    extra = F.array_sort(F.array_distinct(F.filter("names", lambda x: ~F.array_contains(_expected_array(), x))))
     zero = F.lit(0).cast("long")
     return head.join(counts, "file_name", "left").select(
         "file_name", F.col("n_columns").cast("int").alias("n_columns"),

@@ -17,7 +17,8 @@ from pulsekit.functions.values import DECIMAL_PATTERN
 EXPORT_WIDTHS = {"all_features": 21, "diseases": 2}
 
 _NUMBER = DECIMAL_PATTERN.strip("^$")
-_ENTRY_PATTERN = f"^[0-9]+:{_NUMBER}$"
+# A whole LibSVM line: a numeric label, then space-separated index:value tokens.
+_LINE_PATTERN = f"^{_NUMBER}( +[0-9]+:{_NUMBER})*$"
 
 
 def export_of(file_name: Column) -> Column:
@@ -33,42 +34,31 @@ def width_of(export: Column, widths: dict[str, int] = EXPORT_WIDTHS) -> Column:
 
 
 def judge_lines(lines: DataFrame, width: Column) -> DataFrame:
-    """Add ``blank``, ``reason`` (null when valid), ``label`` and parsed ``entries``.
+    """Add ``blank``, ``reason`` (null when valid), ``label``, ``idx`` and ``vals``.
 
-    ``entries`` is an array of ``(i, v)`` structs with 1-based index ``i``.
+    One regular expression checks the whole line's shape (a numeric label,
+    then ``index:value`` tokens separated by spaces); indices and values are
+    then pulled out with ``regexp_extract_all`` and cast as whole arrays, and
+    range and order are checked with array functions -- no per-entry lambda.
     """
     text = F.trim(F.col("line"))
-    toks = F.split(text, " +", -1)
-    n = F.size(toks)
-    ents = F.when(n > 1, F.slice(toks, 2, n - 1)).otherwise(F.array().cast("array<string>"))
-    parsed = F.transform(
-        ents,
-        lambda e: F.struct(
-            F.substring_index(e, ":", 1).try_cast("int").alias("i"),
-            F.substring_index(e, ":", -1).try_cast("double").alias("v"),
-        ),
-    )
-    df = lines.withColumn("_w", width).withColumn("_toks", toks).withColumn("_ents", ents).withColumn("entries", parsed)
-    idx = F.transform("entries", lambda s: s["i"])
-    m = F.size("entries")
-    ascending = F.when(m < 2, F.lit(True)).otherwise(
-        F.forall(F.sequence(F.lit(2), F.greatest(m, F.lit(2))), lambda k: F.element_at(idx, k) > F.element_at(idx, k - 1))
-    )
-    label_tok = F.element_at("_toks", 1)
+    idx = F.regexp_extract_all(text, F.lit(" +([0-9]+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all(text, F.lit(":([^ ]+)"), 1).try_cast("array<double>")
+    df = lines.select("*", width.alias("_w"), text.alias("_t"), idx.alias("idx"), vals.alias("vals"))
+    i = F.col("idx")
     reason = (
         F.when(F.col("_w").isNull(), F.lit("unknown_export"))
-        .when(~label_tok.rlike(DECIMAL_PATTERN), F.lit("label"))
-        .when(~F.forall("_ents", lambda e: e.rlike(_ENTRY_PATTERN)), F.lit("entry"))
-        .when(~F.forall("entries", lambda s: s["i"].isNotNull() & s["v"].isNotNull()), F.lit("entry"))
-        .when(~F.forall(idx, lambda i: (i >= 1) & (i <= F.col("_w"))), F.lit("index_range"))
-        .when(~ascending, F.lit("index_order"))
+        .when(~F.col("_t").rlike(_LINE_PATTERN), F.lit("format"))
+        .when(i.isNull() | F.exists(i, lambda x: x.isNull()), F.lit("index_range"))
+        .when((F.array_min(i) < 1) | (F.array_max(i) > F.col("_w")), F.lit("index_range"))
+        .when(i != F.array_sort(F.array_distinct(i)), F.lit("index_order"))
     )
     return df.select(
         *lines.columns,
-        (text == "").alias("blank"),
-        F.when(text != "", reason).alias("reason"),
-        label_tok.try_cast("double").alias("label"),
-        "entries",
+        (F.col("_t") == "").alias("blank"),
+        F.when(F.col("_t") != "", reason).alias("reason"),
+        F.regexp_extract(F.col("_t"), "^([^ ]+)", 1).try_cast("double").alias("label"),
+        "idx", "vals",
         F.col("_w").alias("num_features"),
     )
 
@@ -82,11 +72,11 @@ def parse_export_lines(libsvm_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     export = export_of(F.col("file_name"))
     judged = judge_lines(libsvm_lines.withColumn("export", export), width_of(export))
-    kept = F.filter("entries", lambda s: s["v"] != 0.0)
+    kept = F.filter(F.arrays_zip(F.col("idx").alias("i"), F.col("vals").alias("v")), lambda e: e["v"] != 0.0)
     valid = judged.where(~F.col("blank") & F.col("reason").isNull()).select(
         "file_name", "line_no", "export", "label", F.col("num_features").cast("int").alias("num_features"),
-        F.transform(kept, lambda s: s["i"] - 1).alias("slots"),
-        F.transform(kept, lambda s: s["v"]).alias("values"),
+        F.transform(kept, lambda e: e["i"] - 1).alias("slots"),
+        F.transform(kept, lambda e: e["v"]).alias("values"),
     )
     quarantine = judged.where(~F.col("blank") & F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return valid, quarantine
@@ -107,8 +97,8 @@ def line_audit(libsvm_lines: DataFrame) -> DataFrame:
         cnt(F.col("blank")).alias("blank_lines"),
         cnt(~F.col("blank") & F.col("reason").isNotNull()).alias("invalid_lines"),
         cnt(valid).alias("valid_lines"),
-        F.max(F.when(valid, F.array_max(F.transform("entries", lambda s: s["i"])))).cast("int").alias("max_index"),
-        F.sum(F.when(valid, F.size(F.filter("entries", lambda s: s["v"] == 0.0))).otherwise(0)).cast("long").alias("zero_entries"),
+        F.max(F.when(valid, F.array_max("idx"))).cast("int").alias("max_index"),
+        F.sum(F.when(valid, F.size("vals") - F.size(F.array_remove("vals", 0.0))).otherwise(0)).cast("long").alias("zero_entries"),
         cnt(valid & ~F.col("label").isin(0.0, 1.0)).alias("non_binary_labels"),
     )
 
