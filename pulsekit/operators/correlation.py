@@ -98,14 +98,22 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rho for every unordered pair of columns: ``(feature_a, feature_b, n_pairs, rho)``.
 
     Pairs follow case-sensitive name order (``feature_a < feature_b``).  Each
-    row expands into one entry per pair, which the partial aggregation of the
-    pair count collapses inside the same stage.
+    pair becomes a ``struct(x, y)`` column and one ``unpivot`` (Spark's
+    generated ``Expand``) turns them into rows, which the partial aggregation
+    of the pair count collapses inside the same stage.
     """
     names = sorted(columns)
-    entries = [
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in combinations(names, 2)
-    ]
-    long = df.select(F.inline(F.array(*entries)))
-    return rank_correlation(long, ["feature_a", "feature_b"])
+    pairs = list(combinations(names, 2))
+    wide = df.select(*[
+        F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")).alias(f"{a}|{b}")
+        for a, b in pairs
+    ])
+    long = wide.unpivot([], [f"{a}|{b}" for a, b in pairs], "pair", "xy").select(
+        "pair", F.col("xy.x").alias("x"), F.col("xy.y").alias("y")
+    )
+    out = rank_correlation(long, ["pair"])
+    return out.select(
+        F.substring_index("pair", "|", 1).alias("feature_a"),
+        F.substring_index("pair", "|", -1).alias("feature_b"),
+        "n_pairs", "rho",
+    )
