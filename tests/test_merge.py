@@ -7,6 +7,7 @@ import math
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 
 from pulsekit.operators.merge import merge_events
 from pulsekit.plans import survey_reports as S
@@ -128,7 +129,7 @@ def test_merge_priority(spark):
          (12, 2, "D", "delete", "2016-01-01 00:00:00", None),
          (13, 3, "E", "upsert", "2016-01-01 00:00:00", '{"BMI": 5}')],
         "event_id long, respondent_id long, site_code string, op string, event_ts string, payload string",
-    ).withColumn("event_ts", __import__("pyspark.sql.functions", fromlist=["col"]).col("event_ts").cast("timestamp"))
+    ).withColumn("event_ts", F.col("event_ts").cast("timestamp"))
     out = {r["respondent_id"]: r for r in merge_events(resp.select("respondent_id", "record_version", "site_code", *INDICATORS), judge_events(ev)).collect()}
     assert set(out) == {1, 3}
     assert out[1]["BMI"] == 9.0 and out[1]["source"] == "intake" and out[1]["last_event_id"] == 10
