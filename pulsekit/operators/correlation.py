@@ -98,22 +98,24 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rho for every unordered pair of columns: ``(feature_a, feature_b, n_pairs, rho)``.
 
     Pairs follow case-sensitive name order (``feature_a < feature_b``).  Each
-    pair becomes a ``struct(x, y)`` column and one ``unpivot`` (Spark's
-    generated ``Expand``) turns them into rows, which the partial aggregation
-    of the pair count collapses inside the same stage.
+    row's values go into one array; exploding a pair index and looking both
+    values up by position turns the row into one entry per pair.  The plan's
+    size does not grow with the number of pairs (an unrolled projection per
+    pair would make code generation itself the bottleneck), and the partial
+    aggregation of the pair count collapses the entries inside the same stage.
     """
     names = sorted(columns)
     pairs = list(combinations(names, 2))
-    wide = df.select(*[
-        F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")).alias(f"{a}|{b}")
-        for a, b in pairs
-    ])
-    long = wide.unpivot([], [f"{a}|{b}" for a, b in pairs], "pair", "xy").select(
-        "pair", F.col("xy.x").alias("x"), F.col("xy.y").alias("y")
+    first = F.array(*[F.lit(names.index(a) + 1) for a, _ in pairs])
+    second = F.array(*[F.lit(names.index(b) + 1) for _, b in pairs])
+    values = F.array(*[F.col(c).cast("double") for c in names])
+    k = F.col("k") + 1
+    long = df.select(values.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("k")).select(
+        "k", F.element_at("v", F.element_at(first, k)).alias("x"), F.element_at("v", F.element_at(second, k)).alias("y")
     )
-    out = rank_correlation(long, ["pair"])
+    out = rank_correlation(long, ["k"])
+    label_a = F.array(*[F.lit(a) for a, _ in pairs])
+    label_b = F.array(*[F.lit(b) for _, b in pairs])
     return out.select(
-        F.substring_index("pair", "|", 1).alias("feature_a"),
-        F.substring_index("pair", "|", -1).alias("feature_b"),
-        "n_pairs", "rho",
+        F.element_at(label_a, k).alias("feature_a"), F.element_at(label_b, k).alias("feature_b"), "n_pairs", "rho"
     )
