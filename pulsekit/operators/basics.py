@@ -1,0 +1,86 @@
+"""Small building blocks the survey jobs are made of.
+
+Each takes a DataFrame and column names and returns a DataFrame or a column
+layout; they are plain projections, filters and aggregations, usable on any
+table with numeric columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pulsekit.functions.values import is_counted, is_present
+
+
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run ``query`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
+def project(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*columns)
+
+
+def select_by_type(df: DataFrame, dtype: type = T.DoubleType, exclude: list[str] | None = None) -> list[str]:
+    """Names of the columns of one type, in schema order, minus ``exclude``."""
+    exclude = set(exclude or [])
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, dtype) and f.name not in exclude]
+
+
+def cast_double(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cast columns to double in place; text that is not a number becomes null."""
+    columns = set(columns if columns is not None else df.columns)
+    return df.select(*[F.col(c).try_cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def cast_label(df: DataFrame, label: str) -> DataFrame:
+    """Truncate the label toward zero to an integer, in place."""
+    return df.withColumn(label, F.col(label).try_cast("double").try_cast("int"))
+
+
+def feature_label_pairs(df: DataFrame, label: str, features: list[str]) -> DataFrame:
+    """``(feature, x, y)``: each feature's value beside the row's label."""
+    return df.select(F.col(label).cast("double").alias("y"), *[F.col(c).cast("double") for c in features]).unpivot(
+        ["y"], features, "feature", "x"
+    ).select("feature", "x", "y")
+
+
+def feature_slots(spark: SparkSession, features: list[str]) -> DataFrame:
+    """The vector layout ``(slot, feature)``: features in case-sensitive name order."""
+    return spark.createDataFrame(list(enumerate(sorted(features))), "slot int, feature string")
+
+
+def positive_entries(df: DataFrame, key: str, features: list[str]) -> DataFrame:
+    """``(key, slot, value)`` for values above 0 and not NaN; features keep their slot."""
+    ordered = sorted(features)
+    exploded = df.select(key, F.posexplode(F.array(*[F.col(c).cast("double") for c in ordered])).alias("slot", "value"))
+    return exploded.where(is_counted("value")).select(key, F.col("slot").cast("int"), "value")
+
+
+def average_rank(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(feature, value, n, rank)``: tied values share the mean of their ranks.
+
+    Values are counted first; the rank of a value is the number of values
+    below it plus the mean position within its ties, from one RANGE window
+    per feature over the distinct values.  Null and NaN are not ranked.
+    """
+    long = df.select(*columns).unpivot([], columns, "feature", "value").where(is_present("value"))
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("feature").orderBy("value").rangeBetween(Window.unboundedPreceding, 0))
+    return counts.select("feature", "value", "n", (upto - (F.col("n") - 1) / 2.0).alias("rank"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, by ``order_by`` when given (a top-n report)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def coefficients(spark: SparkSession, model: LogisticRegressionModel, features: list[str]) -> DataFrame:
+    """``(feature, slot, weight)`` of a fitted model plus an ``intercept`` row (slot null)."""
+    rows = [(name, i, float(w)) for i, (name, w) in enumerate(zip(features, model.coefficients.toArray()))]
+    rows.append(("intercept", None, float(model.intercept)))
+    return spark.createDataFrame(rows, "feature string, slot int, weight double")

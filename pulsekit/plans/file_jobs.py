@@ -185,3 +185,9 @@ def train_diseases_model(spark: SparkSession, data_dir: str, model_dir: str | No
                          seed: int = 2, overwrite: bool = False) -> DataFrame:
     """No-intercept model on the two-feature diseases export; both weights and accuracy."""
     return _train_on_lines(spark, data_dir, "diseases", DISEASES, model_dir, seed, overwrite)
+
+
+def model_report(spark: SparkSession, path: str) -> DataFrame:
+    """Every weight of a saved model folder with its feature name (no preview cut)."""
+    from pulsekit.sources.model_store import inspect_model
+    return inspect_model(spark, path)

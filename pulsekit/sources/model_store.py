@@ -65,7 +65,10 @@ def load_params(spark: SparkSession, path: str) -> dict:
     Keys: ``num_features``, ``slots``, ``weights``, ``feature_names`` (may be
     None), ``intercept``, ``threshold`` (None when cleared), ``layout``.
     """
-    meta = _read_json_lines(spark, f"{path}/metadata")
+    try:
+        meta = _read_json_lines(spark, f"{path}/metadata")
+    except Exception:
+        meta = {"class": MLLIB_CLASS, "bare": True}
     cls = meta.get("class")
     if meta.get("format") == PARAMS_FORMAT:
         rows = spark.read.parquet(f"{path}/data").orderBy("slot").collect()
@@ -75,7 +78,7 @@ def load_params(spark: SparkSession, path: str) -> dict:
             "features": [r["feature"] for r in rows], "feature_names": meta.get("feature_names"),
             "intercept": meta.get("intercept"), "threshold": meta.get("threshold"),
         }
-    data = spark.read.parquet(f"{path}/data").first()
+    data = spark.read.parquet(path if meta.get("bare") else f"{path}/data").first()
     if cls == ML_CLASS:
         coef = data["coefficientMatrix"].toArray()[0]
         params = {**meta.get("defaultParamMap", {}), **meta.get("paramMap", {})}
@@ -98,3 +101,24 @@ def load_params(spark: SparkSession, path: str) -> dict:
         "features": [layout_names[i] if layout_names and i < len(layout_names) else None for i in range(width)],
         "feature_names": names, "intercept": intercept, "threshold": threshold,
     }
+
+
+def save_model(spark: SparkSession, model, path: str, feature_names: list[str], overwrite: bool = False) -> None:
+    """Persist a fitted ``pyspark.ml`` model with its feature names and width."""
+    writer = model.write().overwrite() if overwrite else model.write()
+    writer.save(path)
+    save_feature_names(spark, path, feature_names, overwrite)
+
+
+def inspect_model(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored weight of a model folder (any supported layout) as rows.
+
+    ``slot, feature, weight, intercept, threshold, num_features, layout``;
+    a bare Parquet file of ``spark.mllib`` model data is read the same way.
+    """
+    p = load_params(spark, path)
+    rows = [(s, f, w, p["intercept"], p["threshold"], p["num_features"], p["layout"])
+            for s, f, w in zip(p["slots"], p["features"], p["weights"])]
+    return spark.createDataFrame(
+        rows, "slot int, feature string, weight double, intercept double, threshold double, num_features int, layout string"
+    )

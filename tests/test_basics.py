@@ -1,0 +1,74 @@
+"""Building blocks: casts, layouts, entries, ranks, views, file readers, model inspection."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import types as T
+
+from pulsekit.operators import basics
+from pulsekit.plans import file_jobs
+from pulsekit.sources import survey_files
+from pulsekit.sources.model_store import inspect_model, save_model
+
+
+def test_casts_and_type_selection(spark):
+    df = spark.createDataFrame([("1.0", "x", "1.7"), ("2", "3.5", "-0.4")], "a string, b string, label string")
+    out = basics.cast_label(basics.cast_double(df), "label")
+    rows = out.collect()
+    assert rows[0]["b"] is None and rows[1]["b"] == 3.5
+    assert [r["label"] for r in rows] == [1, 0]
+    assert basics.select_by_type(out, T.DoubleType, exclude=["a"]) == ["b"]
+
+
+def test_layout_entries_and_pairs(spark):
+    assert [r["feature"] for r in basics.feature_slots(spark, ["Stroke", "Diabetes"]).orderBy("slot").collect()] == ["Diabetes", "Stroke"]
+    df = spark.createDataFrame([(1, 0.0, 2.0, 1.0), (2, -1.0, float("nan"), None)], "k long, y double, Stroke double, Diabetes double")
+    got = sorted((r["k"], r["slot"], r["value"]) for r in basics.positive_entries(df, "k", ["Stroke", "Diabetes"]).collect())
+    assert got == [(1, 0, 1.0), (1, 1, 2.0)]
+    pairs = basics.feature_label_pairs(df, "y", ["Stroke"]).collect()
+    assert [(r["feature"], r["y"]) for r in pairs] == [("Stroke", 0.0), ("Stroke", -1.0)]
+
+
+def test_average_rank(spark):
+    df = spark.createDataFrame([(1.0,), (1.0,), (2.0,), (3.0,), (3.0,), (10.0,), (None,)], "x double")
+    ranks = {r["value"]: r["rank"] for r in basics.average_rank(df, ["x"]).collect()}
+    assert ranks == {1.0: 1.5, 2.0: 3.0, 3.0: 4.5, 10.0: 6.0}
+
+
+def test_sql_view_and_preview(spark):
+    df = spark.createDataFrame([(i, float(i % 2)) for i in range(30)], "k long, CholCheck double")
+    out = basics.sql_view(df, "survey_rows", "SELECT * FROM survey_rows WHERE CholCheck = 1")
+    assert out.count() == 15
+    assert [r["k"] for r in basics.preview(out, 3, ["k"]).collect()] == [1, 3, 5]
+
+
+def test_read_csv_with_declared_schema(spark, scratch):
+    # Made-up survey file.
+    path = f"{scratch}/survey.csv"
+    with open(path, "w") as fh:
+        fh.write("respondent_id,BMI\n1,27.5\n2,oops\n")
+    schema = "respondent_id long, BMI double"
+    rows = survey_files.read_csv(spark, path, schema).orderBy("respondent_id").collect()
+    assert [(r["respondent_id"], r["BMI"]) for r in rows] == [(1, 27.5), (2, None)]
+    assert survey_files.read_csv(spark, path).schema["BMI"].dataType == T.StringType()
+
+
+def test_read_libsvm_keeps_width(spark, scratch):
+    folder = f"{scratch}/lib"
+    spark.createDataFrame([("1.0 1:2.0",), ("0.0",)], "value string").coalesce(1).write.text(folder)
+    assert survey_files.read_libsvm(spark, folder).first()["features"].size == 1
+    assert survey_files.read_libsvm(spark, folder, 21).first()["features"].size == 21
+
+
+def test_save_and_inspect_fitted_model(spark, scratch):
+    df = spark.createDataFrame([(0.0, Vectors.dense(0.0, 1.0)), (1.0, Vectors.dense(1.0, 0.0)),
+                                (1.0, Vectors.dense(2.0, 1.0)), (0.0, Vectors.dense(0.0, 3.0))], ["label", "features"])
+    model = LogisticRegression(maxIter=20, regParam=0.1).fit(df)
+    save_model(spark, model, f"{scratch}/model", ["Diabetes", "Stroke"])
+    rows = inspect_model(spark, f"{scratch}/model").orderBy("slot").collect()
+    assert [r["feature"] for r in rows] == ["Diabetes", "Stroke"]
+    assert abs(rows[0]["weight"] - model.coefficients[0]) < 1e-12
+    assert file_jobs.model_report(spark, f"{scratch}/model").count() == 2
+    coef = {r["feature"]: r["weight"] for r in basics.coefficients(spark, model, ["Diabetes", "Stroke"]).collect()}
+    assert abs(coef["intercept"] - model.intercept) < 1e-12
