@@ -108,3 +108,11 @@ SELECT file_name, any_value(export) AS export, count(*) AS lines, count(*) FILTE
   count(*) FILTER (WHERE NOT blank AND ok
                    AND TRY_CAST(regexp_extract(t, '^([^ ]+)', 1) AS DOUBLE) NOT IN (0, 1)) AS non_binary_labels
 FROM v GROUP BY file_name"""
+
+
+def _csv_cohort_lines() -> str:
+    from pulsekit.plans.training_jobs import libsvm_lines_sql
+    return f"WITH {PARSED_LINES} " + libsvm_lines_sql("survey", "CholCheck = 1")
+
+
+CSV_COHORT_LIBSVM_SQL = _csv_cohort_lines()

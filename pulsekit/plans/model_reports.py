@@ -207,3 +207,19 @@ SELECT model_id, site_code, model_name, count(*) AS rows, count(*) FILTER (WHERE
   count(*) FILTER (WHERE prediction = y) / count(*) AS accuracy
 FROM scored WHERE y IN (0, 1) AND model_id IN (SELECT model_id FROM newest)
 GROUP BY model_id, site_code, model_name"""
+
+NEWEST_ALL_FEATURES_RELOAD_SQL = f"""WITH w AS ({MODEL_WEIGHTS_SQL}),
+m AS (SELECT model_id, num_features FROM models WHERE model_name = 'all_features'
+      ORDER BY version DESC, created_ts DESC, model_id DESC LIMIT 1)
+SELECT w.model_id, m.num_features, w.slot, w.feature, w.weight, w.intercept, w.threshold
+FROM w JOIN m USING (model_id)"""
+
+FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE = """WITH screen AS ({screen}),
+w AS ({weights}),
+newest AS (SELECT model_id FROM models WHERE model_name = 'all_features'
+           ORDER BY version DESC, created_ts DESC, model_id DESC LIMIT 1),
+fw AS (SELECT feature, any_value(weight) AS weight FROM w WHERE model_id = (SELECT model_id FROM newest)
+       AND feature IS NOT NULL GROUP BY feature)
+SELECT screen.feature, screen.n_pairs, screen.rho, fw.weight,
+  CAST(row_number() OVER (ORDER BY abs(screen.rho) DESC NULLS LAST, screen.feature) AS INTEGER) AS rank
+FROM screen LEFT JOIN fw USING (feature)"""

@@ -314,3 +314,11 @@ SELECT feature_a, feature_b, coalesce(s.n_pairs, 0) AS n_pairs, s.rho FROM keys
 DISTINCT_RESPONDENTS_BY_SITE_SQL = """SELECT site_code, count(DISTINCT respondent_id) AS approx_respondents FROM (
   SELECT site_code, respondent_id FROM respondents UNION ALL SELECT site_code, respondent_id FROM intake_events)
 GROUP BY site_code"""
+
+
+def _rho_and_weight_sql() -> str:
+    from pulsekit.plans.model_reports import FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE, MODEL_WEIGHTS_SQL
+    return FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE.format(screen=spearman_sql(None), weights=MODEL_WEIGHTS_SQL)
+
+
+FACTOR_RHO_AND_WEIGHT_SQL = _rho_and_weight_sql()

@@ -188,3 +188,17 @@ e AS (SELECT respondent_id, HeartDiseaseorAttack AS label,
       FROM coh WHERE CholCheck = 1)
 SELECT respondent_id, label, 262144 AS num_features,
   list_transform(kept, lambda x: x.s)::INTEGER[] AS slots, list_transform(kept, lambda x: x.v) AS values FROM e"""
+
+
+def libsvm_lines_sql(source: str, filters: str) -> str:
+    """LibSVM lines of ``source`` rows: label 0.0/1.0, then ' index:value' for counted features."""
+    terms = " || ".join(
+        f"CASE WHEN {c} > 0 AND NOT isnan({c}) THEN ' {i + 1}:' || CAST({c} AS VARCHAR) ELSE '' END"
+        for i, c in enumerate(ALL_FEATURES)
+    )
+    return f"""SELECT respondent_id, CAST(CAST(trunc(HeartDiseaseorAttack) AS DOUBLE) AS VARCHAR) || {terms} AS line
+FROM {source} WHERE {filters} AND HeartDiseaseorAttack IS NOT NULL AND NOT isnan(HeartDiseaseorAttack)
+  AND trunc(HeartDiseaseorAttack) IN (0, 1)"""
+
+
+CURRENT_COHORT_LIBSVM_SQL = f"WITH {_CURRENT_COHORT} " + libsvm_lines_sql("coh", "CholCheck = 1")
