@@ -14,10 +14,29 @@ the driver.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` materialised while a fit reads it, then release it.
+
+    ``LogisticRegression`` passes over its input twice (feature statistics,
+    then the cached training blocks); persisting the input keeps the record
+    resolution behind it from running twice.  Lost blocks are recomputed from
+    lineage, so an executor loss costs time, not results.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def fit_no_intercept(train: DataFrame, features: str = "features", label: str = "label",
                      max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
     lr = LogisticRegression(

@@ -136,8 +136,9 @@ def ridge_objective_history(spark: SparkSession, data_dir: str, seed: int = 11)
     """Penalised training loss after each iteration of the hashed ridge fit."""
     rows = split.split_60_40(_hashed_csv_rows(spark, data_dir), [KEY], seed)
     slots = encode.hashed_slots(spark, HASHED_INPUTS)
-    data = hashed_pipeline_input(rows, slots).select("*", F.col(LABEL).alias("label"))
-    model = training.fit_ridge(data.where(F.col("part") == "train"))
+    data = hashed_pipeline_input(rows, slots).select(F.col(LABEL).alias("label"), "features", "part")
+    with training.persisted(data.where(F.col("part") == "train")) as train:
+        model = training.fit_ridge(train)
     history = model.summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
 
@@ -163,14 +164,14 @@ def _train_on_lines(spark: SparkSession, data_dir: str, export: str, features: l
         "file_name", "line_no", "label",
         array_to_vector(libsvm.sparse_to_dense(F.col("slots"), F.col("values"), width)).alias("features"),
     )
-    rows = split.split_30_70(rows, ["file_name", "line_no"], seed).persist()
-    model = training.fit_no_intercept(rows.where(F.col("part") == "train"))
+    with training.persisted(split.split_30_70(rows, ["file_name", "line_no"], seed)) as data:
+        model = training.fit_no_intercept(data.where(F.col("part") == "train"))
+        acc = metrics.binary_metrics(model.transform(data.where(F.col("part") == "test")),
+                                     "label", "prediction").first()["accuracy"]
     model_dir = model_dir or new_work_dir(spark, f"train_{export}_model")
     writer = model.write().overwrite() if overwrite else model.write()
     writer.save(model_dir)
     save_feature_names(spark, model_dir, features, overwrite)
-    acc = metrics.binary_metrics(model.transform(rows.where(F.col("part") == "test")), "label", "prediction").first()["accuracy"]
-    rows.unpersist()
     out = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
     return spark.createDataFrame(out, "slot int, feature string, weight double, test_accuracy double")
 

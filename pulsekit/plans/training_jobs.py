@@ -55,7 +55,8 @@ def _weights_frame(spark: SparkSession, names: list[str], weights) -> DataFrame:
 
 def fit_logistic_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the no-intercept, unpenalised model on every labelled cohort record."""
-    model = training.fit_no_intercept(_labelled_counted(spark, data_dir))
+    with training.persisted(_labelled_counted(spark, data_dir)) as data:
+        model = training.fit_no_intercept(data)
     return _weights_frame(spark, ALL_FEATURES, model.coefficients.toArray())
 
 
@@ -72,7 +73,8 @@ def fit_ridge_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     train = VectorAssembler(inputCols=HASHED_INPUTS, outputCol="features").transform(
         _ridge_rows(spark, data_dir)).select(F.col(LABEL).alias("label"), "features")
-    model = training.fit_ridge(train)
+    with training.persisted(train) as data:
+        model = training.fit_ridge(data)
     out = [(f"weight_{c}", float(w)) for c, w in zip(HASHED_INPUTS, model.coefficients.toArray())]
     out.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(out, "name string, value double")
@@ -95,12 +97,13 @@ def hashed_ridge_fit(spark: SparkSession, rows: DataFrame, train_filter, test_fi
     Returns ``(model, named weights dict, metrics row)``.
     """
     slots = encode.hashed_slots(spark, HASHED_INPUTS)
-    data = hashed_pipeline_input(rows, slots).select("*", F.col(LABEL).alias("label"))
-    model = training.fit_ridge(data.where(train_filter))
+    prepared = hashed_pipeline_input(rows, slots).select(F.col(LABEL).alias("label"), "features", "part")
+    with training.persisted(prepared) as data:
+        model = training.fit_ridge(data.where(train_filter))
+        scored = model.transform(data.where(test_filter))
+        m = metrics.binary_metrics(scored, "label", "prediction", swapped).first()
     by_slot = sorted(slots.items(), key=lambda kv: kv[1])
     weights = {name: float(w) for (name, _), w in zip(by_slot, model.coefficients.toArray())}
-    scored = model.transform(data.where(test_filter))
-    m = metrics.binary_metrics(scored, "label", "prediction", swapped).first()
     return model, weights, m
 
 
@@ -126,14 +129,13 @@ def train_all_features_current(spark: SparkSession, data_dir: str, out_dir: str
     ``out_dir`` (a fresh work folder by default).
     """
     out_dir = out_dir or new_work_dir(spark, "train_all_features_current")
-    data = split.split_30_70(_labelled_counted(spark, data_dir), [KEY], seed).persist()
-    data.select(KEY, "part").write.mode(write_mode(overwrite)).parquet(f"{out_dir}/split")
-    model = training.fit_no_intercept(data.where(F.col("part") == "train"))
+    with training.persisted(split.split_30_70(_labelled_counted(spark, data_dir), [KEY], seed)) as data:
+        data.select(KEY, "part").write.mode(write_mode(overwrite)).parquet(f"{out_dir}/split")
+        model = training.fit_no_intercept(data.where(F.col("part") == "train"))
+        m = metrics.binary_metrics(model.transform(data.where(F.col("part") == "test")), "label", "prediction").first()
     writer = model.write().overwrite() if overwrite else model.write()
     writer.save(f"{out_dir}/model")
     save_feature_names(spark, f"{out_dir}/model", ALL_FEATURES, overwrite)
-    m = metrics.binary_metrics(model.transform(data.where(F.col("part") == "test")), "label", "prediction").first()
-    data.unpersist()
     rows = [(i, n, float(w), float(m["accuracy"]), float(m["weighted_f1"]))
             for i, (n, w) in enumerate(zip(ALL_FEATURES, model.coefficients.toArray()))]
     return spark.createDataFrame(rows, "slot int, feature string, weight double, test_accuracy double, test_weighted_f1 double")
