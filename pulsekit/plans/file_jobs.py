@@ -192,3 +192,26 @@ def model_report(spark: SparkSession, path: str) -> DataFrame:
     """Every weight of a saved model folder with its feature name (no preview cut)."""
     from pulsekit.sources.model_store import inspect_model
     return inspect_model(spark, path)
+
+
+def train_libsvm_folder(spark: SparkSession, libsvm_path: str, model_path: str, features: list[str],
+                        seed: int = 2, overwrite: bool = False) -> DataFrame:
+    """Train the no-intercept model on a plain LibSVM folder and report weights and accuracy.
+
+    Every part file is read with the layout's width.  With no record identity
+    in the lines, the hold-out is ``randomSplit([0.3, 0.7], seed)`` -- the
+    first part is the test set -- which depends on the folder's partitioning;
+    exports written by this package carry ``part=`` folders instead (see
+    ``export_and_train_diseases``).
+    """
+    from pulsekit.sources.survey_files import read_libsvm
+    data = read_libsvm(spark, libsvm_path, len(features)).where(F.col("label").isin(0.0, 1.0))
+    test, train = data.randomSplit([0.3, 0.7], seed)
+    with training.persisted(train) as fit_rows:
+        model = training.fit_no_intercept(fit_rows)
+    writer = model.write().overwrite() if overwrite else model.write()
+    writer.save(model_path)
+    save_feature_names(spark, model_path, features, overwrite)
+    acc = metrics.binary_metrics(model.transform(test), "label", "prediction").first()["accuracy"]
+    rows = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
+    return spark.createDataFrame(rows, "slot int, feature string, weight double, test_accuracy double")

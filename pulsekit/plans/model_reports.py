@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import evaluation
 from pulsekit.operators.models import latest_per_name, model_specs, newest_model_id, score, weight_rows
-from pulsekit.plans.survey_reports import labelled_cohort, respondents, risk_factor_report_current
+from pulsekit.plans.survey_reports import labelled_cohort, respondents, risk_factor_report_current, spearman_sql
 from pulsekit.operators.records import current_cohort
 from pulsekit.session import lookup_join
 from pulsekit.sources.tables import read_table
@@ -156,12 +156,12 @@ _SCORED = f"""cur AS (SELECT * FROM respondents
   QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY record_version DESC) = 1),
 coh AS (SELECT * FROM cur WHERE CholCheck = 1),
 w AS ({MODEL_WEIGHTS_SQL}),
-l AS (SELECT * FROM (SELECT respondent_id, site_code, {_INDICATORS} FROM coh) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_INDICATORS}
+l AS (SELECT * FROM (SELECT respondent_id, {_INDICATORS} FROM coh) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_INDICATORS}
      ))),
 mg AS (SELECT l.respondent_id, w.model_id,
          sum(w.weight * CASE WHEN v > 0 AND NOT isnan(v) THEN v ELSE 0 END) AS s
        FROM l JOIN w ON l.feature = w.feature GROUP BY l.respondent_id, w.model_id),
-pairs AS (SELECT c.respondent_id, c.site_code, c.HeartDiseaseorAttack AS y, m.model_id, m.model_name,
+pairs AS (SELECT c.respondent_id, c.site_code, c.survey_year, c.HeartDiseaseorAttack AS y, m.model_id, m.model_name,
             m.intercept + coalesce(mg.s, 0) AS margin, coalesce(m.threshold, 0.5) AS cut
           FROM coh c CROSS JOIN models m
           LEFT JOIN mg ON mg.respondent_id = c.respondent_id AND mg.model_id = m.model_id),
@@ -214,7 +214,7 @@ m AS (SELECT model_id, num_features FROM models WHERE model_name = 'all_features
 SELECT w.model_id, m.num_features, w.slot, w.feature, w.weight, w.intercept, w.threshold
 FROM w JOIN m USING (model_id)"""
 
-FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE = """WITH screen AS ({screen}),
+FACTOR_RHO_AND_WEIGHT_SQL = """WITH screen AS ({screen}),
 w AS ({weights}),
 newest AS (SELECT model_id FROM models WHERE model_name = 'all_features'
            ORDER BY version DESC, created_ts DESC, model_id DESC LIMIT 1),
@@ -222,4 +222,33 @@ fw AS (SELECT feature, any_value(weight) AS weight FROM w WHERE model_id = (SELE
        AND feature IS NOT NULL GROUP BY feature)
 SELECT screen.feature, screen.n_pairs, screen.rho, fw.weight,
   CAST(row_number() OVER (ORDER BY abs(screen.rho) DESC NULLS LAST, screen.feature) AS INTEGER) AS rank
-FROM screen LEFT JOIN fw USING (feature)"""
+FROM screen LEFT JOIN fw USING (feature)""".format(screen=spearman_sql(None), weights=MODEL_WEIGHTS_SQL)
+
+
+def model_accuracy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of each model name's newest version per survey year.
+
+    Shows when a model goes stale: one aggregation over the labelled cohort
+    scores every newest model at once; a null survey year is its own group.
+    """
+    from pulsekit.operators.metrics import metric_columns
+    table = models(spark, data_dir)
+    newest = [r["model_id"] for r in latest_per_name(table).select("model_id").collect()]
+    specs = model_specs(table, newest)
+    rows = labelled_cohort(spark, data_dir, ["survey_year", *INDICATORS])
+    counts = evaluation.confusion_by_model(rows, specs, by=["survey_year"])
+    m = metric_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
+    return counts.select("model_id", "survey_year", "model_name", "rows", m["accuracy"].alias("accuracy"),
+                         m["weighted_f1"].alias("weighted_f1"))
+
+
+NEWEST_MODEL_QUALITY_BY_YEAR_SQL = f"""WITH {_SCORED},
+newest AS ({LATEST_MODEL_PER_NAME_SQL}),
+c AS (SELECT model_id, survey_year, model_name, count(*) AS rows,
+        count(*) FILTER (WHERE y = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
+        count(*) FILTER (WHERE y = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE y = 1 AND prediction = 1) AS tp
+      FROM scored WHERE y IN (0, 1) AND model_id IN (SELECT model_id FROM newest)
+      GROUP BY model_id, survey_year, model_name),
+k AS (SELECT *, tn + fp AS n0, fn + tp AS n1, tn + fn AS p0, fp + tp AS p1, tn + fp + fn + tp AS n FROM c)
+SELECT model_id, survey_year, model_name, rows, accuracy, weighted_f1 FROM (
+  SELECT model_id, survey_year, model_name, rows, {_weighted("n0", "n1", "p0", "p1", "n0", "n1")} FROM k)"""

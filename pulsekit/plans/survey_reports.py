@@ -270,9 +270,13 @@ FROM cur GROUP BY site_code, survey_year"""
 
 
 def spearman_sql(group: str | None) -> str:
-    """Spearman screen of the 20 factors against the label, optionally per group column."""
-    g = f"{group}, " if group else ""
-    part = f"{group}, feature" if group else "feature"
+    """Spearman screen of the 20 factors against the label, optionally per group columns.
+
+    ``group`` is one column name or several separated by commas.
+    """
+    groups = [c.strip() for c in group.split(",")] if group else []
+    g = "".join(f"{c}, " for c in groups)
+    part = g + "feature"
     return f"""WITH {_CURRENT},
 l AS (SELECT * FROM (SELECT {g}HeartDiseaseorAttack AS y, {_FACTOR_LIST} FROM cur WHERE CholCheck = 1) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_FACTOR_LIST}))),
 p AS (SELECT {g}feature, x, y FROM l
@@ -284,8 +288,8 @@ s AS (SELECT {g}feature, count(*) AS n_pairs,
   CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS rho
   FROM r GROUP BY {part}),
 keys AS (SELECT DISTINCT {g}feature FROM l)
-SELECT {"keys." + group + ", " if group else ""}keys.feature, coalesce(s.n_pairs, 0) AS n_pairs, s.rho
-FROM keys LEFT JOIN s ON keys.feature = s.feature{f" AND keys.{group} IS NOT DISTINCT FROM s.{group}" if group else ""}"""
+SELECT {"".join(f"keys.{c}, " for c in groups)}keys.feature, coalesce(s.n_pairs, 0) AS n_pairs, s.rho
+FROM keys LEFT JOIN s ON keys.feature = s.feature{"".join(f" AND keys.{c} IS NOT DISTINCT FROM s.{c}" for c in groups)}"""
 
 
 FACTOR_SCREEN_SQL = f"""WITH screen AS ({spearman_sql(None)})
@@ -316,9 +320,14 @@ DISTINCT_RESPONDENTS_BY_SITE_SQL = """SELECT site_code, count(DISTINCT responden
 GROUP BY site_code"""
 
 
-def _rho_and_weight_sql() -> str:
-    from pulsekit.plans.model_reports import FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE, MODEL_WEIGHTS_SQL
-    return FACTOR_RHO_AND_WEIGHT_SQL_TEMPLATE.format(screen=spearman_sql(None), weights=MODEL_WEIGHTS_SQL)
+def spearman_by_site_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-factor screen per (site, survey year) cohort, to watch factors drift.
+
+    Same exact ranks as the overall screen, with the group added to every
+    window partition; a null survey year is its own group.
+    """
+    rows = current_cohort(respondents(spark, data_dir), [KEY, "site_code", "survey_year", LABEL, *FACTORS])
+    return correlation.spearman_screen(rows, LABEL, FACTORS, by=["site_code", "survey_year"])
 
 
-FACTOR_RHO_AND_WEIGHT_SQL = _rho_and_weight_sql()
+FACTOR_SCREEN_BY_SITE_YEAR_SQL = spearman_sql("site_code, survey_year")

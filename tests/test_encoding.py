@@ -62,3 +62,15 @@ def test_hashed_slots_come_from_the_hasher(spark):
                                "respondent_id long, HeartDiseaseorAttack double, Diabetes double, BMI double, Smoker double, Stroke double")
     r = encode.hashed_arrays(df, slots, ["respondent_id"]).first()
     assert r["slots"] == [126612, 135269] and r["values"][1] == -2.0 and r["num_features"] == 262144
+
+
+def test_train_on_exported_folder(spark, sf001, scratch):
+    from pulsekit.plans import file_jobs
+    from pulsekit.survey import ALL_FEATURES
+    file_jobs.export_all_features_libsvm(spark, sf001, out_dir=f"{scratch}/exp")
+    out = file_jobs.train_libsvm_folder(spark, f"{scratch}/exp/libsvm", f"{scratch}/model", ALL_FEATURES)
+    rows = out.orderBy("slot").collect()
+    assert [r["feature"] for r in rows] == ALL_FEATURES
+    assert rows[3]["weight"] == 0.0
+    assert 0.5 < rows[0]["test_accuracy"] <= 1.0
+    assert file_jobs.model_report(spark, f"{scratch}/model").count() == 21

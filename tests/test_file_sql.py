@@ -30,7 +30,6 @@ def test_file_query_matches_sql(spark, sf001, con, job, sql, key):
 
 def test_exports_and_model_reports_match_sql(spark, sf001, con, scratch):
     from pulsekit.plans import model_reports as M
-    from pulsekit.plans import survey_reports as S
     from pulsekit.plans import training_jobs as T
     assert_matches_sql(FJ.export_all_features_libsvm(spark, sf001, out_dir=f"{scratch}/a"), con,
                        Q.CSV_COHORT_LIBSVM_SQL, ["respondent_id"])
@@ -38,4 +37,4 @@ def test_exports_and_model_reports_match_sql(spark, sf001, con, scratch):
                        T.CURRENT_COHORT_LIBSVM_SQL, ["respondent_id"])
     assert_matches_sql(M.save_and_reload_model(spark, sf001, path=f"{scratch}/m"), con,
                        M.NEWEST_ALL_FEATURES_RELOAD_SQL, ["model_id", "slot"])
-    assert_matches_sql(M.factor_rho_and_weight(spark, sf001), con, S.FACTOR_RHO_AND_WEIGHT_SQL, ["feature"])
+    assert_matches_sql(M.factor_rho_and_weight(spark, sf001), con, M.FACTOR_RHO_AND_WEIGHT_SQL, ["feature"])

@@ -47,3 +47,14 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, sf001, con, job, sql, key):
     assert_matches_sql(job(spark, sf001), con, sql, key)
+
+
+ADDED = [
+    (S.spearman_by_site_year, S.FACTOR_SCREEN_BY_SITE_YEAR_SQL, ["site_code", "survey_year", "feature"]),
+    (M.model_accuracy_by_year, M.NEWEST_MODEL_QUALITY_BY_YEAR_SQL, ["model_id", "survey_year"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_query_matches_sql(spark, sf001, con, job, sql, key):
+    assert_matches_sql(job(spark, sf001), con, sql, key)
