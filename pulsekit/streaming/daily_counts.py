@@ -1,0 +1,128 @@
+"""Per-site daily intake counts as a stateful stream, with late events as a side output.
+
+An event belongs to the UTC day of its ``event_ts`` and counts once, at its
+earliest arrival, when that arrival is within the day's close (day end plus
+48 hours).  Copies differ only in arrival, so an event counts exactly when
+*any* of its copies arrived on time; otherwise it is late.
+
+The stream groups copies by ``(site_code, day)`` with ``applyInPandasWithState``.
+Each group's state holds the ids already counted or reported late and the
+running tallies, so copies, repeats and restarts never count an event twice.
+An event-time timeout (watermark on ``event_ts``) drops a day's state once the
+watermark passes the day's close plus the allowed delay; older copies are
+dropped by the watermark itself.  Each micro-batch writes changed day rows to
+``counts/batch=<id>`` and new late events to ``late/batch=<id>``, overwriting
+those folders, so a replayed batch never duplicates output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from pulsekit.operators.records import latest_by
+from pulsekit.sources.intake import MICROS_PER_HOUR, close_micros, event_day, normalised_op
+from pulsekit.streaming.intake_stream import DEFAULT_WATERMARK, event_stream
+
+STATE_SCHEMA = "counted array<bigint>, late array<bigint>, upserts bigint, deletes bigint, others bigint, close_ms bigint"
+OUTPUT_SCHEMA = (
+    "kind string, site_code string, day date, events bigint, upserts bigint, deletes bigint, others bigint, "
+    "event_id bigint, event_ts timestamp, arrival_ts timestamp, hours_late double"
+)
+_COLUMNS = [f.split(" ")[0] for f in OUTPUT_SCHEMA.split(", ")]
+
+
+def _copies(events: DataFrame, allowance_hours: int, watermark: str) -> DataFrame:
+    close = close_micros(F.col("event_ts"), allowance_hours)
+    return events.withWatermark("event_ts", watermark).select(
+        "site_code", event_day(F.col("event_ts")).alias("day"), "event_id", "event_ts", "arrival_ts",
+        normalised_op(F.col("op")).alias("op_norm"),
+        (F.unix_micros("arrival_ts") <= close).alias("on_time"),
+        (close / 1000).cast("long").alias("close_ms"),
+        ((F.unix_micros("arrival_ts") - close).cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("hours_late"),
+    )
+
+
+def _day_groups(delay_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        site, day = key
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            counted_ids, late_ids, ups, dels, others, close_ms = state.get
+            counted, late = set(counted_ids), set(late_ids)
+        else:
+            counted, late, ups, dels, others = set(), set(), 0, 0, 0
+            close_ms = int(pdf["close_ms"].iloc[0])
+        per_event = pdf.sort_values("arrival_ts").groupby("event_id", sort=False).agg(
+            on_time=("on_time", "max"), op_norm=("op_norm", "first"), event_ts=("event_ts", "first"),
+            arrival_ts=("arrival_ts", "first"), hours_late=("hours_late", "first"),
+        ).reset_index()
+        fresh = per_event[per_event["on_time"] & ~per_event["event_id"].isin(counted)]
+        ups += int((fresh["op_norm"] == "upsert").sum())
+        dels += int((fresh["op_norm"] == "delete").sum())
+        others += int((~fresh["op_norm"].isin(["upsert", "delete"])).sum())
+        counted.update(int(i) for i in fresh["event_id"])
+        newly_late = per_event[~per_event["on_time"] & ~per_event["event_id"].isin(counted)
+                               & ~per_event["event_id"].isin(late)]
+        late.update(int(i) for i in newly_late["event_id"])
+        state.update((sorted(counted), sorted(late), ups, dels, others, close_ms))
+        state.setTimeoutTimestamp(close_ms + delay_ms)
+        rows = []
+        if len(fresh):
+            rows.append({"kind": "count", "site_code": site, "day": day, "events": ups + dels + others,
+                         "upserts": ups, "deletes": dels, "others": others})
+        for r in newly_late.itertuples():
+            rows.append({"kind": "late", "site_code": site, "event_id": int(r.event_id), "event_ts": r.event_ts,
+                         "arrival_ts": r.arrival_ts, "hours_late": float(r.hours_late)})
+        if rows:
+            yield pd.DataFrame(rows).reindex(columns=_COLUMNS)
+    return step
+
+
+def _writer(out_dir: str):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counts = batch.where(F.col("kind") == "count").select(
+            "site_code", "day", "events", "upserts", "deletes", "others", F.lit(batch_id).cast("long").alias("batch"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+        late = batch.where(F.col("kind") == "late").select("event_id", "site_code", "event_ts", "arrival_ts", "hours_late")
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        batch.unpersist()
+    return write_batch
+
+
+def _millis(delay: str) -> int:
+    number, unit = delay.split()
+    scale = {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000, "hours": 3_600_000}[unit]
+    return int(float(number) * scale)
+
+
+def run_daily_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                     allowance_hours: int = 48, watermark: str = DEFAULT_WATERMARK,
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the daily-count stream over ``source``; returns the StreamingQuery."""
+    copies = _copies(event_stream(spark, source, max_files_per_trigger), allowance_hours, watermark)
+    counted = copies.groupBy("site_code", "day").applyInPandasWithState(
+        _day_groups(_millis(watermark)), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = (counted.writeStream.outputMode("update").foreachBatch(_writer(out_dir))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per (site, day) so far: the latest row each day's group emitted."""
+    return latest_by(spark.read.parquet(f"{out_dir}/counts"), ["site_code", "day"], ["batch"]).drop("batch")
+
+
+def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every late event reported so far (each once)."""
+    return spark.read.parquet(f"{out_dir}/late").drop("batch")

@@ -82,3 +82,27 @@ def test_stream_upsert_equals_batch_merge(spark, sf001):
     batch = S.merge_intake_batch(spark, sf001)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_daily_counts_stream_resumes_with_new_files(spark, sf001, scratch):
+    from pulsekit.streaming import daily_counts
+
+    events = spark.read.parquet(f"{sf001}/intake_events.parquet")
+    staged = f"{scratch}/staged"
+    _land(events, staged, 6, "arrival_ts")
+    landing = f"{scratch}/landing_days"
+    parts = sorted(os.listdir(staged))
+    out, ckpt = f"{scratch}/days_out", f"{scratch}/days_ckpt"
+    for chunk in (parts[:3], parts[3:]):
+        for p in chunk:
+            spark.read.parquet(f"{staged}/{p}").write.parquet(f"{landing}/{p}")
+        daily_counts.run_daily_counts(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    firsts = first_arrivals(events)
+    want = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
+            for r in intake.daily_counts(firsts).collect()}
+    got = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
+           for r in daily_counts.read_daily_counts(spark, out).collect()}
+    assert got == want
+    late = daily_counts.read_late_events(spark, out)
+    assert late.count() == late.select("event_id").distinct().count()
+    assert {r["event_id"] for r in late.collect()} == {r["event_id"] for r in intake.late_events(firsts).collect()}
