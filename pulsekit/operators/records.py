@@ -63,3 +63,13 @@ def current_cohort(respondents: DataFrame, columns: list[str]) -> DataFrame:
         needed.append(COHORT_FLAG)
     current = current_records(respondents.select(*needed))
     return cohort(current).select(KEY, *[c for c in columns if c != KEY])
+
+
+def merge_current(existing: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Merge new deliveries into a current-records table.
+
+    New respondents are inserted, a higher version replaces a lower one and a
+    lower version never replaces a higher one: the result is the current
+    record of the union, resolved by one keyed aggregation.
+    """
+    return current_records(existing.unionByName(deliveries.select(*existing.columns)))

@@ -111,3 +111,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work: str | None = Non
     q = csv_stream.run_csv_ingest(spark, landing_glob(data_dir, "csv_lines"), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return csv_stream.read_survey_table(spark, f"{work}/out")
+
+
+def stream_intake_quarantine(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Streamed events that change nothing, with the reason: unknown op or unreadable payload."""
+    events = intake.judge_events(intake_event_table(spark, source, work))
+    return events.where(F.col("reason").isNotNull()).select("event_id", "respondent_id", "site_code", "op",
+                                                            "event_ts", "arrival_ts", "reason")

@@ -331,3 +331,30 @@ def spearman_by_site_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FACTOR_SCREEN_BY_SITE_YEAR_SQL = spearman_sql("site_code, survey_year")
+
+
+def write_current_records(spark: SparkSession, deliveries: DataFrame, out_path: str,
+                          existing_path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write the current-records table after merging ``deliveries`` into the one at ``existing_path``.
+
+    The merged table goes to ``out_path`` (a new folder, so readers of the
+    previous table are never disturbed); it is returned as read back.
+    """
+    from pulsekit.operators.records import merge_current
+    merged = current_records(deliveries) if existing_path is None else merge_current(
+        spark.read.parquet(existing_path), deliveries)
+    merged.write.mode(write_mode(overwrite)).parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_merged_survey(spark: SparkSession, data_dir: str, out_dir: str, overwrite: bool = False) -> DataFrame:
+    """Write the survey table after applying intake events, and the quarantined events.
+
+    ``out_dir/survey`` holds the merged table (untouched respondents exactly
+    as they were) and ``out_dir/quarantine`` the events with an unknown op or
+    an unreadable payload, with their reason.
+    """
+    mode = write_mode(overwrite)
+    merge_intake_batch(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/survey")
+    intake_quarantine(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/survey")

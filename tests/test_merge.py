@@ -134,3 +134,24 @@ def test_merge_priority(spark):
     assert set(out) == {1, 3}
     assert out[1]["BMI"] == 9.0 and out[1]["source"] == "intake" and out[1]["last_event_id"] == 10
     assert out[3]["site_code"] == "E"
+
+
+def test_current_records_merge_laws(spark, scratch):
+    from pulsekit.operators.records import merge_current
+    schema = "respondent_id long, record_version int, BMI double"
+    existing = spark.createDataFrame([(1, 2, 20.0), (2, 1, 30.0)], schema)
+    new = spark.createDataFrame([(1, 1, 99.0), (2, 3, 31.0), (3, 1, 40.0), (3, 1, 40.0)], schema)
+    out = {r["respondent_id"]: (r["record_version"], r["BMI"]) for r in merge_current(existing, new).collect()}
+    assert out == {1: (2, 20.0), 2: (3, 31.0), 3: (1, 40.0)}
+    again = merge_current(merge_current(existing, new), new)
+    assert {r["respondent_id"]: (r["record_version"], r["BMI"]) for r in again.collect()} == out
+    S.write_current_records(spark, new, f"{scratch}/cur")
+    merged = S.write_current_records(spark, existing, f"{scratch}/cur2", existing_path=f"{scratch}/cur")
+    assert merged.count() == 3
+
+
+def test_merged_survey_and_quarantine_written(spark, sf001, scratch):
+    table = S.write_merged_survey(spark, sf001, f"{scratch}/merged")
+    assert table.count() == S.merge_intake_batch(spark, sf001).count()
+    q = spark.read.parquet(f"{scratch}/merged/quarantine")
+    assert q.count() > 0 and q.where(F.col("reason").isNull()).count() == 0
