@@ -61,7 +61,7 @@ def domain_validation(current: DataFrame, codebook: DataFrame) -> DataFrame:
                for k in ("null", "nan", "missing_code", "out_of_range", "not_whole", "valid")])
     )
     names = ["n_null", "n_nan", "n_missing_code", "n_out_of_range", "n_not_whole", "n_valid"]
-    return codebook.select("column_name", "factor_group").join(counts, "column_name", "left").select(
+    return lookup_join(codebook.select("column_name", "factor_group"), counts, "column_name", "left").select(
         "column_name", "factor_group", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     )
 
