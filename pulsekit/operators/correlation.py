@@ -48,17 +48,66 @@ def _centred_rank(value: str, part: list[str]) -> Column:
     return (F.lit(2) * upto - same - total).cast("double")
 
 
-def rank_correlation(long: DataFrame, part: list[str]) -> DataFrame:
+def _join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value (a null group is still a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _bucketed_ranks(counted: DataFrame, value: str, part: list[str], buckets: int) -> DataFrame:
+    """``(part..., value, r)``: twice the centred average rank, without one task per ``part``.
+
+    The distinct values of each ``part`` are split into about ``buckets``
+    ranges by approximate quantiles (they only balance the work; ranks stay
+    exact).  A window per ``(part, bucket)`` gives counts up to each value
+    inside its range, and a window over the small per-bucket totals adds the
+    rows of all lower ranges.
+    """
+    per_value = counted.groupBy(*part, value).agg(F.sum("n").alias("m"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counted.where(F.col(value).isNotNull()).groupBy(*part).agg(
+        F.percentile_approx(value, probs, 10 * buckets).alias("bounds"))
+    v = F.col(value)
+    with_bucket = _join_keys_null_safe(per_value, bounds, part, "left").select(
+        *part, value, "m",
+        F.coalesce(F.size(F.filter("bounds", lambda b: b < v)), F.lit(0)).alias("bucket"),
+    )
+    inner = Window.partitionBy(*part, "bucket").orderBy(F.col(value).asc_nulls_first())
+    local = with_bucket.select(
+        "*", F.sum("m").over(inner.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto_in")
+    )
+    totals = with_bucket.groupBy(*part, "bucket").agg(F.sum("m").alias("bm"))
+    below = Window.partitionBy(*part).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *part, "bucket", F.coalesce(F.sum("bm").over(below), F.lit(0)).alias("offset"),
+        F.sum("bm").over(Window.partitionBy(*part)).alias("total"),
+    )
+    ranked = _join_keys_null_safe(local, offsets, [*part, "bucket"])
+    r = F.lit(2) * (F.col("offset") + F.col("upto_in")) - F.col("m") - F.col("total")
+    return ranked.select(*part, value, r.cast("double").alias("r"))
+
+
+def rank_correlation(long: DataFrame, part: list[str], buckets: int | None = None) -> DataFrame:
     """Spearman rho per ``part`` from a long frame of ``(part..., x, y)`` rows.
 
     Returns ``(part..., n_pairs, rho)``; rho is null when fewer than two valid
     pairs remain or either series is constant, and clipped to [-1, 1] against
-    rounding.
+    rounding.  With ``buckets``, ranks come from ``_bucketed_ranks`` so a
+    column with very many distinct values is ranked across many tasks; the
+    result is the same.
     """
     counted = _weighted_pairs(long, part)
-    ranked = counted.select(
-        *part, "n", _centred_rank("x", part).alias("a"), _centred_rank("y", part).alias("b")
-    )
+    if buckets:
+        ranked = counted
+        for value, out in (("x", "a"), ("y", "b")):
+            r = _bucketed_ranks(counted, value, part, buckets).withColumnRenamed("r", out)
+            ranked = _join_keys_null_safe(ranked, r, [*part, value])
+        ranked = ranked.select(*part, "n", "a", "b")
+    else:
+        ranked = counted.select(
+            *part, "n", _centred_rank("x", part).alias("a"), _centred_rank("y", part).alias("b")
+        )
     n = F.col("n").cast("double")
     sums = ranked.groupBy(*part).agg(
         F.sum("n").alias("n_pairs"),
@@ -81,17 +130,19 @@ def spearman(df: DataFrame, x: str, y: str, by: list[str] | None = None) -> Data
 
 
 def spearman_screen(
-    df: DataFrame, label: str, features: list[str], by: list[str] | None = None
+    df: DataFrame, label: str, features: list[str], by: list[str] | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Rho of each feature against the label: ``(by..., feature, n_pairs, rho)``.
 
     The table is unpivoted once, so all features share one scan and one plan.
+    Pass ``buckets`` for features with very many distinct values (see
+    ``rank_correlation``).
     """
     by = by or []
     long = df.select(
         *by, F.col(label).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in features]
     ).unpivot([*by, "y"], features, "feature", "x")
-    return rank_correlation(long, [*by, "feature"])
+    return rank_correlation(long, [*by, "feature"], buckets)
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -76,3 +76,18 @@ def test_approx_screen_within_bound(spark, sf001):
             assert approx[f]["rho"] is None
         else:
             assert abs(approx[f]["rho"] - r["rho"]) <= 0.01
+
+
+def test_bucketed_ranks_equal_single_window(spark, sf001):
+    import pyspark.sql.functions as F
+    rows = S.labelled_cohort(spark, sf001, ["survey_year", *FACTORS])
+    # A continuous column: many distinct values, with ties and nulls.
+    rows = rows.withColumn("BMI", F.col("BMI") + (F.col("respondent_id") % 997) / 1000.0)
+    exact = {(r["survey_year"], r["feature"]): (r["n_pairs"], r["rho"])
+             for r in correlation.spearman_screen(rows, LABEL, FACTORS, by=["survey_year"]).collect()}
+    spread = {(r["survey_year"], r["feature"]): (r["n_pairs"], r["rho"])
+              for r in correlation.spearman_screen(rows, LABEL, FACTORS, by=["survey_year"], buckets=16).collect()}
+    assert exact.keys() == spread.keys()
+    for k, (n, rho) in exact.items():
+        assert spread[k][0] == n
+        assert (rho is None and spread[k][1] is None) or abs(rho - spread[k][1]) < 1e-12, k
