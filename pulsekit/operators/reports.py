@@ -196,25 +196,22 @@ def distinct_respondents_by_site(respondents: DataFrame, events: DataFrame, rsd:
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
-    """One row per event_id at its earliest arrival (copies differ only in arrival)."""
+    """One row per event_id: the copy that arrived first, with the number of copies.
+
+    An event counts once, at its earliest arrival, so every field comes from
+    that copy: ``min(struct(arrival_ts, ...))`` picks it in one aggregation
+    with map-side combining, whatever the copies hold.
+    """
+    fields = ["arrival_ts", "respondent_id", "site_code", "op", "event_ts", "schema_version", "payload"]
     return events.groupBy("event_id").agg(
-        F.min("arrival_ts").alias("arrival_ts"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("respondent_id").alias("respondent_id"),
-        F.first("site_code").alias("site_code"),
-        F.first("op").alias("op"),
-        F.first("event_ts").alias("event_ts"),
-        F.first("schema_version").alias("schema_version"),
-        F.first("payload").alias("payload"),
-    )
+        F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies")
+    ).select("event_id", *[F.col(f"c.{f}").alias(f) for f in fields], "copies")
 
 
 def intake_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of delivery delay per site."""
-    firsts = events.groupBy("event_id").agg(
-        F.min("arrival_ts").alias("arrival_ts"), F.first("site_code").alias("site_code"),
-        F.first("event_ts").alias("event_ts"),
-    )
+    firsts = first_arrivals(events.select("event_id", "arrival_ts", "respondent_id", "site_code", "op",
+                                          "event_ts", "schema_version", "payload"))
     lag = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")).cast("double") / 1e6
     q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
     return firsts.select("site_code", lag.alias("lag")).groupBy("site_code").agg(

@@ -23,9 +23,9 @@ def _payload_value(field: str) -> str:
 _VALUES = ",\n    ".join(f"CASE WHEN op_norm = 'upsert' THEN {_payload_value(c)} END AS {c}" for c in INDICATORS)
 
 FIRST_ARRIVALS = """firsts AS (
-  SELECT event_id, any_value(respondent_id) AS respondent_id, any_value(site_code) AS site_code,
-    any_value(op) AS op, any_value(event_ts) AS event_ts, min(arrival_ts) AS arrival_ts, count(*) AS copies,
-    any_value(payload) AS payload
+  SELECT event_id, arg_min_null(respondent_id, arrival_ts) AS respondent_id, arg_min_null(site_code, arrival_ts) AS site_code,
+    arg_min_null(op, arrival_ts) AS op, arg_min_null(event_ts, arrival_ts) AS event_ts, min(arrival_ts) AS arrival_ts,
+    count(*) AS copies, arg_min_null(payload, arrival_ts) AS payload
   FROM intake_events GROUP BY event_id)"""
 
 JUDGED = f"""{FIRST_ARRIVALS},

@@ -164,8 +164,10 @@ def merge_intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from pulsekit.operators.merge import merge_events
     from pulsekit.sources.intake import judge_events
 
+    from pulsekit.operators.reports import first_arrivals
+
     resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
-    events = judge_events(read_table(spark, data_dir, "intake_events"))
+    events = judge_events(first_arrivals(read_table(spark, data_dir, "intake_events")))
     return merge_events(resp, events)
 
 
@@ -173,8 +175,10 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intake events that change nothing: unknown op or unreadable upsert payload."""
     from pulsekit.sources.intake import judge_events
 
-    judged = judge_events(read_table(spark, data_dir, "intake_events"))
-    return judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason").dropDuplicates(["event_id"])
+    from pulsekit.operators.reports import first_arrivals
+
+    judged = judge_events(first_arrivals(read_table(spark, data_dir, "intake_events")))
+    return judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason")
 
 
 # ----------------------------------------------------------------------------

@@ -34,19 +34,13 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per event: earliest arrival, copy count and the event's own fields."""
+    """Per event: the earliest-arriving copy's fields and the copy count."""
+    fields = ["arrival_ts", "respondent_id", "site_code", "op", "schema_version", "payload"]
     return (
         events.withWatermark("event_ts", watermark)
         .groupBy("event_id", "event_ts")
-        .agg(
-            F.min("arrival_ts").alias("arrival_ts"),
-            F.count(F.lit(1)).alias("copies"),
-            F.first("respondent_id").alias("respondent_id"),
-            F.first("site_code").alias("site_code"),
-            F.first("op").alias("op"),
-            F.first("schema_version").alias("schema_version"),
-            F.first("payload").alias("payload"),
-        )
+        .agg(F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies"))
+        .select("event_id", "event_ts", *[F.col(f"c.{f}").alias(f) for f in fields], "copies")
     )
 
 

@@ -45,7 +45,7 @@ def test_bmi_quantiles(spark, sf001, con):
 def test_intake_lag_quantiles(spark, sf001, con):
     lags = {}
     for site, lag in con.execute("""
-        SELECT any_value(site_code), (epoch_us(min(arrival_ts)) - epoch_us(any_value(event_ts))) / 1e6
+        SELECT arg_min_null(site_code, arrival_ts), (epoch_us(min(arrival_ts)) - epoch_us(arg_min_null(event_ts, arrival_ts))) / 1e6
         FROM intake_events GROUP BY event_id""").fetchall():
         lags.setdefault(site, []).append(lag)
     for r in S.approx_intake_lag_quantiles(spark, sf001).collect():
