@@ -1,4 +1,5 @@
-"""Reference-SQL checks on the small tables with nulls, repeated rows and repeated keys."""
+"""Every query with reference SQL also matches it on the small tables with nulls,
+repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -6,32 +7,18 @@ import os
 
 import pytest
 
-from pulsekit.plans import file_jobs as FJ
-from pulsekit.plans import file_sql as FQ
-from pulsekit.plans import intake_sql as IQ
-from pulsekit.plans import model_reports as M
-from pulsekit.plans import survey_reports as S
-from pulsekit.plans import training_jobs as T
+from tests import test_file_sql, test_intake_sql, test_sql_oracles
 from tests.conftest import data_root
 from tests.frames import assert_matches_sql, duck
 
 ODD = os.path.join(data_root(), "odd")
 
-CASES = [
-    (S.dedupe_exact_rows, S.DEDUPED_RECORDS_SQL, ["respondent_id", "record_version"]),
-    (S.latest_respondent_version, S.CURRENT_RECORDS_SQL, ["respondent_id"]),
-    (S.label_validation_report, S.LABEL_STATUS_BY_SITE_SQL, ["site_code"]),
-    (S.domain_validation_report, S.DOMAIN_CHECK_SQL, ["column_name"]),
-    (S.duplicate_id_report, S.DUPLICATE_IDS_SQL, ["respondent_id"]),
-    (S.factor_value_counts, S.VALUE_FREQUENCIES_SQL, ["column_name", "value"]),
-    (S.risk_factor_report_current, S.FACTOR_SCREEN_SQL, ["feature"]),
-    (S.spearman_by_year, S.FACTOR_SCREEN_BY_YEAR_SQL, ["survey_year", "feature"]),
-    (M.evaluate_saved_models, M.MODEL_EVALUATION_SQL, ["model_id"]),
-    (T.labeled_vectors_all_features, T.ALL_FEATURE_VECTORS_SQL, ["respondent_id"]),
-    (S.merge_intake_batch, IQ.MERGED_SURVEY_SQL, ["respondent_id"]),
-    (FJ.ingest_survey_csv, FQ.CSV_SURVEY_ROWS_SQL, ["respondent_id"]),
-    (FJ.read_libsvm_files, FQ.LIBSVM_VECTORS_SQL, ["file_name", "line_no"]),
-]
+# Intake streams key their state by (event_id, event_ts) so it can expire under
+# the watermark; they rely on copies of an event differing only in arrival
+# time, which these tables deliberately break.  The batch jobs take every field
+# from the earliest copy and are checked here.
+CASES = (test_sql_oracles.CASES + test_sql_oracles.ADDED + test_file_sql.CASES
+         + [c for c in test_intake_sql.CASES if not c[0].__name__.startswith("stream_")])
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +28,6 @@ def con():
     return duck(ODD)
 
 
-@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
 def test_odd_tables_match_sql(spark, con, job, sql, key):
     assert_matches_sql(job(spark, ODD), con, sql, key)
