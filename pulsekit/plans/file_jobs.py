@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.functions.values import exactly, is_binary_label, is_present
-from pulsekit.operators import correlation, metrics, split, training
+from pulsekit.operators import metrics, split, training
 from pulsekit.plans.export_jobs import write_libsvm_export
 from pulsekit.plans.survey_reports import screen_with_groups
-from pulsekit.plans.training_jobs import _metric_rows, hashed_pipeline_input, hashed_ridge_fit
-from pulsekit.session import new_work_dir, write_mode
+from pulsekit.plans.training_jobs import metric_rows, hashed_pipeline_input, hashed_ridge_fit
+from pulsekit.session import new_work_dir
 from pulsekit.sources import csv_lines as csv
 from pulsekit.sources import libsvm
 from pulsekit.sources.model_store import save_feature_names
-from pulsekit.sources.tables import read_table
-from pulsekit.survey import ALL_FEATURES, COHORT_FLAG, DISEASES, FACTORS, HASHED_INPUTS, KEY, LABEL
+from pulsekit.survey import ALL_FEATURES, COHORT_FLAG, DISEASES, HASHED_INPUTS, KEY, LABEL
 from pulsekit.operators import encode
 
 CSV_SCHEMA = "file_name string, line_no bigint, line string"
@@ -129,7 +127,7 @@ def hashed_ridge_evaluation(spark: SparkSession, data_dir: str, seed: int = 11,
     """
     rows = split.split_60_40(_hashed_csv_rows(spark, data_dir), [KEY], seed)
     model, weights, m = hashed_ridge_fit(spark, rows, F.col("part") == "train", F.col("part") == "test", swapped)
-    return spark.createDataFrame(_metric_rows(weights, model.intercept, m), "name string, value double")
+    return spark.createDataFrame(metric_rows(weights, model.intercept, m), "name string, value double")
 
 
 def ridge_objective_history(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:

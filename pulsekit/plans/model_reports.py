@@ -11,7 +11,7 @@ from pulsekit.plans.survey_reports import labelled_cohort, respondents, risk_fac
 from pulsekit.operators.records import current_cohort
 from pulsekit.session import lookup_join
 from pulsekit.sources.tables import read_table
-from pulsekit.survey import ALL_FEATURES, COHORT_FLAG, INDICATORS, KEY, LABEL
+from pulsekit.survey import ALL_FEATURES, INDICATORS, KEY
 
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def hashed_ridge_fit(spark: SparkSession, rows: DataFrame, train_filter, test_fi
     return model, weights, m
 
 
-def _metric_rows(weights: dict[str, float], intercept: float, m) -> list[tuple[str, float]]:
+def metric_rows(weights: dict[str, float], intercept: float, m) -> list[tuple[str, float]]:
     out = [(f"weight_{c}", weights[c]) for c in HASHED_INPUTS]
     out.append(("intercept", float(intercept)))
     out += [(k, float(m[k])) for k in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")]
@@ -118,7 +118,7 @@ def hashed_ridge_current(spark: SparkSession, data_dir: str, seed: int = 11, swa
     """Hashed ridge model on the current cohort with the keyed 60/40 split."""
     rows = split.split_60_40(_ridge_rows(spark, data_dir), [KEY], seed)
     model, weights, m = hashed_ridge_fit(spark, rows, F.col("part") == "train", F.col("part") == "test", swapped)
-    return spark.createDataFrame(_metric_rows(weights, model.intercept, m), "name string, value double")
+    return spark.createDataFrame(metric_rows(weights, model.intercept, m), "name string, value double")
 
 
 def train_all_features_current(spark: SparkSession, data_dir: str, out_dir: str | None = None,

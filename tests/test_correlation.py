@@ -91,3 +91,12 @@ def test_bucketed_ranks_equal_single_window(spark, sf001):
     for k, (n, rho) in exact.items():
         assert spread[k][0] == n
         assert (rho is None and spread[k][1] is None) or abs(rho - spread[k][1]) < 1e-12, k
+
+
+def test_batch_plans_have_no_python_udf(spark, sf001):
+    from pulsekit.plans import file_jobs, model_reports
+    jobs = [S.spearman_by_site, S.factor_correlation_matrix, S.domain_validation_report, S.merge_intake_batch,
+            file_jobs.ingest_survey_csv, file_jobs.read_libsvm_files, model_reports.evaluate_saved_models]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "InPandas" not in plan, job.__name__

@@ -69,3 +69,21 @@ def test_split_laws(spark, sf001):
     assert agree < 0.7
     c = {r["respondent_id"]: r["part"] for r in T.split_60_40(spark, sf001).collect()}
     assert abs(sum(1 for p in c.values() if p == "train") / len(c) - 0.6) <= 0.01
+
+
+def test_non_binary_labels_are_rejected(spark):
+    import pytest
+    from pyspark.ml.linalg import Vectors
+    from pulsekit.operators import training
+    df = spark.createDataFrame([(0.0, Vectors.dense(1.0)), (2.0, Vectors.dense(2.0))], ["label", "features"])
+    with pytest.raises(Exception):
+        training.fit_no_intercept(df)
+
+
+def test_separable_and_constant_features_give_finite_weights(spark):
+    from pyspark.ml.linalg import Vectors
+    from pulsekit.operators import training
+    rows = [(float(i % 2), Vectors.dense(float(i % 2) * 2.0 + 0.5, 1.0)) for i in range(40)]
+    model = training.fit_no_intercept(spark.createDataFrame(rows, ["label", "features"]))
+    w = model.coefficients.toArray()
+    assert np.all(np.isfinite(w)) and w[1] == 0.0
