@@ -104,9 +104,16 @@ def line_audit(libsvm_lines: DataFrame) -> DataFrame:
 
 
 def sparse_to_dense(slots: Column, values: Column, width: int) -> Column:
-    """A dense ``array<double>`` of ``width`` from 0-based slots and values."""
-    lookup = F.map_from_arrays(slots, values)
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+    """A dense ``array<double>`` of ``width`` from 0-based slots and values.
+
+    One positional lookup per slot (``array_position`` then ``element_at``),
+    which stays in generated code; meant for the narrow export layouts.
+    """
+    return F.array(*[
+        F.when(F.array_contains(slots, F.lit(i)), F.element_at(values, F.array_position(slots, F.lit(i)).cast("int")))
+        .otherwise(F.lit(0.0))
+        for i in range(width)
+    ])
 
 
 def format_value(v: Column) -> Column:
