@@ -90,3 +90,4 @@ m AS (SELECT subs.event_id, subs.respondent_id, model.model_id, model.intercept
       FROM subs CROSS JOIN model LEFT JOIN s ON s.event_id = subs.event_id)
 SELECT event_id, respondent_id, model_id, margin, 1 / (1 + exp(-margin)) AS probability,
   CASE WHEN 1 / (1 + exp(-margin)) > cut THEN 1.0 ELSE 0.0 END AS prediction FROM m"""
+

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.values import is_binary_label
 from pulsekit.operators import correlation, reports
 from pulsekit.operators.records import VERSION, current_cohort, current_records, dedupe_exact
+from pulsekit.plans.intake_sql import MERGED_SURVEY_SQL
 from pulsekit.session import lookup_join, write_mode
 from pulsekit.sources.tables import read_table
 from pulsekit.survey import COHORT_FLAG, FACTORS, INDICATORS, KEY, LABEL
@@ -362,3 +363,47 @@ def write_merged_survey(spark: SparkSession, data_dir: str, out_dir: str, overwr
     merge_intake_batch(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/survey")
     intake_quarantine(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/survey")
+
+
+def intake_vs_survey_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators where a respondent's deciding intake upsert differs from the survey record.
+
+    One row per (respondent, indicator) that differs, with both values; null
+    and NaN compare as values (NaN equals NaN, null equals null).  Both sides
+    are one row per respondent, so the join has no hot keys.
+    """
+    from pulsekit.operators.merge import merge_events
+    from pulsekit.operators.reports import first_arrivals
+    from pulsekit.sources.intake import judge_events
+
+    resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
+    merged = merge_events(resp, judge_events(first_arrivals(read_table(spark, data_dir, "intake_events"))))
+    intake_rows = merged.where(F.col("source") == "intake")
+    survey = current_records(resp).select(KEY, *[F.col(c).alias(f"s_{c}") for c in INDICATORS])
+    both = intake_rows.join(survey, KEY)
+    diffs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"s_{c}").alias("survey_value"), F.col(c).alias("intake_value"))
+        for c in INDICATORS
+    ])
+
+    def differs(d):
+        same = d["survey_value"].eqNullSafe(d["intake_value"]) | (F.isnan(d["survey_value"]) & F.isnan(d["intake_value"]))
+        return ~F.coalesce(same, F.lit(False))
+
+    return both.select(KEY, "last_event_id", F.explode(F.filter(diffs, differs)).alias("d")).select(
+        KEY, "last_event_id", "d.column_name", "d.survey_value", "d.intake_value"
+    )
+
+
+_MERGED = MERGED_SURVEY_SQL
+
+INTAKE_SURVEY_DIFF_SQL = f"""WITH {_CURRENT},
+s AS (SELECT * FROM (SELECT respondent_id, {_INDICATOR_LIST} FROM cur)
+      UNPIVOT INCLUDE NULLS (survey_value FOR column_name IN ({_INDICATOR_LIST}))),
+m AS ({_MERGED}),
+i AS (SELECT * FROM (SELECT respondent_id, last_event_id, {_INDICATOR_LIST} FROM m WHERE source = 'intake')
+      UNPIVOT INCLUDE NULLS (intake_value FOR column_name IN ({_INDICATOR_LIST})))
+SELECT i.respondent_id, i.last_event_id, i.column_name, s.survey_value, i.intake_value
+FROM i JOIN s ON i.respondent_id = s.respondent_id AND i.column_name = s.column_name
+WHERE NOT (s.survey_value IS NOT DISTINCT FROM i.intake_value
+           OR (isnan(s.survey_value) AND isnan(i.intake_value)))"""
