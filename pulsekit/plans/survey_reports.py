@@ -407,3 +407,22 @@ SELECT i.respondent_id, i.last_event_id, i.column_name, s.survey_value, i.intake
 FROM i JOIN s ON i.respondent_id = s.respondent_id AND i.column_name = s.column_name
 WHERE NOT (s.survey_value IS NOT DISTINCT FROM i.intake_value
            OR (isnan(s.survey_value) AND isnan(i.intake_value)))"""
+
+
+def spearman_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-factor screen per site region, for regional comparison.
+
+    Each current cohort record takes its site's region (sites are a small,
+    counted lookup, broadcast); records of unknown sites and sites without a
+    region form the null-region group.
+    """
+    rows = current_cohort(respondents(spark, data_dir), [KEY, "site_code", LABEL, *FACTORS])
+    regions = read_table(spark, data_dir, "sites").select("site_code", "region")
+    with_region = lookup_join(rows, regions, "site_code", "left")
+    return correlation.spearman_screen(with_region, LABEL, FACTORS, by=["region"])
+
+
+FACTOR_SCREEN_BY_REGION_SQL = spearman_sql("region").replace(
+    "FROM cur WHERE CholCheck = 1)",
+    "FROM cur LEFT JOIN (SELECT site_code AS s_code, region FROM sites) r ON r.s_code = cur.site_code "
+    "WHERE CholCheck = 1)", 1)

@@ -53,6 +53,7 @@ ADDED = [
     (S.spearman_by_site_year, S.FACTOR_SCREEN_BY_SITE_YEAR_SQL, ["site_code", "survey_year", "feature"]),
     (M.model_accuracy_by_year, M.NEWEST_MODEL_QUALITY_BY_YEAR_SQL, ["model_id", "survey_year"]),
     (S.intake_vs_survey_diff, S.INTAKE_SURVEY_DIFF_SQL, ["respondent_id", "column_name"]),
+    (S.spearman_by_region, S.FACTOR_SCREEN_BY_REGION_SQL, ["region", "feature"]),
 ]
 
 
