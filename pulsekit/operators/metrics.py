@@ -4,7 +4,8 @@ For class c: ``n_c`` rows carry that label, ``p_c`` that prediction and
 ``t_c`` both.  Precision ``t_c / p_c``, recall ``t_c / n_c`` and
 ``F1 = 2PR / (P + R)`` give 0 on a zero denominator; weighted values weight
 classes by their share of labels.  In the swapped orientation the roles of
-label and prediction trade places, as in the original evaluation code.
+label and prediction trade places, as when (label, prediction) pairs reach code
+that expects (prediction, label).
 """
 
 from __future__ import annotations

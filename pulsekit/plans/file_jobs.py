@@ -123,7 +123,8 @@ def hashed_ridge_evaluation(spark: SparkSession, data_dir: str, seed: int = 11,
     """Hashed ridge model on the CSV cohort: weights, intercept and four hold-out metrics.
 
     ``swapped=True`` reports the metrics with label and prediction trading
-    roles, as the original evaluation did.
+    roles, as evaluation code that receives (label, prediction) where it expects
+    (prediction, label) reports them.
     """
     rows = split.split_60_40(_hashed_csv_rows(spark, data_dir), [KEY], seed)
     model, weights, m = hashed_ridge_fit(spark, rows, F.col("part") == "train", F.col("part") == "test", swapped)

@@ -2,7 +2,7 @@
 
 The survey has 22 numeric indicator columns.  ``HeartDiseaseorAttack`` is the
 outcome label and ``CholCheck`` the cohort flag; the others are risk factors.
-Vector layouts follow case-sensitive name order, as the original exports do.
+Vector layouts follow case-sensitive name order, as the survey's LibSVM exports do.
 """
 
 from __future__ import annotations
