@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.values import exactly, is_binary_label
 from pulsekit.operators.merge import merge_events
-from pulsekit.operators.models import model_specs, newest_model_id, score
+from pulsekit.operators.models import model_specs, newest_model_id
 from pulsekit.operators.records import VERSION
 from pulsekit.session import new_work_dir
 from pulsekit.sources import intake
 from pulsekit.sources.tables import landing_glob, read_table
-from pulsekit.streaming import csv_stream, daily_counts, intake_stream
+from pulsekit.streaming import csv_stream, daily_counts, intake_stream, scoring_stream
 from pulsekit.survey import COHORT_FLAG, INDICATORS, KEY, LABEL
 
 
@@ -85,14 +85,17 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_counts.read_late_events(spark, out)
 
 
-def stream_score_submissions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Score each streamed valid upsert of a cholesterol-checked respondent."""
+def stream_score_submissions(spark: SparkSession, data_dir: str, model_id: int | None = None,
+                             work: str | None = None) -> DataFrame:
+    """Score each streamed valid upsert of a cholesterol-checked respondent, once per event."""
     models = read_table(spark, data_dir, "models")
     chosen = model_id if model_id is not None else newest_model_id(models, "diseases")
     spec = model_specs(models, [chosen])[0]
-    subs = valid_submissions(_events(spark, data_dir))
-    scored = subs.where((F.col("op_norm") == "upsert") & exactly(COHORT_FLAG, 1.0))
-    return score(scored, spec, ["event_id", "respondent_id"])
+    work = work or new_work_dir(spark, "scoring-stream")
+    q = scoring_stream.run_scoring(spark, landing_glob(data_dir, "intake_events"), spec,
+                                   f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
 
 
 def stream_running_prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,24 @@ def test_daily_counts_stream_resumes_with_new_files(spark, sf001, scratch):
     late = daily_counts.read_late_events(spark, out)
     assert late.count() == late.select("event_id").distinct().count()
     assert {r["event_id"] for r in late.collect()} == {r["event_id"] for r in intake.late_events(firsts).collect()}
+
+
+def test_scoring_stream_emits_each_event_once_across_restarts(spark, sf001, scratch):
+    from pulsekit.operators.models import model_specs, newest_model_id
+    from pulsekit.streaming import scoring_stream
+
+    events = spark.read.parquet(f"{sf001}/intake_events.parquet")
+    staged = f"{scratch}/staged_scores"
+    _land(events, staged, 4, "arrival_ts")
+    models = spark.read.parquet(f"{sf001}/models.parquet")
+    spec = model_specs(models, [newest_model_id(models, "diseases")])[0]
+    landing, out, ckpt = f"{scratch}/landing_scores", f"{scratch}/scores", f"{scratch}/scores_ckpt"
+    parts = sorted(os.listdir(staged))
+    for chunk in (parts[:2], parts[2:]):
+        for p in chunk:
+            spark.read.parquet(f"{staged}/{p}").write.parquet(f"{landing}/{p}")
+        scoring_stream.run_scoring(spark, f"{landing}/*", spec, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("event_id").distinct().count()
+    want = stream_jobs.stream_score_submissions(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
