@@ -18,7 +18,7 @@ from pulsekit.operators.records import VERSION
 from pulsekit.session import new_work_dir
 from pulsekit.sources import intake
 from pulsekit.sources.tables import landing_glob, read_table
-from pulsekit.streaming import csv_stream, daily_counts, intake_stream, scoring_stream
+from pulsekit.streaming import csv_stream, intake_stream, scoring_stream
 from pulsekit.survey import COHORT_FLAG, INDICATORS, KEY, LABEL
 
 
@@ -63,26 +63,30 @@ def stream_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_events(resp, events)
 
 
-def daily_count_outputs(spark: SparkSession, source: str, work: str | None = None,
-                        max_files_per_trigger: int | None = None) -> str:
-    """Run the stateful daily-count stream over ``source``; returns its output folder."""
-    work = work or new_work_dir(spark, "daily-counts")
-    q = daily_counts.run_daily_counts(spark, source, f"{work}/out", f"{work}/checkpoint",
-                                      max_files_per_trigger=max_files_per_trigger)
+def intake_stream_outputs(spark: SparkSession, source: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None) -> str:
+    """Run the first-arrival stream over ``source``; returns its output folder."""
+    work = work or new_work_dir(spark, "intake-stream")
+    q = intake_stream.run_first_arrivals(spark, source, f"{work}/out", f"{work}/checkpoint",
+                                         max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return f"{work}/out"
 
 
 def stream_daily_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed events per site and UTC day, closing each day 48 hours after it ends."""
-    out = daily_count_outputs(spark, landing_glob(data_dir, "intake_events"))
-    return daily_counts.read_daily_counts(spark, out)
+    """Streamed events per site and UTC day, closing each day 48 hours after it ends.
+
+    Each micro-batch adds the events it saw first; ``streaming.daily_counts``
+    offers a keyed-state version that also tolerates out-of-order arrival.
+    """
+    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    return intake_stream.read_daily_counts(spark, out)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed events that arrived after their day closed, with hours late."""
-    out = daily_count_outputs(spark, landing_glob(data_dir, "intake_events"))
-    return daily_counts.read_late_events(spark, out)
+    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    return intake_stream.read_late_events(spark, out)
 
 
 def stream_score_submissions(spark: SparkSession, data_dir: str, model_id: int | None = None,

@@ -53,36 +53,55 @@ def _day_groups(delay_ms: int):
             state.remove()
             return
         site, day = key
-        pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             counted_ids, late_ids, ups, dels, others, close_ms = state.get
             counted, late = set(counted_ids), set(late_ids)
         else:
-            counted, late, ups, dels, others = set(), set(), 0, 0, 0
-            close_ms = int(pdf["close_ms"].iloc[0])
-        per_event = pdf.sort_values("arrival_ts").groupby("event_id", sort=False).agg(
-            on_time=("on_time", "max"), op_norm=("op_norm", "first"), event_ts=("event_ts", "first"),
-            arrival_ts=("arrival_ts", "first"), hours_late=("hours_late", "first"),
-        ).reset_index()
-        fresh = per_event[per_event["on_time"] & ~per_event["event_id"].isin(counted)]
-        ups += int((fresh["op_norm"] == "upsert").sum())
-        dels += int((fresh["op_norm"] == "delete").sum())
-        others += int((~fresh["op_norm"].isin(["upsert", "delete"])).sum())
-        counted.update(int(i) for i in fresh["event_id"])
-        newly_late = per_event[~per_event["on_time"] & ~per_event["event_id"].isin(counted)
-                               & ~per_event["event_id"].isin(late)]
-        late.update(int(i) for i in newly_late["event_id"])
-        state.update((sorted(counted), sorted(late), ups, dels, others, close_ms))
+            counted, late, ups, dels, others, close_ms = set(), set(), 0, 0, 0, None
+        # Earliest copy per event in this batch, and whether any copy was on time.
+        first: dict[int, tuple] = {}
+        on_time: set[int] = set()
+        for pdf in batches:
+            if close_ms is None and len(pdf):
+                close_ms = int(pdf["close_ms"].iat[0])
+            cols = zip(pdf["event_id"].to_numpy(), pdf["on_time"].to_numpy(), pdf["op_norm"].to_numpy(),
+                       pdf["event_ts"].to_numpy(), pdf["arrival_ts"].to_numpy(), pdf["hours_late"].to_numpy())
+            for eid, ok, op, ets, arr, hl in cols:
+                eid = int(eid)
+                if ok:
+                    on_time.add(eid)
+                if eid not in first or arr < first[eid][2]:
+                    first[eid] = (op, ets, arr, hl)
+        fresh = [e for e in on_time if e not in counted]
+        for e in fresh:
+            op = first[e][0]
+            if op == "upsert":
+                ups += 1
+            elif op == "delete":
+                dels += 1
+            else:
+                others += 1
+        counted.update(fresh)
+        newly_late = [e for e in first if e not in counted and e not in late]
+        late.update(newly_late)
+        state.update((list(counted), list(late), ups, dels, others, close_ms))
         state.setTimeoutTimestamp(close_ms + delay_ms)
-        rows = []
-        if len(fresh):
-            rows.append({"kind": "count", "site_code": site, "day": day, "events": ups + dels + others,
-                         "upserts": ups, "deletes": dels, "others": others})
-        for r in newly_late.itertuples():
-            rows.append({"kind": "late", "site_code": site, "event_id": int(r.event_id), "event_ts": r.event_ts,
-                         "arrival_ts": r.arrival_ts, "hours_late": float(r.hours_late)})
-        if rows:
-            yield pd.DataFrame(rows).reindex(columns=_COLUMNS)
+        n = (1 if fresh else 0) + len(newly_late)
+        if n == 0:
+            return
+        out = {c: [None] * n for c in _COLUMNS}
+        i = 0
+        if fresh:
+            for c, v in (("kind", "count"), ("site_code", site), ("day", day), ("events", ups + dels + others),
+                         ("upserts", ups), ("deletes", dels), ("others", others)):
+                out[c][0] = v
+            i = 1
+        for e in newly_late:
+            _, ets, arr, hl = first[e]
+            out["kind"][i], out["site_code"][i], out["event_id"][i] = "late", site, e
+            out["event_ts"][i], out["arrival_ts"][i], out["hours_late"][i] = ets, arr, float(hl)
+            i += 1
+        yield pd.DataFrame(out, columns=_COLUMNS)
     return step
 
 

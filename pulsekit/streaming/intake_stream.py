@@ -34,33 +34,53 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per event: the earliest-arriving copy's fields and the copy count."""
+    """Per event: the earliest-arriving copy's fields and the copy count.
+
+    ``first_seen`` is the timestamp of the micro-batch that first saw the
+    event (``current_timestamp`` is fixed per batch and replayed with it), and
+    ``batch_ts`` that of the batch emitting the row, so a batch can tell new
+    events from updated ones.
+    """
     fields = ["arrival_ts", "respondent_id", "site_code", "op", "schema_version", "payload"]
     return (
         events.withWatermark("event_ts", watermark)
+        .withColumn("seen_ts", F.current_timestamp())
         .groupBy("event_id", "event_ts")
-        .agg(F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies"))
-        .select("event_id", "event_ts", *[F.col(f"c.{f}").alias(f) for f in fields], "copies")
+        .agg(F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies"),
+             F.min("seen_ts").alias("first_seen"))
+        .select("event_id", "event_ts", *[F.col(f"c.{f}").alias(f) for f in fields], "copies", "first_seen",
+                F.current_timestamp().alias("batch_ts"))
     )
 
 
-def _writer(out_dir: str):
+def _writer(out_dir: str, allowance_hours: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}"))
+        from pulsekit.sources.intake import daily_counts, late_events
+
+        changes = f"{out_dir}/changes/batch={batch_id}"
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(changes)
+        written = batch.sparkSession.read.parquet(changes)
+        new = written.where(F.col("first_seen") == F.col("batch_ts"))
+        (daily_counts(new, allowance_hours).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{out_dir}/day_counts/batch={batch_id}"))
+        late_events(new, allowance_hours).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
     return write_batch
 
 
 def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, allowance_hours: int = 48):
     """Start (or resume) the event-table stream; returns the StreamingQuery.
 
-    With ``available_now`` the query processes everything present and stops;
+    Besides the event changes, every batch writes the daily-count deltas of
+    the events it saw first (``day_counts/``) and those that arrived after
+    their day closed (``late/``).  The stream reads events in arrival order,
+    so the first sighting carries the earliest arrival.  With
+    ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
     """
     stream = first_arrivals(event_stream(spark, source, max_files_per_trigger), watermark)
-    writer = (stream.writeStream.outputMode("update").foreachBatch(_writer(out_dir))
+    writer = (stream.writeStream.outputMode("update").foreachBatch(_writer(out_dir, allowance_hours))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -68,5 +88,18 @@ def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 def read_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The event table a stream has built so far: the latest change per event."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("first_seen", "batch_ts")
     return latest_by(changes, ["event_id"], ["batch"]).drop("batch")
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per (site, day): the sum of the count deltas every batch wrote."""
+    deltas = spark.read.parquet(f"{out_dir}/day_counts")
+    return deltas.groupBy("site_code", "day").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("events", "upserts", "deletes", "others")]
+    )
+
+
+def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every event reported late so far (each once, in the batch that first saw it)."""
+    return spark.read.parquet(f"{out_dir}/late").drop("batch")

@@ -39,6 +39,14 @@ def test_intake_stream_restart_matches_batch(spark, sf001, scratch):
     got = {r["event_id"]: (r["arrival_ts"], r["copies"]) for r in table.collect()}
     want = {r["event_id"]: (r["arrival_ts"], r["copies"]) for r in batch.collect()}
     assert got == want
+    counts = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
+              for r in intake_stream.read_daily_counts(spark, out).collect()}
+    expected = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
+                for r in intake.daily_counts(batch).collect()}
+    assert counts == expected
+    late = intake_stream.read_late_events(spark, out)
+    assert late.count() == late.select("event_id").distinct().count()
+    assert {r["event_id"] for r in late.collect()} == {r["event_id"] for r in intake.late_events(batch).collect()}
 
 
 def test_stream_reports_partition_events(spark, sf001, scratch):
