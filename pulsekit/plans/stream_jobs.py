@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.functions.values import exactly, is_binary_label
 from pulsekit.operators.merge import merge_events
 from pulsekit.operators.models import model_specs, newest_model_id
 from pulsekit.operators.records import VERSION
@@ -103,13 +102,9 @@ def stream_score_submissions(spark: SparkSession, data_dir: str, model_id: int |
 
 
 def stream_running_prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site: labelled cholesterol-checked submissions, positives and prevalence."""
-    subs = valid_submissions(_events(spark, data_dir))
-    counted = subs.where((F.col("op_norm") == "upsert") & exactly(COHORT_FLAG, 1.0) & is_binary_label(LABEL))
-    return counted.groupBy("site_code").agg(
-        F.count(F.lit(1)).alias("labelled"),
-        F.sum(F.when(F.col(LABEL) == 1.0, 1).otherwise(0)).cast("long").alias("positives"),
-    ).withColumn("prevalence", F.col("positives") / F.col("labelled"))
+    """Per site: labelled cholesterol-checked submissions, positives and prevalence, kept as the stream runs."""
+    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    return intake_stream.read_prevalence(spark, out)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

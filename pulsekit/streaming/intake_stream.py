@@ -53,6 +53,20 @@ def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> Dat
     )
 
 
+def labelled_by_site(events: DataFrame) -> DataFrame:
+    """Per site: valid upserts of cholesterol-checked respondents with a 0/1 label, and positives."""
+    from pulsekit.functions.values import exactly, is_binary_label
+    from pulsekit.sources.intake import judge_events
+
+    subs = judge_events(events).where(
+        F.col("reason").isNull() & (F.col("op_norm") == "upsert") & exactly("CholCheck", 1.0)
+        & is_binary_label("HeartDiseaseorAttack"))
+    return subs.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.sum(F.when(F.col("HeartDiseaseorAttack") == 1.0, 1).otherwise(0)).cast("long").alias("positives"),
+    )
+
+
 def _writer(out_dir: str, allowance_hours: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         from pulsekit.sources.intake import daily_counts, late_events
@@ -64,6 +78,8 @@ def _writer(out_dir: str, allowance_hours: int):
         (daily_counts(new, allowance_hours).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{out_dir}/day_counts/batch={batch_id}"))
         late_events(new, allowance_hours).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        (labelled_by_site(new).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{out_dir}/prevalence/batch={batch_id}"))
     return write_batch
 
 
@@ -72,9 +88,10 @@ def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoin
                        available_now: bool = True, allowance_hours: int = 48):
     """Start (or resume) the event-table stream; returns the StreamingQuery.
 
-    Besides the event changes, every batch writes the daily-count deltas of
-    the events it saw first (``day_counts/``) and those that arrived after
-    their day closed (``late/``).  The stream reads events in arrival order,
+    Besides the event changes, every batch writes, for the events it saw
+    first, the daily-count deltas (``day_counts/``), those that arrived after
+    their day closed (``late/``) and the per-site labelled and positive
+    submissions (``prevalence/``).  The stream reads events in arrival order,
     so the first sighting carries the earliest arrival.  With
     ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
@@ -100,6 +117,14 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def read_prevalence(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Running prevalence per site: sums of the per-batch deltas."""
+    deltas = spark.read.parquet(f"{out_dir}/prevalence")
+    return deltas.groupBy("site_code").agg(
+        F.sum("labelled").cast("long").alias("labelled"), F.sum("positives").cast("long").alias("positives")
+    ).withColumn("prevalence", F.col("positives") / F.col("labelled"))
+
+
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every event reported late so far (each once, in the batch that first saw it)."""
     return spark.read.parquet(f"{out_dir}/late").drop("batch")

@@ -47,6 +47,10 @@ def test_intake_stream_restart_matches_batch(spark, sf001, scratch):
     late = intake_stream.read_late_events(spark, out)
     assert late.count() == late.select("event_id").distinct().count()
     assert {r["event_id"] for r in late.collect()} == {r["event_id"] for r in intake.late_events(batch).collect()}
+    prev = {r["site_code"]: (r["labelled"], r["positives"]) for r in intake_stream.read_prevalence(spark, out).collect()}
+    want_prev = {r["site_code"]: (r["labelled"], r["positives"])
+                 for r in intake_stream.labelled_by_site(batch).collect()}
+    assert prev == want_prev
 
 
 def test_stream_reports_partition_events(spark, sf001, scratch):
