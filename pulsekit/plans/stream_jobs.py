@@ -49,10 +49,9 @@ def valid_submissions(first: DataFrame) -> DataFrame:
 
 
 def stream_intake_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid streamed events as typed submissions (invalid ones are quarantined)."""
-    return valid_submissions(_events(spark, data_dir)).select(
-        "event_id", "respondent_id", "site_code", F.col("op_norm").alias("op"), "event_ts", "arrival_ts", *INDICATORS
-    )
+    """Valid streamed events as typed submissions; invalid ones go to the stream's quarantine."""
+    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    return intake_stream.read_valid_submissions(spark, out)
 
 
 def stream_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +116,4 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work: str | None = Non
 
 def stream_intake_quarantine(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Streamed events that change nothing, with the reason: unknown op or unreadable payload."""
-    events = intake.judge_events(intake_event_table(spark, source, work))
-    return events.where(F.col("reason").isNotNull()).select("event_id", "respondent_id", "site_code", "op",
-                                                            "event_ts", "arrival_ts", "reason")
+    return intake_stream.read_quarantine(spark, intake_stream_outputs(spark, source, work))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators.records import latest_by
-from pulsekit.sources.intake import INTAKE_SCHEMA
+from pulsekit.sources.intake import INTAKE_SCHEMA, judge_events
+from pulsekit.survey import INDICATORS
 
 DEFAULT_WATERMARK = "45 days"
 
@@ -56,7 +57,6 @@ def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> Dat
 def labelled_by_site(events: DataFrame) -> DataFrame:
     """Per site: valid upserts of cholesterol-checked respondents with a 0/1 label, and positives."""
     from pulsekit.functions.values import exactly, is_binary_label
-    from pulsekit.sources.intake import judge_events
 
     subs = judge_events(events).where(
         F.col("reason").isNull() & (F.col("op_norm") == "upsert") & exactly("CholCheck", 1.0)
@@ -80,6 +80,14 @@ def _writer(out_dir: str, allowance_hours: int):
         late_events(new, allowance_hours).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
         (labelled_by_site(new).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{out_dir}/prevalence/batch={batch_id}"))
+        judged = judge_events(new)
+        (judged.where(F.col("reason").isNull())
+         .select("event_id", "respondent_id", "site_code", F.col("op_norm").alias("op"), "event_ts", "arrival_ts",
+                 *INDICATORS)
+         .write.mode("overwrite").parquet(f"{out_dir}/valid/batch={batch_id}"))
+        (judged.where(F.col("reason").isNotNull())
+         .select("event_id", "respondent_id", "site_code", "op", "event_ts", "arrival_ts", "reason")
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
     return write_batch
 
 
@@ -90,8 +98,9 @@ def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     Besides the event changes, every batch writes, for the events it saw
     first, the daily-count deltas (``day_counts/``), those that arrived after
-    their day closed (``late/``) and the per-site labelled and positive
-    submissions (``prevalence/``).  The stream reads events in arrival order,
+    their day closed (``late/``), the per-site labelled and positive
+    submissions (``prevalence/``), the valid submissions (``valid/``) and the
+    quarantined events with their reason (``quarantine/``).  The stream reads events in arrival order,
     so the first sighting carries the earliest arrival.  With
     ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
@@ -125,6 +134,16 @@ def read_prevalence(spark: SparkSession, out_dir: str) -> DataFrame:
     ).withColumn("prevalence", F.col("positives") / F.col("labelled"))
 
 
+def read_valid_submissions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid events as typed submissions, each written once by the batch that first saw it."""
+    return spark.read.parquet(f"{out_dir}/valid").drop("batch")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Events with an unknown op or unreadable payload, with the reason."""
+    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch")
+
+
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every event reported late so far (each once, in the batch that first saw it)."""
     return spark.read.parquet(f"{out_dir}/late").drop("batch")

@@ -51,6 +51,11 @@ def test_intake_stream_restart_matches_batch(spark, sf001, scratch):
     want_prev = {r["site_code"]: (r["labelled"], r["positives"])
                  for r in intake_stream.labelled_by_site(batch).collect()}
     assert prev == want_prev
+    valid = intake_stream.read_valid_submissions(spark, out)
+    judged = intake.judge_events(batch)
+    assert valid.count() == judged.where("reason IS NULL").count() == valid.select("event_id").distinct().count()
+    quarantined = intake_stream.read_quarantine(spark, out)
+    assert quarantined.count() == judged.where("reason IS NOT NULL").count()
 
 
 def test_stream_reports_partition_events(spark, sf001, scratch):
