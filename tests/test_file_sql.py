@@ -6,10 +6,12 @@ import pytest
 
 from pulsekit.plans import file_jobs as FJ
 from pulsekit.plans import file_sql as Q
+from pulsekit.plans import stream_jobs as SJ
 from tests.frames import assert_matches_sql, duck
 
 CASES = [
     (FJ.ingest_survey_csv, Q.CSV_SURVEY_ROWS_SQL, ["respondent_id"]),
+    (SJ.stream_csv_ingest, Q.CSV_SURVEY_ROWS_SQL, ["respondent_id"]),
     (FJ.risk_factor_report, Q.CSV_FACTOR_SCREEN_SQL, ["feature"]),
     (FJ.csv_bad_cells, Q.CSV_BAD_CELLS_SQL, ["file_name", "line_no", "column_name"]),
     (FJ.csv_header_audit, Q.CSV_HEADER_AUDIT_SQL, ["file_name"]),
