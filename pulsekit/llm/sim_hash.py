@@ -218,11 +218,16 @@ def link_fingerprints(nodes: DataFrame, radius: int = 3, tile: int = TILE) -> Da
 
 
 def near_duplicates(
-    docs: DataFrame, shingle: int = 3, radius: int = 3, text_col: str = "text", id_col: str = "doc_id"
+    docs: DataFrame, shingle: int = 3, radius: int = 3, text_col: str = "text", id_col: str = "doc_id",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """(id, fingerprint, component_id) of every document; the component is named by its smallest id."""
+    """Add fingerprint and component_id, which names a group by its smallest id.
+
+    ``keep`` lists the other columns to return, by default the id alone.
+    """
+    keep = keep or [id_col]
     prints = written(
-        add_text_columns(docs, "fingerprint long", lambda t: [fingerprints(t, shingle).view(np.int64)], text_col, keep=[id_col]),
+        add_text_columns(docs, "fingerprint long", lambda t: [fingerprints(t, shingle).view(np.int64)], text_col, keep),
         "fingerprints",
     )
     # One node for all documents with the same fingerprint, named by the smallest of their ids.
@@ -231,7 +236,23 @@ def near_duplicates(
     names = written(
         nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")), "fingerprint-groups"
     )
-    return prints.join(names, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(names, "fingerprint").select(*keep, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, radius: int = 3, text_col: str = "text", id_col: str = "doc_id"
+) -> DataFrame:
+    """One document of each group: the one with the smallest id.
+
+    Rows that share an id are one document.  A row without an id stays if no
+    document with an id has its fingerprint, once per fingerprint.
+    """
+    groups = near_duplicates(docs, shingle, radius, text_col, id_col, keep=docs.columns)
+    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    return (
+        groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).withColumn("fingerprint", unnamed)
+        .dropDuplicates(["component_id", "fingerprint"]).select(*docs.columns)
+    )
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsekit.llm.components import written
+from pulsekit.session import lookup_join
 from pulsekit.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,8 +98,10 @@ def mix_sources(measured: DataFrame, weights: list[float], max_epochs: float = 3
         )
     )
     copies = F.col("__whole") + F.when(F.col("place") <= F.col("__last"), 1).otherwise(0)
+    # One row per source; the documents stay where they are if that is a small table.
+    lasts = written(lasts, "source-targets")
     return (
-        measured.join(lasts, F.col(source_col).eqNullSafe(F.col("__source")))
+        lookup_join(measured, lasts, F.col(source_col).eqNullSafe(F.col("__source")))
         .withColumn("copies", copies.cast("long"))
         .drop("__source", "__whole", "__last")
     )
