@@ -30,10 +30,10 @@ from pulsekit.llm.arrow_text import Words, add_text_columns
 from pulsekit.llm.folds import bounded_sample, in_fold
 from pulsekit.sources.tables import read_table
 
-SAMPLE_ROWS = 5_000
+SAMPLE_ROWS = 4_000
 SCORE_CUT = 0.7
-HASH_BITS = 22
-MOST_FEATURES = 4_096
+HASH_BITS = 20
+MOST_FEATURES = 1_024
 # A word counts by its first 3 to 8 bytes; a short word's end is part of them.
 MOST_OCCURRENCES = 8
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
@@ -103,8 +103,10 @@ def fit_positive_unlabelled(
     theta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(toxic @ theta[:-1] + theta[-1], -40, 40)))
-        u = 1 / (1 + np.exp(-np.clip(mixed @ theta[:-1] + theta[-1], -40, 40)))
+        # Single precision like the samples, or numpy would copy them to doubles at every step.
+        weights = theta[:-1].astype(np.float32)
+        p = 1 / (1 + np.exp(-np.clip((toxic @ weights).astype(np.float64) + theta[-1], -40, 40)))
+        u = 1 / (1 + np.exp(-np.clip((mixed @ weights).astype(np.float64) + theta[-1], -40, 40)))
         # Loss of calling the clean part toxic: what the mixture has beyond its toxic share.
         clean_risk = -np.log(1 - u + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
         on_toxic, on_mixed = -prior * p / len(p), u / len(u)
@@ -112,7 +114,9 @@ def fit_positive_unlabelled(
             on_toxic = on_toxic - prior * (1 - p) / len(p)
         else:  # step back from the overfitted part alone
             on_toxic, on_mixed = -on_toxic, -on_mixed
-        slope = np.concatenate([toxic.T @ on_toxic + mixed.T @ on_mixed, [on_toxic.sum() + on_mixed.sum()]])
+        slope = np.append(
+            toxic.T @ on_toxic.astype(np.float32) + mixed.T @ on_mixed.astype(np.float32), on_toxic.sum() + on_mixed.sum()
+        )
         slope[:-1] += penalty * theta[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
