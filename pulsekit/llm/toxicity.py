@@ -141,7 +141,7 @@ def train_toxicity_model(
             cuts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
             return [pa.ListArray.from_arrays(cuts, pa.array(x, pa.int32())) for x in (feature, often)]
 
-        table = add_text_columns(rows, "features array<int>, often array<int>", features, text_col, keep=[]).distinct().toArrow()
+        table = add_text_columns(rows, "features array<int>, often array<int>", features, text_col, keep=[]).toArrow()
         feature, often = (table[c].combine_chunks() for c in ("features", "often"))
         sizes = feature.value_lengths().to_numpy(zero_copy_only=False)
         return np.repeat(np.arange(len(sizes)), sizes), feature.flatten().to_numpy(), often.flatten().to_numpy(), len(sizes)

@@ -52,6 +52,8 @@ def host_key(host: str | Column) -> Column:
 
 def _sweep(key: tuple, urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     """One pass over a key range, with the stack of host prefixes open at each URL."""
+    if urls.empty:
+        return pd.DataFrame({c: pd.Series(dtype=object) for c in [*urls.columns.drop(["__key", "__range"]), "rule", "verdict"]})
     urls = urls.sort_values("__key", kind="stable", ignore_index=True)
     hosts = [
         (prefix, sorted(set(own["__path"].str.len())), {p: (r, v) for p, r, v in zip(own["__path"], own["rule"], own["verdict"])})
@@ -70,7 +72,7 @@ def _sweep(key: tuple, urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
             stack.pop()
         fits = [by_path[path[:n]] for _, lengths, by_path in stack for n in lengths if path[:n] in by_path]
         found.append(min(fits, key=lambda fit: (-len(fit[0]), fit), default=(None, None)))
-    urls["rule"], urls["verdict"] = zip(*found) if found else ((), ())
+    urls["rule"], urls["verdict"] = zip(*found)
     return urls.drop(columns=["__key", "__range"])
 
 
