@@ -103,9 +103,11 @@ def model_specs(models: DataFrame, model_ids: list[int] | None = None) -> list[M
     chosen = models if model_ids is None else models.where(F.col("model_id").isin(list(model_ids)))
     if chosen.count() > MAX_SCORED_MODELS:
         raise ValueError(f"more than {MAX_SCORED_MODELS} models selected for scoring")
-    rows = weight_rows(chosen).groupBy("model_id", "model_name", "intercept", "threshold").agg(
-        F.collect_list(F.struct("feature", "weight")).alias("terms")
-    ).orderBy("model_id").collect()
+    terms = weight_rows(chosen).groupBy("model_id").agg(F.collect_list(F.struct("feature", "weight")).alias("terms"))
+    # A model that lists no weights scores with its intercept alone.
+    rows = chosen.join(terms, "model_id", "left").orderBy("model_id").select(
+        "model_id", "model_name", "intercept", "threshold", F.coalesce("terms", F.array()).alias("terms")
+    ).collect()
     return [
         ModelSpec(r["model_id"], r["model_name"], r["intercept"], r["threshold"],
                   [(t["feature"], t["weight"]) for t in r["terms"] if t["feature"] is not None])

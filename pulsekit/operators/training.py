@@ -53,8 +53,3 @@ def fit_ridge(train: DataFrame, features: str = "features", label: str = "label"
         regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=tol, standardization=True,
     )
     return lr.fit(train)
-
-
-def predict_margin_positive(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
-    """Score rows; ``prediction`` is 1 when the margin is above 0 (threshold 0.5)."""
-    return model.transform(df)

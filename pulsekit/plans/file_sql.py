@@ -69,7 +69,7 @@ good AS (SELECT * FROM cells WHERE NOT blank AND len(cells) = n_columns),
 z AS (SELECT file_name, line_no, unnest(names) AS column_name, unnest(cells) AS cell FROM good)
 SELECT file_name, line_no, column_name, cell FROM z
 WHERE list_contains({_EXPECTED_LIST}, column_name) AND CASE
-  WHEN column_name = 'respondent_id' THEN NOT regexp_full_match(cell, '[+-]?[0-9]+')
+  WHEN column_name = 'respondent_id' THEN cell <> '' AND NOT regexp_full_match(cell, '[+-]?[0-9]+')
   ELSE NOT (cell = '' OR cell = 'NA' OR lower(cell) = 'nan' OR regexp_full_match(cell, '{_DECIMAL}')) END"""
 
 CSV_HEADER_AUDIT_SQL = f"""WITH {_LINES},

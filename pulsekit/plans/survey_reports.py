@@ -127,18 +127,6 @@ def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(rows, columns)
 
 
-def approx_spearman_screen(spark: SparkSession, data_dir: str, decimals: int = 2) -> DataFrame:
-    """A faster screen: values are snapped to ``decimals`` places before ranking.
-
-    Survey answers are whole numbers, so the snap changes nothing for them; a
-    continuous column gets at most one rank bucket per rounded value, which
-    bounds the rank windows instead of ranking every distinct raw value.
-    """
-    rows = current_cohort(respondents(spark, data_dir), [KEY, LABEL, *FACTORS])
-    snapped = rows.select(LABEL, *[F.round(F.col(c), decimals).alias(c) for c in FACTORS])
-    return correlation.spearman_screen(snapped, LABEL, FACTORS)
-
-
 def approx_bmi_quantiles_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current(spark, data_dir, [KEY, "site_code", "BMI"])
     return reports.bmi_quantiles_by_site(cur, read_table(spark, data_dir, "codebook"))

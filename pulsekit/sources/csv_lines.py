@@ -44,12 +44,13 @@ def _cells(text: Column) -> Column:
 
 
 def headers(csv_lines: DataFrame) -> DataFrame:
-    """One row per file: raw-header facts, trimmed names and expected-column positions."""
+    """One row per file with a line 1: raw-header facts, clean names and expected-column positions."""
     raw = _strip_cr(F.col("line"))
+    names = F.transform(F.split(F.regexp_replace(raw, "^\\x{FEFF}", ""), ",", -1), lambda x: _unquote(F.trim(x)))
     return csv_lines.where(F.col("line_no") == 1).select(
         "file_name",
         raw.startswith("\ufeff").alias("has_bom"),
-        F.transform(F.split(F.regexp_replace(raw, "^\\x{FEFF}", ""), ",", -1), lambda x: F.trim(x)).alias("names"),
+        names.alias("names"),
     ).select(
         "file_name", "has_bom", "names", F.size("names").alias("n_columns"),
         *[F.array_position("names", c).cast("int").alias(f"pos_{c}") for c in EXPECTED],
@@ -65,7 +66,9 @@ def data_lines(csv_lines: DataFrame) -> DataFrame:
 
 
 def _with_headers(csv_lines: DataFrame) -> DataFrame:
-    return lookup_join(data_lines(csv_lines), headers(csv_lines), "file_name")
+    """Data lines with their file's header; a file that lacks line 1 has no columns."""
+    joined = lookup_join(data_lines(csv_lines), headers(csv_lines), "file_name", "left")
+    return joined.fillna({"n_columns": 0, "has_bom": False}).withColumn("names", F.coalesce("names", F.array()))
 
 
 def _cell(pos_col: str) -> Column:
@@ -112,7 +115,7 @@ def survey_rows(csv_lines: DataFrame) -> DataFrame:
 
 def _is_bad(name: Column, cell: Column) -> Column:
     general = ~((cell == "") | (cell == "NA") | (F.lower(cell) == "nan") | is_decimal_text(cell))
-    return F.when(name == KEY, ~cell.rlike(INTEGER_PATTERN)).otherwise(general)
+    return F.when(name == KEY, (cell != "") & ~cell.rlike(INTEGER_PATTERN)).otherwise(general)
 
 
 def bad_cells(csv_lines: DataFrame) -> DataFrame:
@@ -133,15 +136,15 @@ def bad_cells(csv_lines: DataFrame) -> DataFrame:
 def header_audit(csv_lines: DataFrame) -> DataFrame:
     """Per file: missing and extra header columns, BOM, data and malformed lines."""
     head = headers(csv_lines)
-    lines = _with_headers(csv_lines).where(~F.col("blank"))
-    counts = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.sum(F.when(F.size("cells") != F.col("n_columns"), 1).otherwise(0)).cast("long").alias("malformed_lines"),
+    malformed = ~F.col("blank") & (F.size("cells") != F.col("n_columns"))
+    counts = _with_headers(csv_lines).groupBy("file_name").agg(
+        F.count(F.when(~F.col("blank"), 1)).alias("data_lines"), F.count(F.when(malformed, 1)).alias("malformed_lines")
     )
     missing = F.array_sort(F.filter(_expected_array(), lambda x: ~F.array_contains("names", x)))
     extra = F.array_sort(F.array_distinct(F.filter("names", lambda x: ~F.array_contains(_expected_array(), x))))
     zero = F.lit(0).cast("long")
-    return head.join(counts, "file_name", "left").select(
+    files = head.join(counts, "file_name", "full").fillna({"n_columns": 0, "has_bom": False})
+    return files.withColumn("names", F.coalesce("names", F.array())).select(
         "file_name", F.col("n_columns").cast("int").alias("n_columns"),
         missing.alias("missing_columns"), extra.alias("extra_columns"), "has_bom",
         F.coalesce("data_lines", zero).alias("data_lines"),

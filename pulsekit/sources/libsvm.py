@@ -41,7 +41,7 @@ def judge_lines(lines: DataFrame, width: Column) -> DataFrame:
     then pulled out with ``regexp_extract_all`` and cast as whole arrays, and
     range and order are checked with array functions -- no per-entry lambda.
     """
-    text = F.trim(F.col("line"))
+    text = F.trim(F.col("line"), F.lit(" \t\n\x0b\f\r"))
     idx = F.regexp_extract_all(text, F.lit(" +([0-9]+):"), 1).try_cast("array<int>")
     vals = F.regexp_extract_all(text, F.lit(":([^ ]+)"), 1).try_cast("array<double>")
     df = lines.select("*", width.alias("_w"), text.alias("_t"), idx.alias("idx"), vals.alias("vals"))
@@ -117,14 +117,7 @@ def sparse_to_dense(slots: Column, values: Column, width: int) -> Column:
 
 
 def format_value(v: Column) -> Column:
-    """Shortest round-trip decimal text of a double, e.g. ``27.0`` or ``27.5``."""
-    return v.cast("string")
-
-
-def libsvm_line(label: Column, features: list[str]) -> Column:
-    """``label index:value ...`` for the features above 0 and not NaN (1-based)."""
-    terms = [
-        F.when((F.col(c) > 0) & ~F.isnan(F.col(c)), F.concat(F.lit(f" {i + 1}:"), format_value(F.col(c))))
-        for i, c in enumerate(features)
-    ]
-    return F.concat(format_value(label), F.concat_ws("", *terms))
+    """Shortest round-trip decimal text of a double, e.g. ``27.0`` or ``0.0005``, without exponents."""
+    text = v.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

@@ -3,9 +3,10 @@
 ``run_first_arrivals`` is the streaming core: it reads the landing folder of
 intake event files as a stream and keeps, per ``event_id``, the earliest
 arrival and the number of copies.  The state is a streaming aggregation keyed
-by ``(event_id, event_ts)`` with a watermark on ``event_ts`` (copies share it),
-so state for an event is dropped once the watermark passes it; the watermark
-delay bounds how late a redelivered copy may still be counted.
+by ``event_id`` alone and has no watermark, so an event counts however late or
+early its timestamp is.  State therefore grows with the number of distinct
+events; it is spread over the shuffle partitions, and the RocksDB state store
+keeps it on disk.
 
 Each micro-batch's updated events are written by ``foreachBatch`` into
 ``changes/batch=<id>``, overwriting that folder, so a batch replayed after a
@@ -23,8 +24,6 @@ from pulsekit.operators.records import latest_by
 from pulsekit.sources.intake import INTAKE_SCHEMA, judge_events
 from pulsekit.survey import INDICATORS
 
-DEFAULT_WATERMARK = "45 days"
-
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Intake event files under ``source`` as a stream, with a declared schema."""
@@ -34,7 +33,7 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def first_arrivals(events: DataFrame) -> DataFrame:
     """Per event: the earliest-arriving copy's fields and the copy count.
 
     ``first_seen`` is the timestamp of the micro-batch that first saw the
@@ -42,14 +41,13 @@ def first_arrivals(events: DataFrame, watermark: str = DEFAULT_WATERMARK) -> Dat
     ``batch_ts`` that of the batch emitting the row, so a batch can tell new
     events from updated ones.
     """
-    fields = ["arrival_ts", "respondent_id", "site_code", "op", "schema_version", "payload"]
+    fields = ["arrival_ts", "respondent_id", "site_code", "op", "event_ts", "schema_version", "payload"]
     return (
-        events.withWatermark("event_ts", watermark)
-        .withColumn("seen_ts", F.current_timestamp())
-        .groupBy("event_id", "event_ts")
+        events.withColumn("seen_ts", F.current_timestamp())
+        .groupBy("event_id")
         .agg(F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies"),
              F.min("seen_ts").alias("first_seen"))
-        .select("event_id", "event_ts", *[F.col(f"c.{f}").alias(f) for f in fields], "copies", "first_seen",
+        .select("event_id", *[F.col(f"c.{f}").alias(f) for f in fields], "copies", "first_seen",
                 F.current_timestamp().alias("batch_ts"))
     )
 
@@ -92,7 +90,7 @@ def _writer(out_dir: str, allowance_hours: int):
 
 
 def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True, allowance_hours: int = 48):
     """Start (or resume) the event-table stream; returns the StreamingQuery.
 
@@ -105,7 +103,7 @@ def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoin
     ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    stream = first_arrivals(event_stream(spark, source, max_files_per_trigger), watermark)
+    stream = first_arrivals(event_stream(spark, source, max_files_per_trigger))
     writer = (stream.writeStream.outputMode("update").foreachBatch(_writer(out_dir, allowance_hours))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

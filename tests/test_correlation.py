@@ -67,17 +67,6 @@ def test_plan_has_no_python_udf(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_approx_screen_within_bound(spark, sf001):
-    exact = {r["feature"]: r for r in S.risk_factor_report_current(spark, sf001).collect()}
-    approx = {r["feature"]: r for r in S.approx_spearman_screen(spark, sf001).collect()}
-    for f, r in exact.items():
-        assert approx[f]["n_pairs"] == r["n_pairs"]
-        if r["rho"] is None:
-            assert approx[f]["rho"] is None
-        else:
-            assert abs(approx[f]["rho"] - r["rho"]) <= 0.01
-
-
 def test_bucketed_ranks_equal_single_window(spark, sf001):
     import pyspark.sql.functions as F
     rows = S.labelled_cohort(spark, sf001, ["survey_year", *FACTORS])

@@ -160,3 +160,26 @@ def test_libsvm_line_rules(spark, line, ok):
     valid, quarantine = libsvm.parse_export_lines(df)
     assert (valid.count() == 1) is ok
     assert (quarantine.count() == 1) is (not ok)
+
+
+def test_plain_decimals_and_trailing_tab(spark):
+    from pyspark.sql import functions as F
+
+    from pulsekit.sources.libsvm import format_value, parse_export_lines
+
+    values = spark.createDataFrame([(12345678.0,), (0.0005,), (27.5,), (1e7,)], "v double")
+    assert [r[0] for r in values.select(format_value(F.col("v"))).collect()] == ["12345678.0", "0.0005", "27.5", "10000000.0"]
+    lines = spark.createDataFrame([("exports/diseases/run=001/part-0", 1, "1.0 1:2.0\t")], "file_name string, line_no long, line string")
+    valid, quarantine = parse_export_lines(lines)
+    assert valid.count() == 1 and quarantine.count() == 0
+
+
+def test_quoted_header_and_file_without_header(spark):
+    from pulsekit.sources import csv_lines as csv
+
+    rows = [("a", 1, '"respondent_id", "BMI"'), ("a", 2, "7,25.0"), ("b", 2, "8,26.0")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    good, bad = csv.parse_lines(lines)
+    assert [(r.respondent_id, r.BMI) for r in good.collect()] == [(7, 25.0)]
+    assert [(r.file_name, r.line_no) for r in bad.collect()] == [("b", 2)]
+    assert {r.file_name: r.malformed_lines for r in csv.header_audit(lines).collect()} == {"a": 0, "b": 1}

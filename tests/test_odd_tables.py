@@ -13,12 +13,9 @@ from tests.frames import assert_matches_sql, duck
 
 ODD = os.path.join(data_root(), "odd")
 
-# Intake streams key their state by (event_id, event_ts) so it can expire under
-# the watermark; they rely on copies of an event differing only in arrival
-# time, which these tables deliberately break.  The batch jobs take every field
-# from the earliest copy and are checked here.
+# Scoring takes the first copy seen, and copies differ in more than arrival here.
 CASES = (test_sql_oracles.CASES + test_sql_oracles.ADDED + test_file_sql.CASES
-         + [c for c in test_intake_sql.CASES if not c[0].__name__.startswith("stream_")])
+         + [c for c in test_intake_sql.CASES if c[0].__name__ != "stream_score_submissions"])
 
 
 @pytest.fixture(scope="module")

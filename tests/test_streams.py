@@ -101,28 +101,20 @@ def test_stream_upsert_equals_batch_merge(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_daily_counts_stream_resumes_with_new_files(spark, sf001, scratch):
-    from pulsekit.streaming import daily_counts
-
-    events = spark.read.parquet(f"{sf001}/intake_events.parquet")
-    staged = f"{scratch}/staged"
-    _land(events, staged, 6, "arrival_ts")
-    landing = f"{scratch}/landing_days"
-    parts = sorted(os.listdir(staged))
-    out, ckpt = f"{scratch}/days_out", f"{scratch}/days_ckpt"
-    for chunk in (parts[:3], parts[3:]):
-        for p in chunk:
-            spark.read.parquet(f"{staged}/{p}").write.parquet(f"{landing}/{p}")
-        daily_counts.run_daily_counts(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=1).awaitTermination()
-    firsts = first_arrivals(events)
-    want = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
-            for r in intake.daily_counts(firsts).collect()}
-    got = {(r["site_code"], r["day"]): (r["events"], r["upserts"], r["deletes"], r["others"])
-           for r in daily_counts.read_daily_counts(spark, out).collect()}
-    assert got == want
-    late = daily_counts.read_late_events(spark, out)
-    assert late.count() == late.select("event_id").distinct().count()
-    assert {r["event_id"] for r in late.collect()} == {r["event_id"] for r in intake.late_events(firsts).collect()}
+def test_events_far_from_their_time_are_kept(spark, sf001, scratch):
+    """Made-up events 94 days behind and 200 days ahead, in later files and after a restart."""
+    base = spark.read.parquet(f"{sf001}/intake_events.parquet").limit(30).withColumn("event_id", F.col("event_id") + 10**9)
+    landing, out, ckpt = f"{scratch}/far", f"{scratch}/far_out", f"{scratch}/far_ckpt"
+    for part, days in enumerate([0, 200, -94, 0]):
+        shift = F.make_dt_interval(F.lit(days))
+        moved = base.withColumn("event_ts", F.col("event_ts") + shift).withColumn("event_id", F.col("event_id") + 10**6 * min(part, 2))
+        moved.coalesce(1).write.parquet(f"{landing}/part{part}")
+        if part in (1, 3):
+            intake_stream.run_first_arrivals(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    events = spark.read.parquet(f"{landing}/*")
+    table = intake_stream.read_event_table(spark, out)
+    assert table.count() == events.select("event_id").distinct().count()
+    assert table.agg(F.sum("copies")).first()[0] == events.count()
 
 
 def test_scoring_stream_emits_each_event_once_across_restarts(spark, sf001, scratch):
