@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Text handled at once in one task; a longer single text is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 SPACE = np.zeros(256, dtype=bool)
