@@ -19,11 +19,13 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about CHUNK_BYTES of text (always at least one row)."""
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], column: str | int, size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text (always at least one row)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = np.flatnonzero(np.diff(part)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
