@@ -185,6 +185,22 @@ def test_base_scores_and_known_words(spark):
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
 
 
+def test_texts_not_learned_from_cost_less_by_language(spark):
+    # Words are made up of each language's own syllables; most of those held out are new.
+    rng = random.Random(8)
+    parts = {"en": ["th", "ing", "er", "and", "ou", "sh"], "fr": ["eau", "le", "oir", "ment", "qui", "aux"]}
+    rows = []
+    for i in range(400):
+        lang = "en" if i % 3 else "fr"
+        words = ["".join(rng.choices(parts[lang], k=rng.choice([1, 2, 3, 4]))) for _ in range(30)]
+        rows.append((i, " ".join(words), lang, i % 5 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    together, apart = (
+        score_texts(docs, group_col=g).filter("held_out").agg({"score": "sum", "base_score": "sum"}).first() for g in (None, "lang")
+    )
+    assert apart["sum(score)"] > together["sum(score)"] > together["sum(base_score)"]
+
+
 def test_languages_of_rows_not_learned_from(spark):
     words = {"en": ["the", "house", "with", "many", "windows"], "de": ["das", "haus", "mit", "vielen", "fenstern"]}
     rng = random.Random(6)
