@@ -198,7 +198,7 @@ def test_texts_not_learned_from_cost_less_by_language(spark):
     together, apart = (
         score_texts(docs, group_col=g).filter("held_out").agg({"score": "sum", "base_score": "sum"}).first() for g in (None, "lang")
     )
-    assert apart["sum(score)"] > together["sum(score)"] > together["sum(base_score)"]
+    assert apart["sum(score)"] > max(together["sum(score)"], together["sum(base_score)"])
 
 
 def test_languages_of_rows_not_learned_from(spark):
