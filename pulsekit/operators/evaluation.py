@@ -2,12 +2,16 @@
 
 Each model's prediction is a column expression; one aggregation computes the
 confusion counts of every model (and site, when asked) together, and the
-small per-model result is then reshaped into rows.  The records are scanned
-once however many models are evaluated.
+small per-model result is then reshaped into rows.  Beyond
+``MODELS_AT_ONCE`` models, groups of that size each have their own aggregation
+over the persisted records, so no plan grows with the number of models.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from pulsekit.operators.metrics import metric_columns
 from pulsekit.operators.models import ModelSpec
 from pulsekit.survey import LABEL
 
+MODELS_AT_ONCE = 50
+
 
 def _cnt(cond):
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
@@ -23,6 +29,11 @@ def _cnt(cond):
 def confusion_by_model(labelled: DataFrame, specs: list[ModelSpec], by: list[str] | None = None) -> DataFrame:
     """``(by..., model_id, model_name, rows, tn, fp, fn, tp)`` for every model."""
     by = by or []
+    if len(specs) > MODELS_AT_ONCE:
+        needed = {name for s in specs for name, _ in s.terms} | {LABEL, *by}
+        records = labelled.select(*[c for c in labelled.columns if c in needed]).persist(StorageLevel.MEMORY_AND_DISK)
+        groups = [specs[i : i + MODELS_AT_ONCE] for i in range(0, len(specs), MODELS_AT_ONCE)]
+        return reduce(DataFrame.unionByName, [confusion_by_model(records, group, by) for group in groups])
     y = F.col(LABEL)
     preds = labelled.select(*by, y.alias("y"), *[s.prediction().alias(f"p{i}") for i, s in enumerate(specs)])
     aggs = [F.count(F.lit(1)).alias("rows")]

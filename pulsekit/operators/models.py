@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from pulsekit.functions.values import counted_or_zero
 from pulsekit.survey import ALL_FEATURES, DISEASES, INDICATORS
 
-# Most model rows a scoring job turns into expressions at once.
-MAX_SCORED_MODELS = 1000
-
 
 def _standard_name(width: Column, slot: Column) -> Column:
     """Feature name of a slot under the standard layout for the model's width."""
@@ -95,14 +92,8 @@ class ModelSpec:
 
 
 def model_specs(models: DataFrame, model_ids: list[int] | None = None) -> list[ModelSpec]:
-    """Collect the (small) parameters of the chosen models for scoring.
-
-    Only model-sized data reaches the driver: the row count is checked against
-    ``MAX_SCORED_MODELS`` before anything is collected.
-    """
+    """Collect the parameters of the chosen models for scoring: a few numbers per model."""
     chosen = models if model_ids is None else models.where(F.col("model_id").isin(list(model_ids)))
-    if chosen.count() > MAX_SCORED_MODELS:
-        raise ValueError(f"more than {MAX_SCORED_MODELS} models selected for scoring")
     terms = weight_rows(chosen).groupBy("model_id").agg(F.collect_list(F.struct("feature", "weight")).alias("terms"))
     # A model that lists no weights scores with its intercept alone.
     rows = chosen.join(terms, "model_id", "left").orderBy("model_id").select(

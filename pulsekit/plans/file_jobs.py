@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pulsekit.operators import metrics, split, training
 from pulsekit.plans.export_jobs import write_libsvm_export
 from pulsekit.plans.survey_reports import screen_with_groups
 from pulsekit.plans.training_jobs import metric_rows, hashed_pipeline_input, hashed_ridge_fit
-from pulsekit.session import new_work_dir
+from pulsekit.session import new_work_dir, read_if_written, write_mode
 from pulsekit.sources import csv_lines as csv
 from pulsekit.sources import libsvm
 from pulsekit.sources.model_store import save_feature_names
@@ -41,21 +43,22 @@ def ingest_csv_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     """Ingest CSV lines into ``out_dir`` and return the resolved survey table.
 
     Files named in ``out_dir/files`` were ingested by an earlier run and are
-    skipped, so a rerun adds no duplicate rows.  Each run appends typed line
-    rows to ``rows/``, malformed lines with their reason to ``quarantine/``,
-    and the names of the files it read to ``files/`` (written last).  The
-    survey table is the last line per respondent over all runs.
+    skipped, so a rerun adds no duplicate rows.  Each run writes typed line
+    rows to ``rows/run=<id>``, malformed lines with their reason to
+    ``quarantine/run=<id>``, and last the names of the files it read, with its
+    id, to ``files/``.  Rows of a run that stopped before that last step are
+    left out, and the next run reads its files again.  The survey table is the
+    last line per respondent over all finished runs.
     """
-    try:
-        done = spark.read.parquet(f"{out_dir}/files")
-        todo = lines.join(done, "file_name", "left_anti")
-    except Exception:
-        todo = lines
+    run = f"run-{uuid.uuid4().hex}"
+    done = read_if_written(spark, f"{out_dir}/files")
+    todo = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
     rows, quarantine = csv.parse_lines(todo)
-    rows.write.mode("append").parquet(f"{out_dir}/rows")
-    quarantine.write.mode("append").parquet(f"{out_dir}/quarantine")
-    todo.select("file_name").distinct().write.mode("append").parquet(f"{out_dir}/files")
-    return csv.resolve_respondents(spark.read.parquet(f"{out_dir}/rows"))
+    rows.write.parquet(f"{out_dir}/rows/run={run}")
+    quarantine.write.parquet(f"{out_dir}/quarantine/run={run}")
+    todo.select("file_name", F.lit(run).alias("run")).distinct().write.mode("append").parquet(f"{out_dir}/files")
+    finished = spark.read.parquet(f"{out_dir}/files").select("run").distinct()
+    return csv.resolve_respondents(spark.read.parquet(f"{out_dir}/rows").join(finished, "run", "left_semi").drop("run"))
 
 
 def csv_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +159,15 @@ def libsvm_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_on_lines(spark: SparkSession, data_dir: str, export: str, features: list[str],
                     model_dir: str | None, seed: int, overwrite: bool) -> DataFrame:
-    """Train on one export's valid 0/1 lines with a keyed 30/70 split of lines."""
-    valid, _ = libsvm.parse_export_lines(libsvm_table(spark, data_dir))
+    """Train on one export's valid 0/1 lines with a keyed 30/70 split of lines.
+
+    Its other lines go to ``quarantine/`` in the model's folder, with file, line and reason.
+    """
+    own = libsvm_table(spark, data_dir).where(libsvm.export_of(F.col("file_name")) == export)
+    valid, malformed = libsvm.parse_export_lines(own)
+    binary = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
     width = len(features)
-    rows = valid.where((F.col("export") == export) & F.col("label").isin(0.0, 1.0)).select(
+    rows = valid.where(binary).select(
         "file_name", "line_no", "label",
         array_to_vector(libsvm.sparse_to_dense(F.col("slots"), F.col("values"), width)).alias("features"),
     )
@@ -171,6 +179,8 @@ def _train_on_lines(spark: SparkSession, data_dir: str, export: str, features: l
     writer = model.write().overwrite() if overwrite else model.write()
     writer.save(model_dir)
     save_feature_names(spark, model_dir, features, overwrite)
+    not_binary = valid.where(~binary).select("file_name", "line_no", F.lit("label_not_binary").alias("reason"))
+    malformed.unionByName(not_binary).write.mode(write_mode(overwrite)).parquet(f"{model_dir}/quarantine")
     out = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
     return spark.createDataFrame(out, "slot int, feature string, weight double, test_accuracy double")
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pulsekit.operators.evaluation import MODELS_AT_ONCE, evaluate_models
 from pulsekit.operators.metrics import binary_metrics
+from pulsekit.operators.models import ModelSpec, model_specs
+from pulsekit.survey import LABEL
 
 
 def _pairs(tn, fp, fn, tp):
@@ -24,3 +27,23 @@ def test_weighted_metrics(spark, counts, swapped, expected):
     assert all(abs(g - e) < 1e-6 for g, e in zip(got, expected)), got
     assert (m["tn"], m["fp"], m["fn"], m["tp"]) == counts
     assert abs(m["weighted_recall"] - m["accuracy"]) < 1e-12
+
+
+def test_more_models_than_one_aggregation_takes(spark):
+    rows = [(float(i % 2), float(i)) for i in range(20)]
+    specs = [ModelSpec(i, f"m{i}", -float(i), None, [("BMI", 0.25)]) for i in range(2 * MODELS_AT_ONCE + 5)]
+    found = {r.model_id: (r.tn, r.fp, r.fn, r.tp) for r in evaluate_models(spark.createDataFrame(rows, f"{LABEL} double, BMI double"), specs).collect()}
+    assert len(found) == len(specs)
+    for i in range(len(specs)):
+        calls = [(y, 0.25 * x - i > 0) for y, x in rows]
+        assert found[i] == tuple(calls.count(c) for c in ((0.0, False), (0.0, True), (1.0, False), (1.0, True)))
+
+
+def test_any_number_of_models_can_be_scored(spark):
+    models = spark.range(1_100).selectExpr(
+        "id as model_id", "'m' as model_name", "1 as version", "'all' as layout", "2 as num_features", "array('BMI') as feature_names",
+        "array(double(id)) as weights", "0.0D as intercept", "double(null) as threshold",
+        "if(id = 7, array(), array(0)) as weight_slots",
+    )
+    specs = model_specs(models)
+    assert len(specs) == 1_100 and specs[7].terms == [] and specs[8].terms == [("BMI", 8.0)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.plans import file_jobs, stream_jobs
 from pulsekit.plans import survey_reports as S
-from pulsekit.sources import intake
+from pulsekit.sources import csv_lines, intake
 from pulsekit.operators.reports import first_arrivals
 from pulsekit.streaming import csv_stream, intake_stream
 
@@ -94,6 +94,16 @@ def test_ingest_rerun_skips_ingested_files(spark, sf001, scratch):
     assert os.path.isdir(f"{out}/quarantine")
 
 
+def test_ingest_after_a_stopped_run_repeats_nothing(spark, sf0001, scratch):
+    """Rows of a run that never recorded its files (a made-up leftover here) do not count."""
+    lines = file_jobs.csv_table(spark, sf0001)
+    out = f"{scratch}/stopped"
+    rows, _ = csv_lines.parse_lines(lines)
+    rows.withColumn("respondent_id", F.col("respondent_id") + 10**9).write.parquet(f"{out}/rows/run=run-stopped")
+    found = file_jobs.ingest_csv_files(spark, lines, out)
+    assert found.count() and found.exceptAll(file_jobs.ingest_survey_csv(spark, sf0001)).count() == 0
+
+
 def test_stream_upsert_equals_batch_merge(spark, sf001):
     streamed = stream_jobs.stream_intake_upsert(spark, sf001)
     batch = S.merge_intake_batch(spark, sf001)

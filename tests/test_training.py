@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+from pulsekit.plans import file_jobs
 from pulsekit.operators import encode
 from pulsekit.plans import training_jobs as T
 from pulsekit.survey import ALL_FEATURES, HASHED_INPUTS, LABEL
@@ -87,3 +89,13 @@ def test_separable_and_constant_features_give_finite_weights(spark):
     model = training.fit_no_intercept(spark.createDataFrame(rows, ["label", "features"]))
     w = model.coefficients.toArray()
     assert np.all(np.isfinite(w)) and w[1] == 0.0
+
+
+def test_lines_not_trained_on_are_quarantined(spark, sf001, scratch):
+    model = f"{scratch}/diseases"
+    assert file_jobs.train_diseases_model(spark, sf001, model).count() == 2
+    audit = file_jobs.libsvm_line_audit(spark, sf001).where("export = 'diseases'")
+    invalid, not_binary = audit.agg(F.sum("invalid_lines"), F.sum("non_binary_labels")).first()
+    kept = spark.read.parquet(f"{model}/quarantine")
+    assert kept.where("reason = 'label_not_binary'").count() == not_binary
+    assert kept.count() == invalid + not_binary and not_binary > 0
