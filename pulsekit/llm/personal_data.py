@@ -4,9 +4,11 @@ Mail addresses, IP addresses, card numbers and phone numbers of fixed formats ar
 the seeds.  Every number or address-like word in a text is an occurrence of an
 instance (its own text) in two lexical patterns: the word that leads to it, and
 its shape together with the word that follows.  Spark scores the graph of patterns
-and instances in rounds: a pattern is as reliable for a kind as the share of its
-distinct instances that belong to it, and an instance as the patterns that
-support it together.  Instances that end above ``SURE`` become spans of that
+and instances in rounds: a pattern is as reliable for a kind as its distinct
+instances of that kind outweigh those known to be something else, and an instance
+as the patterns that support it together.  A value not known yet is no evidence
+by itself; it speaks against a kind as far as values of its shape are usual where
+that kind is rare, and is never taken for that kind if they mostly are.  Instances that end above ``SURE`` become spans of that
 kind wherever they occur.
 
 Spans count code points, end exclusive.  Rules: a null or empty text has no
@@ -31,10 +33,12 @@ from pulsekit.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-# A pattern needs this many distinct instances of a kind, and this share of all its instances.
+# A pattern needs this many distinct instances of a kind, and this share of the evidence for and against it.
 SUPPORT = 5
 RELIABLE = 0.8
 SURE = 0.9
+# Kinds whose numbers must pass a check: others of the same shape are known to be something else.
+CHECKED = (KINDS.index("ip"), KINDS.index("card"))
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -141,21 +145,69 @@ def find_seeds(docs: DataFrame, text_col: str = "text", keep: list[str] | None =
     return add_text_columns(docs, f"text_key binary, seeds {SPANS}", compute, text_col, keep)
 
 
+def counter_evidence(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(shape, kind, doubt) of shapes that may be a kind, and (pattern, kind, against) from a pattern's instances.
+
+    The doubt is the share of a shape's unknown values that follow words which
+    lead to the kind more rarely than words do on average.  Shapes with a doubt
+    above a half are something else, and so are values in a format whose check
+    they fail.  Against a pattern speak its instances of other kinds, and its
+    unknown ones by their doubt.
+    """
+    cells = written(
+        edges.join(seeds.select("instance", "kind"), "instance", "left")
+        .groupBy("pattern", "leads", F.instr("instance", "@").cast("boolean").alias("address"), "shape", "kind")
+        .agg(F.count("*").alias("n")),
+        "pattern-shapes",
+    )
+    leading, unknown = cells.filter("leads"), cells.filter("kind is null").drop("kind")
+    average = leading.groupBy("address").agg(F.sum("n").alias("all")).join(
+        leading.filter("kind is not null").groupBy("address", "kind").agg(F.sum("n").alias("all_own")), "address"
+    )
+    related = (
+        leading.filter("kind is not null").groupBy("pattern", "address", "kind").agg(F.sum("n").alias("own"))
+        .join(leading.groupBy("pattern").agg(F.sum("n").alias("size")), "pattern").join(F.broadcast(average), ["address", "kind"])
+        .filter(F.col("own") * F.col("all") >= F.col("all_own") * F.col("size")).select("pattern", "kind")
+    )
+    near = unknown.filter("leads").join(related, "pattern").groupBy("shape", "kind").agg(F.sum("n").alias("near"))
+    failed = cells.filter(F.col("kind").isin(*CHECKED)).select("shape", "kind").distinct()
+    kinds = edges.sparkSession.range(len(KINDS)).select(F.col("id").cast("int").alias("kind"))
+    possible = written(
+        unknown.filter("leads").groupBy("shape").agg(F.sum("n").alias("all")).join(near, "shape")
+        .join(failed, ["shape", "kind"], "left_anti")
+        .select("shape", "kind", (1 - F.col("near") / F.col("all")).alias("doubt")).filter("doubt <= 0.5"),
+        "possible-shapes",
+    )
+    others = cells.filter("kind is not null").withColumnRenamed("kind", "other").crossJoin(F.broadcast(kinds)).filter("kind <> other")
+    against = (
+        unknown.join(possible, "shape").select("pattern", "kind", (F.col("n") * F.col("doubt")).alias("n"))
+        .unionByName(others.select("pattern", "kind", F.col("n").cast("double").alias("n")))
+        .groupBy("pattern", "kind").agg(F.sum("n").alias("against"))
+    )
+    return possible, written(against, "counter-evidence")
+
+
 def discover_instances(found: DataFrame) -> DataFrame:
     """(instance, kind) that reliable patterns lead to, from rows of (instance, kind, patterns)."""
     seeds = found.filter("kind >= 0").select("instance", "kind").distinct().withColumn("score", F.lit(1.0))
-    edges = written(found.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
+    shape = F.regexp_replace(F.regexp_replace("instance", "[0-9]", "0"), r"\p{L}+", "a")
+    edges = written(
+        found.select("instance", F.posexplode("patterns").alias("place", "pattern"))
+        .select("instance", "pattern", (F.col("place") == 0).alias("leads")).distinct().withColumn("shape", shape),
+        "pattern-graph",
+    )
+    possible, against = counter_evidence(edges, seeds)
     scores = seeds
     for _ in range(ROUNDS):
+        own = F.col("own")
         reliable = (
             edges.join(scores, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("own"))
-            .filter(F.col("own") >= SUPPORT).join(sizes, "pattern")
-            .withColumn("trust", F.col("own") / (F.col("size") + 1)).filter(F.col("trust") >= RELIABLE)
+            .filter(own >= SUPPORT).join(against, ["pattern", "kind"], "left")
+            .withColumn("trust", own / (own + F.coalesce("against", F.lit(0.0)) + 1)).filter(F.col("trust") >= RELIABLE)
         )
         supported = (
             edges.join(reliable.select("pattern", "kind", "trust"), "pattern").join(seeds.select("instance"), "instance", "left_anti")
-            .groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("score"))
+            .join(possible, ["shape", "kind"], "left_semi").groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("score"))
         )
         scores = written(seeds.unionByName(supported), "instance-scores")
     best = scores.join(seeds.select("instance"), "instance", "left_anti").filter(F.col("score") >= SURE)

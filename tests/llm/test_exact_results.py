@@ -238,6 +238,19 @@ def test_fixed_formats_and_discovered_numbers(spark):
     assert spans[0] == "phone:10:27" and spans[99] == "phone:10:24" and spans[100] == ""
 
 
+def test_numbers_are_discovered_where_half_are_unseen(spark):
+    # All numbers are made up for the test.
+    texts = [f"call +1 (234) 555-{1000 + i} today" for i in range(40)] + [f"call 555-{2000 + i} soon" for i in range(40)]
+    # Years follow the same word now and then, but mostly words that lead to no phone number.
+    texts += [f"call {1900 + i} names" for i in range(20)] + [f"{w} {1900 + i} it rained" for i in range(60) for w in ("in", "since")]
+    # Order numbers look like cards, and some pass the check of cards by chance.
+    texts += [f"order {4000_0000_0000_0000 + 7 * i} came" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n, r.s) for r in find_personal_data(docs).selectExpr("doc_id", "size(seeds) n", "spans s").collect()}
+    assert all(found[i][0] == 0 and [s.kind for s in found[i][1]] == [3] for i in range(40, 80))
+    assert all(len(found[i][1]) == found[i][0] for i in range(80, len(texts)))
+
+
 def test_folds_follow_the_keys_checksum(spark):
     from pulsekit.llm.folds import in_fold
 
