@@ -1,11 +1,14 @@
 """Predict languages with sparse multinomial logistic regression on character n-grams.
 
 Texts become TF-IDF vectors of hashed character 1- to 3-grams.  Document
-frequencies cover every training text.  The weights are fitted on a bounded
-sample of ``TRAINING_ROWS`` labelled rows, one row at a time, with
-follow-the-regularised-leader steps; elastic-net penalties keep most of them at
-zero.  A temperature fitted on rows held back from the sample then turns the
-model's scores into honest probabilities.
+frequencies cover every training text.  The weights are fitted on a sample drawn
+from each language by itself, one row at a time, with follow-the-regularised-leader
+steps; elastic-net penalties keep most of them at zero.  The languages share
+``TRAINING_ROWS`` rows evenly, but each may have ``LEAST_ROWS``, so every language
+of the training rows is learned, and one with fewer rows gives all it has.  Rows of
+rare languages are learned from repeatedly, up to ``REPEATS`` times.  A temperature
+fitted on rows held back from the sample then turns the model's scores into
+probabilities, for languages as common as in the sample.
 
 Rules: a text without letters, or a null text, is ``und`` with score 0; so is
 every text when there is nothing to learn from.  Ties go to the language that
@@ -24,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm.arrow_text import add_text_columns, text_chunks
-from pulsekit.llm.folds import bounded_sample, in_fold
+from pulsekit.llm.folds import in_fold
 from pulsekit.sources.tables import read_table
 
 TRAINING_ROWS = 5_000
+LEAST_ROWS = 200
+REPEATS = 20
 FEATURES = 1 << 14
 UNKNOWN = "und"
 
@@ -71,19 +76,21 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def vector(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(counts)
-        values = (1 + np.log(counts[at])) * self.idf[at]
+    def vector(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of a text and their weighed counts, scaled to length 1."""
+        values = (1 + np.log(counts)) * self.idf[at]
         return at, values / np.sqrt(values @ values)
 
-    def logits(self, counts: np.ndarray) -> np.ndarray:
-        at, values = self.vector(counts)
+    def logits(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        at, values = self.vector(at, counts)
         return values @ self.weights[at]
 
     def predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        chances = softmax(self.logits(gram_counts(text)) / self.temperature)
+        counts = gram_counts(text)
+        at = np.flatnonzero(counts)
+        chances = softmax(self.logits(at, counts[at]) / self.temperature)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -94,15 +101,15 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_ftrl(
-    model: LanguageModel, rows: list[np.ndarray], labels: np.ndarray,
+    model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     epochs: int = 2, rate: float = 0.5, l1: float = 0.02, l2: float = 0.01,
 ) -> None:
     """Follow-the-regularised-leader (proximal) steps over the rows, one at a time."""
     shape = (FEATURES, len(model.languages))
     lead, squares = np.zeros(shape), np.zeros(shape)
     for _ in range(epochs):
-        for counts, label in zip(rows, labels):
-            at, values = model.vector(counts)
+        for row, label in zip(rows, labels):
+            at, values = model.vector(*row)
             z, n = lead[at], squares[at]
             weights = np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1.0 + np.sqrt(n)) / rate + l2))
             error = softmax(values @ weights)
@@ -139,23 +146,30 @@ def train_language_model(texts: DataFrame, max_rows: int = TRAINING_ROWS, seed:
                 names=["lang", "grams", "n"],
             )
 
-    sample = bounded_sample(labelled, max_rows, seed).mapInArrow(features, "lang string, grams array<int>, n array<int>").toArrow()
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    most = max(LEAST_ROWS, max_rows // max(len(sizes), 1))
+    shares = {lang: min(1.0, most / size) for lang, size in sizes.items()}
+    sample = labelled.sampleBy("lang", shares, seed).mapInArrow(features, "lang string, grams array<int>, n array<int>").toArrow()
     names = sample["lang"].to_pylist()
     languages = sorted(set(names))
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
     if not languages:
         return model
-    rows = []
-    for at, n in zip(sample["grams"], sample["n"]):
-        counts = np.zeros(FEATURES, dtype=np.int32)
-        counts[at.values.to_numpy()] = n.values.to_numpy()
-        rows.append(counts)
-    order = np.random.default_rng(seed).permutation(len(rows))
-    labels = np.array([languages.index(x) for x in names])
-    back = order[: len(rows) // 5]
-    learn = order[len(back) :]
+    rows = [(at.values.to_numpy(), n.values.to_numpy()) for at, n in zip(sample["grams"], sample["n"])]
+    number = {lang: i for i, lang in enumerate(languages)}
+    labels = np.array([number[x] for x in names])
+    rng = np.random.default_rng(seed)
+    order = rng.permutation(len(rows))
+    back, learn = [], []
+    for label in range(len(languages)):
+        own = order[labels[order] == label]
+        # Fewer than five rows are all learned from.
+        held_back = len(own) // 5
+        back.append(own[:held_back])
+        learn.append(np.tile(own[held_back:], min(REPEATS, max(1, most // len(own)))))
+    back, learn = np.concatenate(back), rng.permutation(np.concatenate(learn))
     fit_ftrl(model, [rows[i] for i in learn], labels[learn])
-    model.temperature = fit_temperature(np.array([model.logits(rows[i]) for i in back]), labels[back])
+    model.temperature = fit_temperature(np.array([model.logits(*rows[i]) for i in back]), labels[back])
     return model
 
 

@@ -211,6 +211,16 @@ def test_languages_of_rows_not_learned_from(spark):
     assert all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned(spark):
+    words = {"en": ["the", "house", "with", "many", "windows"], "fi": ["talo", "jossa", "on", "monta", "ikkunaa"]}
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(words[lang], k=8)), lang) for i, lang in enumerate(["en"] * 30_000 + ["fi"] * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs.filter("doc_id < 30003"))
+    found = predict_languages(docs.filter("doc_id >= 29900"), model).collect()
+    assert model.languages == ["en", "fi"] and all(r.lang_pred == r.lang for r in found)
+
+
 def test_toxic_rows_not_learned_from(spark):
     # Insults and texts are made up for the test.
     rng = random.Random(7)
