@@ -119,5 +119,11 @@ def sparse_to_dense(slots: Column, values: Column, width: int) -> Column:
 def format_value(v: Column) -> Column:
     """Shortest round-trip decimal text of a double, e.g. ``27.0`` or ``0.0005``, without exponents."""
     text = v.cast("string")
-    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    # The text with an exponent has one digit before its point; moving the point keeps every digit.
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), F.rtrim(digits, F.lit("0")))
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)

@@ -183,3 +183,14 @@ def test_quoted_header_and_file_without_header(spark):
     assert [(r.respondent_id, r.BMI) for r in good.collect()] == [(7, 25.0)]
     assert [(r.file_name, r.line_no) for r in bad.collect()] == [("b", 2)]
     assert {r.file_name: r.malformed_lines for r in csv.header_audit(lines).collect()} == {"a": 0, "b": 1}
+
+
+def test_written_values_keep_every_digit(spark):
+    from pyspark.sql import functions as F
+
+    from pulsekit.sources.libsvm import format_value
+    numbers = [1e-20, 1.2345678901234567e-4, -2.5e-7, 1e7, 12345678.9, -1.2345678901234567e10, 1.5e300, 5e-324, 1e22, 0.5, 0.0]
+    values = spark.createDataFrame([(x,) for x in numbers], "v double")
+    texts = [r[0] for r in values.select(format_value(F.col("v"))).collect()]
+    assert [float(t) for t in texts] == numbers and not any("E" in t for t in texts)
+    assert texts[2:5] == ["-0.00000025", "10000000.0", "12345678.9"]
