@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +14,7 @@ from pulsekit.operators import metrics, split, training
 from pulsekit.plans.export_jobs import write_libsvm_export
 from pulsekit.plans.survey_reports import screen_with_groups
 from pulsekit.plans.training_jobs import metric_rows, hashed_pipeline_input, hashed_ridge_fit
-from pulsekit.session import new_work_dir, read_if_written, write_mode
+from pulsekit.session import new_work_dir, read_if_written, work_root, write_mode
 from pulsekit.sources import csv_lines as csv
 from pulsekit.sources import libsvm
 from pulsekit.sources.model_store import save_feature_names
@@ -34,9 +35,14 @@ def libsvm_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV files
 
-def ingest_survey_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed survey rows of the delivered CSV files, one per respondent."""
-    return csv.survey_rows(csv_table(spark, data_dir))
+def ingest_survey_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the delivered CSV files and return the survey table, one row per respondent.
+
+    Without ``out_dir`` the tables go to a work folder that belongs to the data
+    folder, so a rerun finds there which files it has ingested before.
+    """
+    out_dir = out_dir or f"{work_root(spark)}/ingest_survey_csv-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return ingest_csv_files(spark, csv_table(spark, data_dir), out_dir)
 
 
 def ingest_csv_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort (CholCheck exactly 1) of the survey rows read from the CSV files."""
-    return ingest_survey_csv(spark, data_dir).where(exactly(COHORT_FLAG, 1.0))
+    return csv.survey_rows(csv_table(spark, data_dir)).where(exactly(COHORT_FLAG, 1.0))
 
 
 def risk_factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +153,18 @@ def ridge_objective_history(spark: SparkSession, data_dir: str, seed: int = 11)
 
 # ------------------------------------------------------------- LibSVM files
 
-def read_libsvm_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid exported LibSVM lines as labeled sparse vectors of the export's width."""
-    valid, _ = libsvm.parse_export_lines(libsvm_table(spark, data_dir))
-    return valid
+def read_libsvm_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      overwrite: bool = False) -> DataFrame:
+    """Valid exported LibSVM lines as labeled sparse vectors of the export's width.
+
+    They are written to ``out_dir/vectors``, and malformed lines with file, line
+    and reason to ``out_dir/quarantine``.
+    """
+    out_dir, mode = out_dir or new_work_dir(spark, "read_libsvm_files"), write_mode(overwrite)
+    valid, malformed = libsvm.parse_export_lines(libsvm_table(spark, data_dir))
+    valid.write.mode(mode).parquet(f"{out_dir}/vectors")
+    malformed.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/vectors")
 
 
 def libsvm_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

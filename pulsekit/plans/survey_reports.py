@@ -13,7 +13,7 @@ from pulsekit.functions.values import is_binary_label
 from pulsekit.operators import correlation, reports
 from pulsekit.operators.records import VERSION, current_cohort, current_records, dedupe_exact
 from pulsekit.plans.intake_sql import MERGED_SURVEY_SQL
-from pulsekit.session import lookup_join, write_mode
+from pulsekit.session import lookup_join, new_work_dir, write_mode
 from pulsekit.sources.tables import read_table
 from pulsekit.survey import COHORT_FLAG, FACTORS, INDICATORS, KEY, LABEL
 
@@ -30,14 +30,17 @@ def current(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return current_records(respondents(spark, data_dir).select(*cols)).select(*columns)
 
 
-def dedupe_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered records without re-delivered copies."""
-    return dedupe_exact(respondents(spark, data_dir))
+def dedupe_exact_rows(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      overwrite: bool = False) -> DataFrame:
+    """Delivered records without re-delivered copies, written and read back."""
+    out_path = out_path or new_work_dir(spark, "dedupe_exact_rows")
+    write_deduped(spark, data_dir, out_path, overwrite)
+    return spark.read.parquet(out_path)
 
 
 def write_deduped(spark: SparkSession, data_dir: str, out_path: str, overwrite: bool = False) -> None:
     """Write the de-duplicated records table."""
-    dedupe_exact_rows(spark, data_dir).write.mode(write_mode(overwrite)).parquet(out_path)
+    dedupe_exact(respondents(spark, data_dir)).write.mode(write_mode(overwrite)).parquet(out_path)
 
 
 def latest_respondent_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +48,17 @@ def latest_respondent_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_records(respondents(spark, data_dir))
 
 
-def cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current cholesterol-checked cohort with survey columns only."""
-    return current_cohort(respondents(spark, data_dir), SURVEY_COLUMNS)
+def cohort_extract(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                   overwrite: bool = False) -> DataFrame:
+    """The current cholesterol-checked cohort with survey columns only, written and read back."""
+    out_path = out_path or new_work_dir(spark, "cohort_extract")
+    write_cohort(spark, data_dir, out_path, overwrite)
+    return spark.read.parquet(out_path)
 
 
 def write_cohort(spark: SparkSession, data_dir: str, out_path: str, overwrite: bool = False) -> None:
     """Write the cohort table; an existing table is replaced only on request."""
-    cohort_extract(spark, data_dir).write.mode(write_mode(overwrite)).parquet(out_path)
+    current_cohort(respondents(spark, data_dir), SURVEY_COLUMNS).write.mode(write_mode(overwrite)).parquet(out_path)
 
 
 def label_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +154,13 @@ def labelled_cohort(spark: SparkSession, data_dir: str, columns: list[str]) -> D
     return rows.where(is_binary_label(LABEL))
 
 
-def merge_intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_intake_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       overwrite: bool = False) -> DataFrame:
+    """Apply every valid intake event, write the merged survey and the quarantine, and return the survey."""
+    return write_merged_survey(spark, data_dir, out_dir or new_work_dir(spark, "merge_intake_batch"), overwrite)
+
+
+def merged_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current survey records after applying every valid intake event."""
     from pulsekit.operators.merge import merge_events
     from pulsekit.sources.intake import judge_events
@@ -348,7 +360,7 @@ def write_merged_survey(spark: SparkSession, data_dir: str, out_dir: str, overwr
     an unreadable payload, with their reason.
     """
     mode = write_mode(overwrite)
-    merge_intake_batch(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/survey")
+    merged_survey(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/survey")
     intake_quarantine(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/survey")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.operators.records import current_records, dedupe_exact
-from pulsekit.plans import survey_reports as S
+from pulsekit.plans import file_jobs, survey_reports as S
 
 
 def test_cohort_laws(spark, sf001):
@@ -30,6 +30,25 @@ def test_dedupe_and_latest_are_idempotent(spark, sf001):
     assert current_records(latest.unionByName(lower)).exceptAll(latest).count() == 0
 
 
+def test_jobs_leave_their_tables_and_quarantines(spark, sf001, scratch):
+    for job in (S.dedupe_exact_rows, S.cohort_extract):
+        table = job(spark, sf001, f"{scratch}/{job.__name__}")
+        assert table.count() == spark.read.parquet(f"{scratch}/{job.__name__}").count() > 0
+    for job, name in ((S.merge_intake_batch, "survey"), (file_jobs.read_libsvm_files, "vectors"), (file_jobs.ingest_survey_csv, "rows")):
+        out = f"{scratch}/{job.__name__}"
+        assert job(spark, sf001, out).count() > 0 and spark.read.parquet(f"{out}/{name}").count() > 0
+        assert spark.read.parquet(f"{out}/quarantine").where("reason is not null").count() > 0
+
+
+def test_csv_ingest_skips_files_on_a_rerun(spark, sf0001):
+    def line_rows(table):
+        folder = next(f for f in table.inputFiles() if "/rows/run=" in f).split("/rows/run=")[0]
+        return folder, spark.read.parquet(f"{folder}/rows").count()
+
+    first = line_rows(file_jobs.ingest_survey_csv(spark, sf0001))
+    assert line_rows(file_jobs.ingest_survey_csv(spark, sf0001)) == first and first[1] > 0
+
+
 def test_writers_refuse_existing_tables(spark, sf001, scratch):
     S.write_cohort(spark, sf001, f"{scratch}/cohort")
     with pytest.raises(Exception):
