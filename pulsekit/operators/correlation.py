@@ -1,18 +1,20 @@
 """Spearman rank correlation as a distributed aggregation.
 
 Spearman's rho is the Pearson correlation of average ranks (tied values share
-the mean of their ranks).  Survey answers take few distinct values, so the
-rows are first counted per ``(group, feature, x, y)``; ranks are then computed
-over those distinct pairs only, with RANGE windows partitioned by
-``(group, feature)``:
+the mean of their ranks).  Rows are first counted per ``(group, feature, x, y)``
+with map-side combining, and only the distinct pairs go on:
 
 * ``a = 2 * (rows with value <= x) - (rows with value = x) - N`` is twice the
   centred average rank of ``x`` -- an exact integer;
 * ``b`` is the same for ``y``;
 * ``rho = sum(n*a*b) / sqrt(sum(n*a^2) * sum(n*b^2))``.
 
-The plan has two shuffles: the partial-aggregated pair count, and one
-exchange on ``(group, feature)`` shared by every window and the final sums.
+Survey answers take few distinct values, so a window per ``(group, feature)``
+usually ranks them in one small task.  The pair counts are written before
+ranking; if one feature has more than ``PAIRS_AT_ONCE`` distinct pairs, all values
+are instead sorted into ranges of about that many, ranked inside each range, and
+raised by the rows of the ranges below.  Both ways give the same exact ranks.
+
 Rows with a null or NaN value in either series are kept with weight 0, so
 every ``(group, feature)`` seen in the input gets an output row (``n_pairs``
 0, ``rho`` null) without joining against a list of expected keys.
@@ -26,6 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.values import is_present
+from pulsekit.session import written
+
+# Distinct value pairs of one feature that one task may rank.
+PAIRS_AT_ONCE = 1_000_000
 
 
 def _weighted_pairs(long: DataFrame, part: list[str]) -> DataFrame:
@@ -55,54 +61,47 @@ def _join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _bucketed_ranks(counted: DataFrame, value: str, part: list[str], buckets: int) -> DataFrame:
-    """``(part..., value, r)``: twice the centred average rank, without one task per ``part``.
+def ranks_by_range(counted: DataFrame, part: list[str], values_at_once: int) -> DataFrame:
+    """``(part..., side, value, r)``: twice the centred average rank of every x and y value.
 
-    The distinct values of each ``part`` are split into about ``buckets``
-    ranges by approximate quantiles (they only balance the work; ranks stay
-    exact).  A window per ``(part, bucket)`` gives counts up to each value
-    inside its range, and a window over the small per-bucket totals adds the
-    rows of all lower ranges.
+    No task holds all values of a part.  They are sorted into ranges over parts and
+    values together, so a large part spans several ranges and small ones share one.
     """
-    per_value = counted.groupBy(*part, value).agg(F.sum("n").alias("m"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counted.where(F.col(value).isNotNull()).groupBy(*part).agg(
-        F.percentile_approx(value, probs, 10 * buckets).alias("bounds"))
-    v = F.col(value)
-    with_bucket = _join_keys_null_safe(per_value, bounds, part, "left").select(
-        *part, value, "m",
-        F.coalesce(F.size(F.filter("bounds", lambda b: b < v)), F.lit(0)).alias("bucket"),
-    )
-    inner = Window.partitionBy(*part, "bucket").orderBy(F.col(value).asc_nulls_first())
-    local = with_bucket.select(
-        "*", F.sum("m").over(inner.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto_in")
+    key = [*part, "side"]
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("value")) for side in ("x", "y")]))
+    values = (
+        counted.where("n > 0").select(*part, "n", sides.alias("v")).select(*part, "v.side", "v.value", "n")
+        .groupBy(*key, "value").agg(F.sum("n").alias("m"))
     )
-    totals = with_bucket.groupBy(*part, "bucket").agg(F.sum("m").alias("bm"))
-    below = Window.partitionBy(*part).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part, "bucket", F.coalesce(F.sum("bm").over(below), F.lit(0)).alias("offset"),
-        F.sum("bm").over(Window.partitionBy(*part)).alias("total"),
+    # Twice as many values as pairs at most; the written column fixes each value's range.
+    ranges = 1 + 2 * counted.count() // values_at_once
+    ranged = written(values.repartitionByRange(ranges, *key, "value").withColumn("range", F.spark_partition_id()), "value-ranges")
+    inside = Window.partitionBy(*key, "range").orderBy("value")
+    below = Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*key, "range").agg(F.sum("m").alias("rows")).select(
+        *key, "range", F.coalesce(F.sum("rows").over(below), F.lit(0)).alias("offset"),
+        F.sum("rows").over(Window.partitionBy(*key)).alias("total"),
     )
-    ranked = _join_keys_null_safe(local, offsets, [*part, "bucket"])
-    r = F.lit(2) * (F.col("offset") + F.col("upto_in")) - F.col("m") - F.col("total")
-    return ranked.select(*part, value, r.cast("double").alias("r"))
+    local = ranged.select("*", F.sum("m").over(inside).alias("upto"))
+    r = 2 * (F.col("offset") + F.col("upto")) - F.col("m") - F.col("total")
+    return _join_keys_null_safe(local, offsets, [*key, "range"]).select(*key, "value", r.cast("double").alias("r"))
 
 
-def rank_correlation(long: DataFrame, part: list[str], buckets: int | None = None) -> DataFrame:
+def rank_correlation(long: DataFrame, part: list[str], pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """Spearman rho per ``part`` from a long frame of ``(part..., x, y)`` rows.
 
     Returns ``(part..., n_pairs, rho)``; rho is null when fewer than two valid
     pairs remain or either series is constant, and clipped to [-1, 1] against
-    rounding.  With ``buckets``, ranks come from ``_bucketed_ranks`` so a
-    column with very many distinct values is ranked across many tasks; the
-    result is the same.
+    rounding.
     """
-    counted = _weighted_pairs(long, part)
-    if buckets:
+    counted = written(_weighted_pairs(long, part), "pair-counts")
+    largest = counted.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    if largest > pairs_at_once:
+        ranks = ranks_by_range(counted, part, pairs_at_once)
         ranked = counted
-        for value, out in (("x", "a"), ("y", "b")):
-            r = _bucketed_ranks(counted, value, part, buckets).withColumnRenamed("r", out)
-            ranked = _join_keys_null_safe(ranked, r, [*part, value])
+        for side, out in (("x", "a"), ("y", "b")):
+            own = ranks.where(F.col("side") == side).select(*part, F.col("value").alias(side), F.col("r").alias(out))
+            ranked = _join_keys_null_safe(ranked, own, [*part, side], "left")
         ranked = ranked.select(*part, "n", "a", "b")
     else:
         ranked = counted.select(
@@ -130,22 +129,20 @@ def spearman(df: DataFrame, x: str, y: str, by: list[str] | None = None) -> Data
 
 
 def spearman_screen(
-    df: DataFrame, label: str, features: list[str], by: list[str] | None = None, buckets: int | None = None
+    df: DataFrame, label: str, features: list[str], by: list[str] | None = None, pairs_at_once: int = PAIRS_AT_ONCE
 ) -> DataFrame:
     """Rho of each feature against the label: ``(by..., feature, n_pairs, rho)``.
 
     The table is unpivoted once, so all features share one scan and one plan.
-    Pass ``buckets`` for features with very many distinct values (see
-    ``rank_correlation``).
     """
     by = by or []
     long = df.select(
         *by, F.col(label).cast("double").alias("y"), *[F.col(c).cast("double").alias(c) for c in features]
     ).unpivot([*by, "y"], features, "feature", "x")
-    return rank_correlation(long, [*by, "feature"], buckets)
+    return rank_correlation(long, [*by, "feature"], pairs_at_once)
 
 
-def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str], pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """Rho for every unordered pair of columns: ``(feature_a, feature_b, n_pairs, rho)``.
 
     Pairs follow case-sensitive name order (``feature_a < feature_b``).  Each
@@ -164,7 +161,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     long = df.select(values.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("k")).select(
         "k", F.element_at("v", F.element_at(first, k)).alias("x"), F.element_at("v", F.element_at(second, k)).alias("y")
     )
-    out = rank_correlation(long, ["k"])
+    out = rank_correlation(long, ["k"], pairs_at_once)
     label_a = F.array(*[F.lit(a) for a, _ in pairs])
     label_b = F.array(*[F.lit(b) for _, b in pairs])
     return out.select(

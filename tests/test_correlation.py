@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from pulsekit.operators import correlation
 from pulsekit.plans import survey_reports as S
 from pulsekit.survey import FACTORS, LABEL
@@ -39,7 +41,6 @@ def test_perfect_monotone(spark):
 def test_screen_invariant_under_transform_and_partitioning(spark, sf001):
     rows = S.labelled_cohort(spark, sf001, FACTORS)
     base = {r["feature"]: r["rho"] for r in correlation.spearman_screen(rows, LABEL, FACTORS).collect()}
-    import pyspark.sql.functions as F
     moved = rows.repartition(13).select(LABEL, *[(F.exp(F.col(c) / 10.0) * 3 - 7).alias(c) for c in FACTORS])
     other = {r["feature"]: r["rho"] for r in correlation.spearman_screen(moved, LABEL, FACTORS).collect()}
     for f in FACTORS:
@@ -67,19 +68,40 @@ def test_plan_has_no_python_udf(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_bucketed_ranks_equal_single_window(spark, sf001):
-    import pyspark.sql.functions as F
-    rows = S.labelled_cohort(spark, sf001, ["survey_year", *FACTORS])
-    # A continuous column: many distinct values, with ties and nulls.
-    rows = rows.withColumn("BMI", F.col("BMI") + (F.col("respondent_id") % 997) / 1000.0)
-    exact = {(r["survey_year"], r["feature"]): (r["n_pairs"], r["rho"])
-             for r in correlation.spearman_screen(rows, LABEL, FACTORS, by=["survey_year"]).collect()}
-    spread = {(r["survey_year"], r["feature"]): (r["n_pairs"], r["rho"])
-              for r in correlation.spearman_screen(rows, LABEL, FACTORS, by=["survey_year"], buckets=16).collect()}
-    assert exact.keys() == spread.keys()
-    for k, (n, rho) in exact.items():
-        assert spread[k][0] == n
-        assert (rho is None and spread[k][1] is None) or abs(rho - spread[k][1]) < 1e-12, k
+def _continuous(spark, folder):
+    """Labelled cohort whose BMI takes a new value in almost every row, with ties and nulls."""
+    rows = S.labelled_cohort(spark, folder, ["survey_year", *FACTORS])
+    return rows.withColumn("BMI", F.col("BMI") + (F.col("respondent_id") % 997) / 1000.0)
+
+
+def _same(one, other, keys):
+    a, b = ({tuple(r[k] for k in keys): (r["n_pairs"], r["rho"]) for r in df.collect()} for df in (one, other))
+    assert a.keys() == b.keys()
+    for k, (n, rho) in a.items():
+        assert b[k][0] == n, k
+        assert (rho is None and b[k][1] is None) or abs(rho - b[k][1]) < 1e-12, k
+
+
+def test_ranks_spread_over_ranges_are_exact(spark, sf001):
+    rows = _continuous(spark, sf001)
+    screens = [correlation.spearman_screen(rows, LABEL, FACTORS, ["survey_year"], n) for n in (10**6, 300)]
+    _same(*screens, ["survey_year", "feature"])
+    columns = ["BMI", "Age", "Smoker", LABEL]
+    _same(*[correlation.correlation_matrix(rows, columns, n) for n in (10**6, 300)], ["feature_a", "feature_b"])
+
+
+def test_no_task_ranks_all_values_of_a_large_factor(spark, sf001):
+    rows = _continuous(spark, sf001).select(F.col("BMI").alias("x"), F.col(LABEL).alias("y")).where("not isnan(x)")
+    counted = rows.groupBy("x", "y").agg(F.count("*").alias("n")).where("x is not null")
+    distinct = rows.select("x").distinct().count()
+    ranks = correlation.ranks_by_range(counted, [], 300)
+    plan = ranks._jdf.queryExecution().optimizedPlan().toString()
+    ranking = [line for line in plan.splitlines() if "Window" in line and "value" in line]
+    assert ranking and all("range" in line.split("], [")[1] for line in ranking), plan
+    # Ranges come from a sample, so their sizes vary a little.
+    path = ranks.inputFiles()[0].rsplit("/", 1)[0]
+    largest = spark.read.parquet(path).groupBy("side", "range").count().agg(F.max("count")).first()[0]
+    assert distinct > 1500 and largest < 900
 
 
 def test_batch_plans_have_no_python_udf(spark, sf001):
