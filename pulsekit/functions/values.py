@@ -27,21 +27,6 @@ def is_decimal_text(c: str | Column) -> Column:
     return _col(c).rlike(DECIMAL_PATTERN)
 
 
-def parse_survey_cell(c: str | Column) -> Column:
-    """Typed value of a survey text cell.
-
-    Empty or ``NA`` is null, ``nan`` in any case is NaN, a decimal number is
-    its value and anything else is null.
-    """
-    t = _col(c)
-    return (
-        F.when(t.isNull() | (t == "") | (t == "NA"), F.lit(None).cast("double"))
-        .when(F.lower(t) == "nan", F.lit(NAN))
-        .when(is_decimal_text(t), t.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
-
-
 def parse_payload_value(c: str | Column) -> Column:
     """Typed value of a JSON payload field read as text.
 

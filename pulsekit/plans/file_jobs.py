@@ -59,9 +59,9 @@ def ingest_csv_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     run = f"run-{uuid.uuid4().hex}"
     done = read_if_written(spark, f"{out_dir}/files")
     todo = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
-    rows, quarantine = csv.parse_lines(todo)
-    rows.write.parquet(f"{out_dir}/rows/run={run}")
-    quarantine.write.parquet(f"{out_dir}/quarantine/run={run}")
+    with training.persisted(csv.judge_lines(todo)) as judged:
+        csv.good_rows(judged).write.parquet(f"{out_dir}/rows/run={run}")
+        csv.malformed_lines(judged).write.parquet(f"{out_dir}/quarantine/run={run}")
     todo.select("file_name", F.lit(run).alias("run")).distinct().write.mode("append").parquet(f"{out_dir}/files")
     finished = spark.read.parquet(f"{out_dir}/files").select("run").distinct()
     return csv.resolve_respondents(spark.read.parquet(f"{out_dir}/rows").join(finished, "run", "left_semi").drop("run"))

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pulsekit.survey import INDICATORS, KEY
-
-# The survey file schema: the respondent key and the 22 indicators as doubles.
-SURVEY_SCHEMA = T.StructType(
-    [T.StructField(KEY, T.LongType())] + [T.StructField(c, T.DoubleType()) for c in INDICATORS]
-)
-
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header row.
@@ -28,11 +21,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.schema(schema).csv(path)
 
 
-def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read survey CSV files with the declared survey schema (no inference)."""
-    return read_csv(spark, path, SURVEY_SCHEMA)
-
-
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Read every part file of a LibSVM folder as ``(label, features)``.
 

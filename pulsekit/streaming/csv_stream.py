@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsekit.operators.training import persisted
 from pulsekit.sources import csv_lines as csv
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -20,9 +21,9 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 def _writer(out_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, quarantine = csv.parse_lines(batch)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        with persisted(csv.judge_lines(batch)) as judged:
+            csv.good_rows(judged).write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+            csv.malformed_lines(judged).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
     return write_batch
 
 
