@@ -15,27 +15,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.operators.records import VERSION
+from pulsekit.operators.records import VERSION, latest_by
 from pulsekit.survey import INDICATORS, KEY
 
-OUTPUT = [KEY, "site_code", *INDICATORS, "source", "last_event_id"]
+ORDER = ["rank", "event_ts", "event_id", "version"]
 
 
-def merge_events(respondents: DataFrame, judged_events: DataFrame) -> DataFrame:
-    """The survey table after applying valid events (see module docstring)."""
-    survey = respondents.select(
+def survey_candidates(respondents: DataFrame) -> DataFrame:
+    """Delivered survey rows as candidates for a respondent's record."""
+    return respondents.select(
         KEY, F.lit(0).alias("rank"), F.lit(None).cast("timestamp").alias("event_ts"),
         F.lit(None).cast("long").alias("event_id"), F.col(VERSION).alias("version"),
         F.lit("upsert").alias("op_norm"), "site_code", *INDICATORS, F.lit("survey").alias("source"),
     )
-    events = judged_events.where(F.col("reason").isNull()).select(
+
+
+def event_candidates(judged_events: DataFrame) -> DataFrame:
+    """Valid events as candidates for a respondent's record."""
+    return judged_events.where(F.col("reason").isNull()).select(
         KEY, F.lit(1).alias("rank"), "event_ts", "event_id", F.lit(None).cast("int").alias("version"),
         "op_norm", "site_code", *INDICATORS, F.lit("intake").alias("source"),
     )
-    order = ["rank", "event_ts", "event_id", "version"]
-    rest = ["op_norm", "site_code", *INDICATORS, "source"]
-    best = survey.unionByName(events).groupBy(KEY).agg(F.max(F.struct(*order, *rest)).alias("w"))
-    return best.where(F.col("w.op_norm") != "delete").select(
-        KEY, "w.site_code", *[F.col(f"w.{c}").alias(c) for c in INDICATORS], "w.source",
-        F.col("w.event_id").alias("last_event_id"),
+
+
+def deciding(candidates: DataFrame) -> DataFrame:
+    """One candidate per respondent, withdrawals included: the one of highest priority."""
+    return latest_by(candidates, [KEY], ORDER)
+
+
+def remaining_records(decided: DataFrame) -> DataFrame:
+    """The survey table: every decided respondent who did not withdraw."""
+    return decided.where(F.col("op_norm") != "delete").select(
+        KEY, "site_code", *INDICATORS, "source", F.col("event_id").alias("last_event_id")
     )
+
+
+def merge_events(respondents: DataFrame, judged_events: DataFrame) -> DataFrame:
+    """The survey table after applying valid events (see module docstring)."""
+    return remaining_records(deciding(survey_candidates(respondents).unionByName(event_candidates(judged_events))))

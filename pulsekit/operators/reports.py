@@ -61,7 +61,7 @@ def domain_validation(current: DataFrame, codebook: DataFrame) -> DataFrame:
                for k in ("null", "nan", "missing_code", "out_of_range", "not_whole", "valid")])
     )
     names = ["n_null", "n_nan", "n_missing_code", "n_out_of_range", "n_not_whole", "n_valid"]
-    return lookup_join(codebook.select("column_name", "factor_group"), counts, "column_name", "left").select(
+    return codebook.select("column_name", "factor_group").join(counts, "column_name", "left").select(
         "column_name", "factor_group", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     )
 
@@ -195,14 +195,19 @@ def distinct_respondents_by_site(respondents: DataFrame, events: DataFrame, rsd:
     )
 
 
+# Copies of an event in the order that decides which one stands for it.
+COPY_ORDER = ["arrival_ts", "event_ts", "site_code", "op"]
+
+
 def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy that arrived first, with the number of copies.
 
     An event counts once, at its earliest arrival, so every field comes from
     that copy: ``min(struct(arrival_ts, ...))`` picks it in one aggregation
-    with map-side combining, whatever the copies hold.
+    with map-side combining, whatever the copies hold.  All columns of
+    ``events`` are kept; select those a job needs before calling this.
     """
-    fields = ["arrival_ts", "respondent_id", "site_code", "op", "event_ts", "schema_version", "payload"]
+    fields = COPY_ORDER + [c for c in events.columns if c not in (*COPY_ORDER, "event_id")]
     return events.groupBy("event_id").agg(
         F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies")
     ).select("event_id", *[F.col(f"c.{f}").alias(f) for f in fields], "copies")
@@ -210,8 +215,7 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 def intake_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of delivery delay per site."""
-    firsts = first_arrivals(events.select("event_id", "arrival_ts", "respondent_id", "site_code", "op",
-                                          "event_ts", "schema_version", "payload"))
+    firsts = first_arrivals(events.select("event_id", *COPY_ORDER))
     lag = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")).cast("double") / 1e6
     q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
     return firsts.select("site_code", lag.alias("lag")).groupBy("site_code").agg(

@@ -2,7 +2,7 @@
 
 Both models are ``LogisticRegression`` fits: the gradient of every L-BFGS step
 is a tree aggregation over the executors, and only model-sized vectors reach
-the driver.
+the driver.  ``persisted`` input is resolved once, though a fit passes over it twice.
 
 * The no-intercept model: binomial, no intercept, no penalty, 100 iterations,
   tolerance 1e-6.  A feature constant over the training rows has zero
@@ -14,27 +14,10 @@ the driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-
-@contextmanager
-def persisted(df: DataFrame):
-    """Keep ``df`` materialised while a fit reads it, then release it.
-
-    ``LogisticRegression`` passes over its input twice (feature statistics,
-    then the cached training blocks); persisting the input keeps the record
-    resolution behind it from running twice.  Lost blocks are recomputed from
-    lineage, so an executor loss costs time, not results.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+from pulsekit.session import persisted
 
 
 def fit_no_intercept(train: DataFrame, features: str = "features", label: str = "label",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators import encode
-from pulsekit.session import write_mode
+from pulsekit.session import staged_folder
 from pulsekit.sources.model_store import save_feature_names
 from pulsekit.survey import KEY
 
@@ -21,15 +21,15 @@ def write_libsvm_export(spark: SparkSession, rows: DataFrame, features: list[str
     non-binary label, and ``features/`` with the feature names and width.
     An existing folder is refused unless ``overwrite`` is set.
     """
-    mode = write_mode(overwrite)
     keep = [KEY] + ([part_column] if part_column else [])
     lines, quarantine = encode.libsvm_lines(rows, features, keep)
-    lines.write.mode(mode).parquet(f"{out_dir}/lines")
-    quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
-    written = spark.read.parquet(f"{out_dir}/lines")
-    if part_column:
-        written.select(part_column, "line").write.mode(mode).partitionBy(part_column).text(f"{out_dir}/libsvm")
-    else:
-        written.select("line").write.mode(mode).text(f"{out_dir}/libsvm")
-    save_feature_names(spark, out_dir, features, overwrite)
-    return written.select(KEY, "line")
+    with staged_folder(spark, out_dir, overwrite) as stage:
+        lines.write.parquet(f"{stage}/lines")
+        quarantine.write.parquet(f"{stage}/quarantine")
+        written = spark.read.parquet(f"{stage}/lines")
+        if part_column:
+            written.select(part_column, "line").write.partitionBy(part_column).text(f"{stage}/libsvm")
+        else:
+            written.select("line").write.text(f"{stage}/libsvm")
+        save_feature_names(spark, stage, features)
+    return spark.read.parquet(f"{out_dir}/lines").select(KEY, "line")

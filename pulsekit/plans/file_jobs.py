@@ -14,10 +14,10 @@ from pulsekit.operators import metrics, split, training
 from pulsekit.plans.export_jobs import write_libsvm_export
 from pulsekit.plans.survey_reports import screen_with_groups
 from pulsekit.plans.training_jobs import metric_rows, hashed_pipeline_input, hashed_ridge_fit
-from pulsekit.session import new_work_dir, read_if_written, work_root, write_mode
+from pulsekit.session import new_work_dir, persisted, read_if_written, staged_folder, work_root
 from pulsekit.sources import csv_lines as csv
 from pulsekit.sources import libsvm
-from pulsekit.sources.model_store import save_feature_names
+from pulsekit.sources.model_store import save_model
 from pulsekit.survey import ALL_FEATURES, COHORT_FLAG, DISEASES, HASHED_INPUTS, KEY, LABEL
 from pulsekit.operators import encode
 
@@ -59,7 +59,7 @@ def ingest_csv_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     run = f"run-{uuid.uuid4().hex}"
     done = read_if_written(spark, f"{out_dir}/files")
     todo = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
-    with training.persisted(csv.judge_lines(todo)) as judged:
+    with persisted(csv.judge_lines(todo)) as judged:
         csv.good_rows(judged).write.parquet(f"{out_dir}/rows/run={run}")
         csv.malformed_lines(judged).write.parquet(f"{out_dir}/quarantine/run={run}")
     todo.select("file_name", F.lit(run).alias("run")).distinct().write.mode("append").parquet(f"{out_dir}/files")
@@ -92,17 +92,14 @@ def export_all_features_libsvm(spark: SparkSession, data_dir: str, out_dir: str
     return write_libsvm_export(spark, csv_cohort(spark, data_dir), ALL_FEATURES, out_dir, overwrite)
 
 
-def _train_on_export(spark: SparkSession, folder: str, features: list[str], model_dir: str,
-                     overwrite: bool) -> DataFrame:
+def _train_on_export(spark: SparkSession, folder: str, features: list[str], model_dir: str) -> DataFrame:
     """Train the no-intercept model on ``folder/libsvm/part=train``, test on ``part=test``."""
     def read(part: str) -> DataFrame:
         return (spark.read.format("libsvm").option("numFeatures", len(features))
                 .load(f"{folder}/libsvm/part={part}"))
     train, test = read("train"), read("test")
     model = training.fit_no_intercept(train)
-    writer = model.write().overwrite() if overwrite else model.write()
-    writer.save(model_dir)
-    save_feature_names(spark, model_dir, features, overwrite)
+    save_model(spark, model, model_dir, features)
     acc = metrics.binary_metrics(model.transform(test), "label", "prediction").first()["accuracy"]
     rows = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
     return spark.createDataFrame(rows, "slot int, feature string, weight double, test_accuracy double")
@@ -117,8 +114,9 @@ def export_and_train_diseases(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_work_dir(spark, "export_and_train_diseases")
     rows = split.split_30_70(csv_cohort(spark, data_dir), [KEY], seed)
-    write_libsvm_export(spark, rows, DISEASES, f"{out_dir}/export", overwrite, part_column="part")
-    return _train_on_export(spark, f"{out_dir}/export", DISEASES, f"{out_dir}/model", overwrite)
+    with staged_folder(spark, out_dir, overwrite) as stage:
+        write_libsvm_export(spark, rows, DISEASES, f"{stage}/export", part_column="part")
+        return _train_on_export(spark, f"{stage}/export", DISEASES, f"{stage}/model")
 
 
 def _hashed_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +158,12 @@ def read_libsvm_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     They are written to ``out_dir/vectors``, and malformed lines with file, line
     and reason to ``out_dir/quarantine``.
     """
-    out_dir, mode = out_dir or new_work_dir(spark, "read_libsvm_files"), write_mode(overwrite)
-    valid, malformed = libsvm.parse_export_lines(libsvm_table(spark, data_dir))
-    valid.write.mode(mode).parquet(f"{out_dir}/vectors")
-    malformed.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or new_work_dir(spark, "read_libsvm_files")
+    judged = libsvm.judge_export_lines(libsvm_table(spark, data_dir)).drop("line")
+    with staged_folder(spark, out_dir, overwrite) as stage, persisted(judged) as lines:
+        valid, malformed = libsvm.split_judged(lines)
+        valid.write.parquet(f"{stage}/vectors")
+        malformed.write.parquet(f"{stage}/quarantine")
     return spark.read.parquet(f"{out_dir}/vectors")
 
 
@@ -189,12 +189,9 @@ def _train_on_lines(spark: SparkSession, data_dir: str, export: str, features: l
         model = training.fit_no_intercept(data.where(F.col("part") == "train"))
         acc = metrics.binary_metrics(model.transform(data.where(F.col("part") == "test")),
                                      "label", "prediction").first()["accuracy"]
-    model_dir = model_dir or new_work_dir(spark, f"train_{export}_model")
-    writer = model.write().overwrite() if overwrite else model.write()
-    writer.save(model_dir)
-    save_feature_names(spark, model_dir, features, overwrite)
     not_binary = valid.where(~binary).select("file_name", "line_no", F.lit("label_not_binary").alias("reason"))
-    malformed.unionByName(not_binary).write.mode(write_mode(overwrite)).parquet(f"{model_dir}/quarantine")
+    model_dir = model_dir or new_work_dir(spark, f"train_{export}_model")
+    save_model(spark, model, model_dir, features, overwrite, malformed.unionByName(not_binary))
     out = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
     return spark.createDataFrame(out, "slot int, feature string, weight double, test_accuracy double")
 
@@ -232,9 +229,7 @@ def train_libsvm_folder(spark: SparkSession, libsvm_path: str, model_path: str,
     test, train = data.randomSplit([0.3, 0.7], seed)
     with training.persisted(train) as fit_rows:
         model = training.fit_no_intercept(fit_rows)
-    writer = model.write().overwrite() if overwrite else model.write()
-    writer.save(model_path)
-    save_feature_names(spark, model_path, features, overwrite)
+    save_model(spark, model, model_path, features, overwrite)
     acc = metrics.binary_metrics(model.transform(test), "label", "prediction").first()["accuracy"]
     rows = [(i, n, float(w), float(acc)) for i, (n, w) in enumerate(zip(features, model.coefficients.toArray()))]
     return spark.createDataFrame(rows, "slot int, feature string, weight double, test_accuracy double")

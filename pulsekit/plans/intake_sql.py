@@ -23,10 +23,9 @@ def _payload_value(field: str) -> str:
 _VALUES = ",\n    ".join(f"CASE WHEN op_norm = 'upsert' THEN {_payload_value(c)} END AS {c}" for c in INDICATORS)
 
 FIRST_ARRIVALS = """firsts AS (
-  SELECT event_id, arg_min_null(respondent_id, arrival_ts) AS respondent_id, arg_min_null(site_code, arrival_ts) AS site_code,
-    arg_min_null(op, arrival_ts) AS op, arg_min_null(event_ts, arrival_ts) AS event_ts, min(arrival_ts) AS arrival_ts,
-    count(*) AS copies, arg_min_null(payload, arrival_ts) AS payload
-  FROM intake_events GROUP BY event_id)"""
+  SELECT *, count(*) OVER (PARTITION BY event_id) AS copies FROM intake_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts NULLS FIRST, event_ts NULLS FIRST, site_code NULLS FIRST,
+    op NULLS FIRST, respondent_id NULLS FIRST, schema_version NULLS FIRST, payload NULLS FIRST) = 1)"""
 
 JUDGED = f"""{FIRST_ARRIVALS},
 normed AS (SELECT *, lower(trim(op)) AS op_norm FROM firsts),

@@ -1,9 +1,8 @@
 """Streaming jobs: run a stream over a data folder's landing files to completion.
 
-Each job starts the stream with a fresh checkpoint and output folder under the
-work root, processes every file present, and returns the report over what the
-stream wrote.  The same functions resume from an existing checkpoint when
-given its folders.
+Each job processes every file present and returns the report over what the stream
+wrote.  Output and progress go to the folder ``work`` (a new one under the work
+root by default); a job that gets the folder of an earlier run resumes from there.
 """
 
 from __future__ import annotations
@@ -11,70 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.operators.merge import merge_events
 from pulsekit.operators.models import model_specs, newest_model_id
 from pulsekit.operators.records import VERSION
 from pulsekit.session import new_work_dir
-from pulsekit.sources import intake
 from pulsekit.sources.tables import landing_glob, read_table
-from pulsekit.streaming import csv_stream, intake_stream, scoring_stream
-from pulsekit.survey import COHORT_FLAG, INDICATORS, KEY, LABEL
+from pulsekit.streaming import csv_stream, intake_stream, scoring_stream, survey_stream
+from pulsekit.survey import INDICATORS, KEY
 
 
-def intake_event_table(spark: SparkSession, source: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the first-arrival stream over ``source`` and return its event table."""
+def run_intake_stream(spark: SparkSession, source: str, outputs: list[str], work: str | None = None,
+                      max_files_per_trigger: int | None = None) -> str:
+    """Run the intake stream over ``source`` for some of its outputs; returns its output folder."""
     work = work or new_work_dir(spark, "intake-stream")
-    q = intake_stream.run_first_arrivals(spark, source, f"{work}/out", f"{work}/checkpoint",
-                                         max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
-    return intake_stream.read_event_table(spark, f"{work}/out")
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake_event_table(spark, landing_glob(data_dir, "intake_events"))
+    intake_stream.run_first_arrivals(spark, source, f"{work}/out", f"{work}/checkpoint",
+                                     max_files_per_trigger=max_files_per_trigger, outputs=outputs).awaitTermination()
+    return f"{work}/out"
 
 
-def stream_intake_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intake_dedupe(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each streamed event once, with its first arrival and number of copies."""
-    return _events(spark, data_dir).select(
+    out = run_intake_stream(spark, landing_glob(data_dir, "intake_events"), [], work)
+    return intake_stream.read_event_table(spark, out).select(
         "event_id", "respondent_id", "site_code", "op", "event_ts",
         F.col("arrival_ts").alias("first_arrival_ts"), "copies",
     )
 
 
-def stream_intake_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intake_validate(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Valid streamed events as typed submissions; invalid ones go to the stream's quarantine."""
-    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    out = run_intake_stream(spark, landing_glob(data_dir, "intake_events"), ["valid", "quarantine"], work)
     return intake_stream.read_valid_submissions(spark, out)
 
 
-def stream_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survey table kept current by the streamed submissions and withdrawals."""
-    events = intake.judge_events(_events(spark, data_dir))
-    resp = read_table(spark, data_dir, "respondents").select(KEY, VERSION, "site_code", *INDICATORS)
-    return merge_events(resp, events)
+def stream_intake_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The stored survey table, kept current by the streamed submissions and withdrawals."""
+    work = work or new_work_dir(spark, "survey-stream")
+    respondents = read_table(spark, data_dir, "respondents").select(KEY, VERSION, "site_code", *INDICATORS)
+    survey_stream.run_survey_upserts(spark, landing_glob(data_dir, "intake_events"), respondents,
+                                     f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return survey_stream.read_survey(spark, f"{work}/out")
 
 
-def intake_stream_outputs(spark: SparkSession, source: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None) -> str:
-    """Run the first-arrival stream over ``source``; returns its output folder."""
-    work = work or new_work_dir(spark, "intake-stream")
-    q = intake_stream.run_first_arrivals(spark, source, f"{work}/out", f"{work}/checkpoint",
-                                         max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
-    return f"{work}/out"
-
-
-def stream_daily_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed events per site and UTC day, closing each day 48 hours after it ends."""
-    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+def stream_daily_intake_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Streamed events per site and UTC day, closing each day 48 hours after it ends; later ones go to ``late/``."""
+    out = run_intake_stream(spark, landing_glob(data_dir, "intake_events"), ["day_counts", "late"], work)
     return intake_stream.read_daily_counts(spark, out)
 
 
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_events(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Streamed events that arrived after their day closed, with hours late."""
-    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    out = run_intake_stream(spark, landing_glob(data_dir, "intake_events"), ["late"], work)
     return intake_stream.read_late_events(spark, out)
 
 
@@ -91,9 +76,9 @@ def stream_score_submissions(spark: SparkSession, data_dir: str, model_id: int |
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_running_prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_prevalence_by_site(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per site: labelled cholesterol-checked submissions, positives and prevalence, kept as the stream runs."""
-    out = intake_stream_outputs(spark, landing_glob(data_dir, "intake_events"))
+    out = run_intake_stream(spark, landing_glob(data_dir, "intake_events"), ["prevalence"], work)
     return intake_stream.read_prevalence(spark, out)
 
 
@@ -103,8 +88,3 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work: str | None = Non
     q = csv_stream.run_csv_ingest(spark, landing_glob(data_dir, "csv_lines"), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return csv_stream.read_survey_table(spark, f"{work}/out")
-
-
-def stream_intake_quarantine(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
-    """Streamed events that change nothing, with the reason: unknown op or unreadable payload."""
-    return intake_stream.read_quarantine(spark, intake_stream_outputs(spark, source, work))

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.values import is_binary_label
 from pulsekit.operators import correlation, reports
-from pulsekit.operators.records import VERSION, current_cohort, current_records, dedupe_exact
+from pulsekit.operators.merge import deciding, event_candidates, merge_events
+from pulsekit.operators.records import VERSION, current_cohort, current_records, dedupe_exact, latest_by, merge_current
+from pulsekit.operators.reports import first_arrivals
 from pulsekit.plans.intake_sql import MERGED_SURVEY_SQL
-from pulsekit.session import lookup_join, new_work_dir, write_mode
+from pulsekit.session import lookup_join, new_work_dir, persisted, staged_folder
+from pulsekit.sources.intake import judge_events
+from pulsekit.sources.keyed_table import KeyedTable
 from pulsekit.sources.tables import read_table
 from pulsekit.survey import COHORT_FLAG, FACTORS, INDICATORS, KEY, LABEL
 
@@ -40,12 +44,20 @@ def dedupe_exact_rows(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def write_deduped(spark: SparkSession, data_dir: str, out_path: str, overwrite: bool = False) -> None:
     """Write the de-duplicated records table."""
-    dedupe_exact(respondents(spark, data_dir)).write.mode(write_mode(overwrite)).parquet(out_path)
+    with staged_folder(spark, out_path, overwrite) as stage:
+        dedupe_exact(respondents(spark, data_dir)).write.parquet(stage)
 
 
-def latest_respondent_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each respondent's current record, every column unchanged."""
-    return current_records(respondents(spark, data_dir))
+def latest_respondent_version(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the delivered records into the current-records table and return it, every column unchanged.
+
+    New respondents come in and higher versions replace lower ones, never the
+    other way round.  The table is a new one unless ``table_dir`` names one.
+    """
+    table = KeyedTable(spark, table_dir or new_work_dir(spark, "current-records"), KEY, current_records)
+    deliveries = respondents(spark, data_dir)
+    table.update(deliveries, table.next_step())
+    return table.read().select(deliveries.columns)
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -58,7 +70,8 @@ def cohort_extract(spark: SparkSession, data_dir: str, out_path: str | None = No
 
 def write_cohort(spark: SparkSession, data_dir: str, out_path: str, overwrite: bool = False) -> None:
     """Write the cohort table; an existing table is replaced only on request."""
-    current_cohort(respondents(spark, data_dir), SURVEY_COLUMNS).write.mode(write_mode(overwrite)).parquet(out_path)
+    with staged_folder(spark, out_path, overwrite) as stage:
+        current_cohort(respondents(spark, data_dir), SURVEY_COLUMNS).write.parquet(stage)
 
 
 def label_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,26 +173,9 @@ def merge_intake_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_merged_survey(spark, data_dir, out_dir or new_work_dir(spark, "merge_intake_batch"), overwrite)
 
 
-def merged_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current survey records after applying every valid intake event."""
-    from pulsekit.operators.merge import merge_events
-    from pulsekit.sources.intake import judge_events
-
-    from pulsekit.operators.reports import first_arrivals
-
-    resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
-    events = judge_events(first_arrivals(read_table(spark, data_dir, "intake_events")))
-    return merge_events(resp, events)
-
-
-def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intake events that change nothing: unknown op or unreadable upsert payload."""
-    from pulsekit.sources.intake import judge_events
-
-    from pulsekit.operators.reports import first_arrivals
-
-    judged = judge_events(first_arrivals(read_table(spark, data_dir, "intake_events")))
-    return judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason")
+def judged_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intake event once, with its reason to be rejected (if any) and its typed values."""
+    return judge_events(first_arrivals(read_table(spark, data_dir, "intake_events")))
 
 
 # ----------------------------------------------------------------------------
@@ -345,10 +341,10 @@ def write_current_records(spark: SparkSession, deliveries: DataFrame, out_path:
     The merged table goes to ``out_path`` (a new folder, so readers of the
     previous table are never disturbed); it is returned as read back.
     """
-    from pulsekit.operators.records import merge_current
     merged = current_records(deliveries) if existing_path is None else merge_current(
         spark.read.parquet(existing_path), deliveries)
-    merged.write.mode(write_mode(overwrite)).parquet(out_path)
+    with staged_folder(spark, out_path, overwrite) as stage:
+        merged.write.parquet(stage)
     return spark.read.parquet(out_path)
 
 
@@ -359,9 +355,11 @@ def write_merged_survey(spark: SparkSession, data_dir: str, out_dir: str, overwr
     as they were) and ``out_dir/quarantine`` the events with an unknown op or
     an unreadable payload, with their reason.
     """
-    mode = write_mode(overwrite)
-    merged_survey(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/survey")
-    intake_quarantine(spark, data_dir).write.mode(mode).parquet(f"{out_dir}/quarantine")
+    resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
+    with staged_folder(spark, out_dir, overwrite) as stage, persisted(judged_intake(spark, data_dir)) as judged:
+        merge_events(resp, judged).write.parquet(f"{stage}/survey")
+        rejected = judged.where(F.col("reason").isNotNull()).select("event_id", "arrival_ts", "op", "reason")
+        rejected.write.parquet(f"{stage}/quarantine")
     return spark.read.parquet(f"{out_dir}/survey")
 
 
@@ -369,20 +367,15 @@ def intake_vs_survey_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators where a respondent's deciding intake upsert differs from the survey record.
 
     One row per (respondent, indicator) that differs, with both values; null
-    and NaN compare as values (NaN equals NaN, null equals null).  Both sides
-    are one row per respondent, so the join has no hot keys.
+    and NaN compare as values (NaN equals NaN, null equals null).  Only the
+    survey rows of respondents with an upsert are resolved.
     """
-    from pulsekit.operators.merge import merge_events
-    from pulsekit.operators.reports import first_arrivals
-    from pulsekit.sources.intake import judge_events
-
-    resp = respondents(spark, data_dir).select(KEY, VERSION, "site_code", *INDICATORS)
-    merged = merge_events(resp, judge_events(first_arrivals(read_table(spark, data_dir, "intake_events"))))
-    intake_rows = merged.where(F.col("source") == "intake")
-    survey = current_records(resp).select(KEY, *[F.col(c).alias(f"s_{c}") for c in INDICATORS])
-    both = intake_rows.join(survey, KEY)
+    upserts = deciding(event_candidates(judged_intake(spark, data_dir))).where("op_norm = 'upsert'")
+    intake = upserts.select(KEY, F.col("event_id").alias("last_event_id"), *[F.col(c).alias(f"i_{c}") for c in INDICATORS])
+    survey = respondents(spark, data_dir).select(KEY, VERSION, *INDICATORS)
+    both = latest_by(survey.join(intake, KEY), [KEY], [VERSION])
     diffs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"s_{c}").alias("survey_value"), F.col(c).alias("intake_value"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("survey_value"), F.col(f"i_{c}").alias("intake_value"))
         for c in INDICATORS
     ])
 

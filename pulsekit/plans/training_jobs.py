@@ -10,8 +10,8 @@ from pulsekit.functions.values import is_binary_label, is_present
 from pulsekit.operators import encode, metrics, split, training
 from pulsekit.operators.records import current_cohort
 from pulsekit.plans.survey_reports import respondents
-from pulsekit.session import new_work_dir, write_mode
-from pulsekit.sources.model_store import save_feature_names
+from pulsekit.session import new_work_dir, staged_folder
+from pulsekit.sources.model_store import save_model
 from pulsekit.survey import ALL_FEATURES, HASHED_INPUTS, HASHED_WIDTH, KEY, LABEL
 
 NAME_ROWS = "slot int, feature string, weight double"
@@ -129,13 +129,12 @@ def train_all_features_current(spark: SparkSession, data_dir: str, out_dir: str
     ``out_dir`` (a fresh work folder by default).
     """
     out_dir = out_dir or new_work_dir(spark, "train_all_features_current")
-    with training.persisted(split.split_30_70(_labelled_counted(spark, data_dir), [KEY], seed)) as data:
-        data.select(KEY, "part").write.mode(write_mode(overwrite)).parquet(f"{out_dir}/split")
+    labelled = split.split_30_70(_labelled_counted(spark, data_dir), [KEY], seed)
+    with staged_folder(spark, out_dir, overwrite) as stage, training.persisted(labelled) as data:
+        data.select(KEY, "part").write.parquet(f"{stage}/split")
         model = training.fit_no_intercept(data.where(F.col("part") == "train"))
         m = metrics.binary_metrics(model.transform(data.where(F.col("part") == "test")), "label", "prediction").first()
-    writer = model.write().overwrite() if overwrite else model.write()
-    writer.save(f"{out_dir}/model")
-    save_feature_names(spark, f"{out_dir}/model", ALL_FEATURES, overwrite)
+        save_model(spark, model, f"{stage}/model", ALL_FEATURES)
     rows = [(i, n, float(w), float(m["accuracy"]), float(m["weighted_f1"]))
             for i, (n, w) in enumerate(zip(ALL_FEATURES, model.coefficients.toArray()))]
     return spark.createDataFrame(rows, "slot int, feature string, weight double, test_accuracy double, test_weighted_f1 double")

@@ -1,9 +1,12 @@
-"""Session-level helpers: shared work folders, bounded broadcasts, write modes."""
+"""Session-level helpers: shared work folders, bounded broadcasts, outputs that are whole or absent."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +42,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` materialised while several jobs read it, then release it.
+
+    Lost blocks are computed again, so an executor loss costs time, not results.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet rows under a path, or None where nothing was ever written."""
     try:
@@ -49,9 +65,28 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_mode(overwrite: bool) -> str:
-    """Writer mode that refuses an existing path unless overwrite is asked."""
-    return "overwrite" if overwrite else "errorifexists"
+@contextmanager
+def staged_folder(spark: SparkSession, path: str, overwrite: bool = False) -> Iterator[str]:
+    """A new folder to write an output into; it becomes ``path`` once everything in it is written.
+
+    An existing ``path`` is refused, whatever it holds.  With ``overwrite`` it is
+    not removed but kept beside the new one, under a name ending in
+    ``.replaced-<id>``.  A job that stops half way leaves ``path`` as it was.
+    """
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:16]
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    target, stage = hadoop(path), hadoop(f"{path}.writing-{run}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and not overwrite:
+        raise FileExistsError(f"{path} already exists; choose another folder or ask to overwrite it")
+    try:
+        yield f"{path}.writing-{run}"
+        if files.exists(target) and not (overwrite and files.rename(target, hadoop(f"{path}.replaced-{run}"))):
+            raise FileExistsError(f"{path} appeared while its output was written, or could not be replaced")
+        if not files.rename(stage, target):
+            raise OSError(f"{path} could not be given its final name")
+    finally:
+        files.delete(stage, True)
 
 
 def lookup_join(

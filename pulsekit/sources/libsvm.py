@@ -63,15 +63,28 @@ def judge_lines(lines: DataFrame, width: Column) -> DataFrame:
     )
 
 
+def judge_export_lines(libsvm_lines: DataFrame) -> DataFrame:
+    """``judge_lines`` with the export each file belongs to and its width."""
+    export = export_of(F.col("file_name"))
+    return judge_lines(libsvm_lines.withColumn("export", export), width_of(export))
+
+
 def parse_export_lines(libsvm_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid lines as labeled sparse vectors, and quarantined lines with a reason.
 
+    A job that needs both should persist ``judge_export_lines`` and split it, so
+    lines are parsed once.
+    """
+    return split_judged(judge_export_lines(libsvm_lines))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judged lines as vectors and quarantine.
+
     Valid rows: ``file_name, line_no, export, label, num_features, slots, values``
     with 0-based slots of the non-zero entries, ascending.  Blank lines are
     skipped; other invalid lines go to the quarantine frame.
     """
-    export = export_of(F.col("file_name"))
-    judged = judge_lines(libsvm_lines.withColumn("export", export), width_of(export))
     kept = F.filter(F.arrays_zip(F.col("idx").alias("i"), F.col("vals").alias("v")), lambda e: e["v"] != 0.0)
     valid = judged.where(~F.col("blank") & F.col("reason").isNull()).select(
         "file_name", "line_no", "export", "label", F.col("num_features").cast("int").alias("num_features"),
@@ -84,8 +97,7 @@ def parse_export_lines(libsvm_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def line_audit(libsvm_lines: DataFrame) -> DataFrame:
     """Per file: blank, invalid and valid lines, largest index, zeros, non-binary labels."""
-    export = export_of(F.col("file_name"))
-    judged = judge_lines(libsvm_lines.withColumn("export", export), width_of(export))
+    judged = judge_export_lines(libsvm_lines)
     valid = ~F.col("blank") & F.col("reason").isNull()
 
     def cnt(cond):

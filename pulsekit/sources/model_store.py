@@ -20,7 +20,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.session import write_mode
+from pulsekit.session import staged_folder
 from pulsekit.survey import standard_layout
 
 PARAMS_FORMAT = "logistic-params/1"
@@ -35,15 +35,15 @@ def save_params(weights: DataFrame, meta: DataFrame, path: str, overwrite: bool
     ``model_id, model_name, num_features, feature_names, intercept, threshold``.
     An existing folder is refused unless ``overwrite`` is set.
     """
-    mode = write_mode(overwrite)
-    meta.select("*", F.lit(PARAMS_FORMAT).alias("format")).coalesce(1).write.mode(mode).json(f"{path}/metadata")
-    weights.select(F.col("slot").cast("int"), "feature", F.col("weight").cast("double")).write.mode(mode).parquet(f"{path}/data")
+    with staged_folder(meta.sparkSession, path, overwrite) as stage:
+        meta.select("*", F.lit(PARAMS_FORMAT).alias("format")).coalesce(1).write.json(f"{stage}/metadata")
+        weights.select(F.col("slot").cast("int"), "feature", F.col("weight").cast("double")).write.parquet(f"{stage}/data")
 
 
-def save_feature_names(spark: SparkSession, path: str, names: list[str], overwrite: bool = False) -> None:
+def save_feature_names(spark: SparkSession, path: str, names: list[str]) -> None:
     """Record a trained model's feature names and width beside it."""
     row = spark.createDataFrame([(names, len(names))], "feature_names array<string>, num_features int")
-    row.coalesce(1).write.mode(write_mode(overwrite)).json(f"{path}/features")
+    row.coalesce(1).write.json(f"{path}/features")
 
 
 def _read_json_lines(spark: SparkSession, folder: str) -> dict:
@@ -103,11 +103,18 @@ def load_params(spark: SparkSession, path: str) -> dict:
     }
 
 
-def save_model(spark: SparkSession, model, path: str, feature_names: list[str], overwrite: bool = False) -> None:
-    """Persist a fitted ``pyspark.ml`` model with its feature names and width."""
-    writer = model.write().overwrite() if overwrite else model.write()
-    writer.save(path)
-    save_feature_names(spark, path, feature_names, overwrite)
+def save_model(spark: SparkSession, model, path: str, feature_names: list[str], overwrite: bool = False,
+               quarantine: DataFrame | None = None) -> None:
+    """Persist a fitted ``pyspark.ml`` model with its feature names and width.
+
+    Input lines that were not trained on can go along, as ``quarantine/``.  An
+    existing folder is refused unless ``overwrite`` is set.
+    """
+    with staged_folder(spark, path, overwrite) as stage:
+        model.write().save(stage)
+        save_feature_names(spark, stage, feature_names)
+        if quarantine is not None:
+            quarantine.write.parquet(f"{stage}/quarantine")
 
 
 def inspect_model(spark: SparkSession, path: str) -> DataFrame:

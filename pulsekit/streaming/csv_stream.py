@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators.training import persisted
+from pulsekit.session import persisted
 from pulsekit.sources import csv_lines as csv
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"

@@ -1,28 +1,46 @@
-"""Structured Streaming over intake events.
+"""Structured Streaming over intake events, whatever order their copies arrive in.
 
-``run_first_arrivals`` is the streaming core: it reads the landing folder of
-intake event files as a stream and keeps, per ``event_id``, the earliest
-arrival and the number of copies.  The state is a streaming aggregation keyed
+The core reads the landing folder of intake event files as a stream and keeps, per
+``event_id``, the first copy (least ``arrival_ts``, then ``event_ts``, ``site_code``
+and ``op``) and the number of copies.  The state is a streaming aggregation keyed
 by ``event_id`` alone and has no watermark, so an event counts however late or
-early its timestamp is.  State therefore grows with the number of distinct
-events; it is spread over the shuffle partitions, and the RocksDB state store
-keeps it on disk.
-
-Each micro-batch's updated events are written by ``foreachBatch`` into
-``changes/batch=<id>``, overwriting that folder, so a batch replayed after a
-failure replaces its own output: together with the checkpoint this is
-exactly-once output across restarts.  The event table is the latest change of
-each event, and every intake stream report reads that table.
+early its timestamp is.  It holds only the fields that the chosen outputs need.
+State grows with the number of distinct events; it is spread over the shuffle
+partitions, and the RocksDB state store keeps it on disk.
+
+Files may be read in any order, so a batch can bring an earlier copy of an event
+that was reported before.  That batch then writes a correction: sums get the old
+copy's share with the opposite sign, and rows of single events are listed in
+``replaced/``, which takes them back when the output is read.
+
+Every batch writes into its own ``batch=<id>`` folders and overwrites them, so a
+batch replayed after a failure replaces its own output: together with the
+checkpoint this is exactly-once output across restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.functions.values import exactly, is_binary_label
 from pulsekit.operators.records import latest_by
-from pulsekit.sources.intake import INTAKE_SCHEMA, judge_events
-from pulsekit.survey import INDICATORS
+from pulsekit.operators.reports import COPY_ORDER
+from pulsekit.session import read_if_written
+from pulsekit.sources.intake import INTAKE_SCHEMA, daily_counts, judge_events, late_events
+from pulsekit.survey import COHORT_FLAG, INDICATORS, LABEL
+
+#: Outputs besides the event changes, and the fields each needs of an event's first copy.
+OUTPUTS = {
+    "day_counts": [],
+    "late": [],
+    "prevalence": ["labelled", "positive"],
+    "valid": ["respondent_id", "payload"],
+    "quarantine": ["respondent_id", "payload"],
+}
+COUNTS = ["events", "upserts", "deletes", "others"]
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,78 +51,113 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Per event: the earliest-arriving copy's fields and the copy count.
+def with_outcome(events: DataFrame) -> DataFrame:
+    """Add ``labelled`` (a valid upsert of a cholesterol-checked respondent with a 0/1 label) and ``positive``."""
+    judged = judge_events(events)
+    labelled = F.col("reason").isNull() & (F.col("op_norm") == "upsert") & exactly(COHORT_FLAG, 1.0) & is_binary_label(LABEL)
+    return judged.select(*events.columns, labelled.alias("labelled"), (labelled & exactly(LABEL, 1.0)).alias("positive"))
+
+
+def sum_by_site(events: DataFrame) -> DataFrame:
+    """Per site: labelled submissions and positives among them."""
+    return events.where("labelled").groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("labelled"), F.sum(F.col("positive").cast("long")).alias("positives")
+    )
+
 
-    ``first_seen`` is the timestamp of the micro-batch that first saw the
-    event (``current_timestamp`` is fixed per batch and replayed with it), and
-    ``batch_ts`` that of the batch emitting the row, so a batch can tell new
-    events from updated ones.
+def labelled_by_site(events: DataFrame) -> DataFrame:
+    """Per site: valid upserts of cholesterol-checked respondents with a 0/1 label, and positives."""
+    return sum_by_site(with_outcome(events))
+
+
+def first_copies(events: DataFrame, fields: list[str]) -> DataFrame:
+    """Per event: the first copy's fields and the copy count, as a streaming aggregation.
+
+    ``seen_ts`` is the timestamp of the micro-batch that brought the first copy
+    (``current_timestamp`` is fixed per batch and replayed with it), ``first_seen``
+    that of the batch that brought any copy, and ``batch_ts`` that of the batch
+    emitting the row, so a batch can tell new, changed and repeated events apart.
     """
-    fields = ["arrival_ts", "respondent_id", "site_code", "op", "event_ts", "schema_version", "payload"]
+    kept = [*COPY_ORDER, *fields, "seen_ts"]
     return (
         events.withColumn("seen_ts", F.current_timestamp())
         .groupBy("event_id")
-        .agg(F.min(F.struct(*fields)).alias("c"), F.count(F.lit(1)).alias("copies"),
-             F.min("seen_ts").alias("first_seen"))
-        .select("event_id", *[F.col(f"c.{f}").alias(f) for f in fields], "copies", "first_seen",
-                F.current_timestamp().alias("batch_ts"))
+        .agg(F.min(F.struct(*kept)).alias("c"), F.count(F.lit(1)).alias("copies"), F.min("seen_ts").alias("first_seen"))
+        .select("event_id", *[F.col(f"c.{f}").alias(f) for f in kept], "copies", "first_seen", F.current_timestamp().alias("batch_ts"))
     )
 
 
-def labelled_by_site(events: DataFrame) -> DataFrame:
-    """Per site: valid upserts of cholesterol-checked respondents with a 0/1 label, and positives."""
-    from pulsekit.functions.values import exactly, is_binary_label
-
-    subs = judge_events(events).where(
-        F.col("reason").isNull() & (F.col("op_norm") == "upsert") & exactly("CholCheck", 1.0)
-        & is_binary_label("HeartDiseaseorAttack"))
-    return subs.groupBy("site_code").agg(
-        F.count(F.lit(1)).alias("labelled"),
-        F.sum(F.when(F.col("HeartDiseaseorAttack") == 1.0, 1).otherwise(0)).cast("long").alias("positives"),
+def _submissions(events: DataFrame) -> DataFrame:
+    judged = judge_events(events)
+    return judged.where(F.col("reason").isNull()).select(
+        "event_id", "respondent_id", "site_code", F.col("op_norm").alias("op"), "event_ts", "arrival_ts", *INDICATORS, "seen_ts"
     )
 
 
-def _writer(out_dir: str, allowance_hours: int):
+def _rejected(events: DataFrame) -> DataFrame:
+    judged = judge_events(events)
+    return judged.where(F.col("reason").isNotNull()).select(
+        "event_id", "respondent_id", "site_code", "op", "event_ts", "arrival_ts", "reason", "seen_ts"
+    )
+
+
+def _writer(out_dir: str, outputs: list[str], allowance_hours: int):
+    def late(events: DataFrame) -> DataFrame:
+        return late_events(events, allowance_hours).join(events.select("event_id", "seen_ts"), "event_id")
+
+    sums: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
+        "day_counts": (lambda events: daily_counts(events, allowance_hours), COUNTS),
+        "prevalence": (sum_by_site, ["labelled", "positives"]),
+    }
+    rows = {"late": late, "valid": _submissions, "quarantine": _rejected}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        from pulsekit.sources.intake import daily_counts, late_events
-
-        changes = f"{out_dir}/changes/batch={batch_id}"
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(changes)
-        written = batch.sparkSession.read.parquet(changes)
-        new = written.where(F.col("first_seen") == F.col("batch_ts"))
-        (daily_counts(new, allowance_hours).withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/day_counts/batch={batch_id}"))
-        late_events(new, allowance_hours).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-        (labelled_by_site(new).withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/prevalence/batch={batch_id}"))
-        judged = judge_events(new)
-        (judged.where(F.col("reason").isNull())
-         .select("event_id", "respondent_id", "site_code", F.col("op_norm").alias("op"), "event_ts", "arrival_ts",
-                 *INDICATORS)
-         .write.mode("overwrite").parquet(f"{out_dir}/valid/batch={batch_id}"))
-        (judged.where(F.col("reason").isNotNull())
-         .select("event_id", "respondent_id", "site_code", "op", "event_ts", "arrival_ts", "reason")
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
+        spark = batch.sparkSession
+
+        def write(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+
+        write(batch, "changes")
+        written = spark.read.schema(batch.schema).parquet(f"{out_dir}/changes/batch={batch_id}")
+        current = written.where("seen_ts = batch_ts")
+        changed = current.where("first_seen < batch_ts").select("event_id", "first_seen")
+        since = changed.agg(F.min("first_seen")).first()[0] if outputs else None
+        old = None
+        if since is not None:
+            earlier = spark.read.parquet(f"{out_dir}/changes").where((F.col("batch") < batch_id) & (F.col("batch_ts") >= F.lit(since)))
+            old = latest_by(earlier.join(changed.select("event_id"), "event_id", "left_semi"), ["event_id"], ["batch"])
+            write(old.select("event_id", "seen_ts"), "replaced")
+        for name in outputs:
+            if name in rows:
+                write(rows[name](current), name)
+                continue
+            summed, columns = sums[name]
+            delta = summed(current)
+            if old is not None:
+                delta = delta.unionByName(summed(old).withColumns({c: -F.col(c) for c in columns}))
+            write(delta, name)
     return write_batch
 
 
 def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True, allowance_hours: int = 48):
-    """Start (or resume) the event-table stream; returns the StreamingQuery.
-
-    Besides the event changes, every batch writes, for the events it saw
-    first, the daily-count deltas (``day_counts/``), those that arrived after
-    their day closed (``late/``), the per-site labelled and positive
-    submissions (``prevalence/``), the valid submissions (``valid/``) and the
-    quarantined events with their reason (``quarantine/``).  The stream reads events in arrival order,
-    so the first sighting carries the earliest arrival.  With
-    ``available_now`` the query processes everything present and stops;
+                       available_now: bool = True, allowance_hours: int = 48, outputs: list[str] | None = None):
+    """Start (or resume) the intake stream; returns the StreamingQuery.
+
+    Every batch writes the events it changed (``changes/``) and the chosen
+    ``outputs``, all by default: changes of the daily counts (``day_counts/``),
+    events that arrived after their day closed (``late/``), changes of the
+    per-site labelled and positive submissions (``prevalence/``), the valid
+    submissions (``valid/``) and the others with their reason (``quarantine/``).
+    With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    stream = first_arrivals(event_stream(spark, source, max_files_per_trigger))
-    writer = (stream.writeStream.outputMode("update").foreachBatch(_writer(out_dir, allowance_hours))
+    outputs = list(OUTPUTS) if outputs is None else outputs
+    fields = ["respondent_id", *dict.fromkeys(f for name in outputs for f in OUTPUTS[name] if f != "respondent_id")]
+    events = event_stream(spark, source, max_files_per_trigger)
+    if "labelled" in fields:
+        events = with_outcome(events)
+    writer = (first_copies(events, fields).writeStream.outputMode("update").foreachBatch(_writer(out_dir, outputs, allowance_hours))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -112,36 +165,44 @@ def run_first_arrivals(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 def read_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The event table a stream has built so far: the latest change per event."""
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("first_seen", "batch_ts")
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("first_seen", "batch_ts", "seen_ts")
     return latest_by(changes, ["event_id"], ["batch"]).drop("batch")
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (site, day): the sum of the count deltas every batch wrote."""
+    """Per (site, day): the sum of what every batch added and took back."""
     deltas = spark.read.parquet(f"{out_dir}/day_counts")
-    return deltas.groupBy("site_code", "day").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("events", "upserts", "deletes", "others")]
-    )
+    sums = deltas.groupBy("site_code", "day").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
+    return sums.where("events > 0")
 
 
 def read_prevalence(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running prevalence per site: sums of the per-batch deltas."""
+    """Running prevalence per site, from the sums of what every batch added and took back."""
     deltas = spark.read.parquet(f"{out_dir}/prevalence")
-    return deltas.groupBy("site_code").agg(
+    sums = deltas.groupBy("site_code").agg(
         F.sum("labelled").cast("long").alias("labelled"), F.sum("positives").cast("long").alias("positives")
-    ).withColumn("prevalence", F.col("positives") / F.col("labelled"))
+    )
+    return sums.where("labelled > 0").withColumn("prevalence", F.col("positives") / F.col("labelled"))
+
+
+def _standing_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An output's rows of single events, without those that an earlier copy replaced."""
+    rows, replaced = spark.read.parquet(f"{out_dir}/{name}"), read_if_written(spark, f"{out_dir}/replaced")
+    if replaced is not None:
+        rows = rows.join(replaced.drop("batch"), ["event_id", "seen_ts"], "left_anti")
+    return rows.drop("batch", "seen_ts")
 
 
 def read_valid_submissions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Valid events as typed submissions, each written once by the batch that first saw it."""
-    return spark.read.parquet(f"{out_dir}/valid").drop("batch")
+    """Valid events as typed submissions, each once."""
+    return _standing_rows(spark, out_dir, "valid")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Events with an unknown op or unreadable payload, with the reason."""
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch")
+    """Events with an unknown op or unreadable payload, with the reason, each once."""
+    return _standing_rows(spark, out_dir, "quarantine")
 
 
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every event reported late so far (each once, in the batch that first saw it)."""
-    return spark.read.parquet(f"{out_dir}/late").drop("batch")
+    """Events that arrived after their day closed, each once."""
+    return _standing_rows(spark, out_dir, "late")

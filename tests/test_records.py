@@ -56,3 +56,45 @@ def test_writers_refuse_existing_tables(spark, sf001, scratch):
     S.write_cohort(spark, sf001, f"{scratch}/cohort", overwrite=True)
     S.write_deduped(spark, sf001, f"{scratch}/deduped")
     assert spark.read.parquet(f"{scratch}/deduped").count() == S.dedupe_exact_rows(spark, sf001).count()
+
+
+def test_current_records_table_takes_in_later_deliveries(spark, sf0001, scratch):
+    table = f"{scratch}/current"
+    rows = S.respondents(spark, sf0001)
+    for name, own in (("first", "record_version = 1 or respondent_id % 3 = 0"), ("second", "record_version > 1 or respondent_id % 3 = 1")):
+        rows.where(own).write.parquet(f"{scratch}/{name}/respondents.parquet")
+        found = S.latest_respondent_version(spark, f"{scratch}/{name}", table)
+    assert found.columns == rows.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, current_records(rows).collect()))
+
+
+def test_outputs_are_whole_or_absent(spark, scratch):
+    import os
+
+    from pulsekit.session import staged_folder
+
+    os.makedirs(f"{scratch}/kept/other")
+    with pytest.raises(FileExistsError), staged_folder(spark, f"{scratch}/kept"):
+        raise AssertionError("an existing folder was accepted")
+    with pytest.raises(ZeroDivisionError), staged_folder(spark, f"{scratch}/new") as stage:
+        spark.range(3).write.parquet(f"{stage}/a")
+        1 / 0
+    assert os.listdir(scratch) == ["kept"]
+    with staged_folder(spark, f"{scratch}/kept", overwrite=True) as stage:
+        spark.range(3).write.parquet(f"{stage}/a")
+    assert os.listdir(f"{scratch}/kept") == ["a"]
+    assert [os.listdir(f"{scratch}/{f}") for f in os.listdir(scratch) if f.startswith("kept.replaced")] == [["other"]]
+
+
+def test_jobs_refuse_a_folder_that_holds_anything(spark, sf0001, scratch):
+    import os
+
+    from pulsekit.plans import model_reports, training_jobs
+
+    os.makedirs(f"{scratch}/mine/notes")
+    for job in (file_jobs.export_all_features_libsvm, training_jobs.export_current_cohort_libsvm, file_jobs.export_and_train_diseases,
+                file_jobs.read_libsvm_files, S.merge_intake_batch, model_reports.save_and_reload_model):
+        where = "path" if job is model_reports.save_and_reload_model else "out_dir"
+        with pytest.raises(FileExistsError):
+            job(spark, sf0001, **{where: f"{scratch}/mine"})
+    assert os.listdir(f"{scratch}/mine") == ["notes"]

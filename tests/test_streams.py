@@ -146,3 +146,70 @@ def test_scoring_stream_emits_each_event_once_across_restarts(spark, sf001, scra
     assert got.count() == got.select("event_id").distinct().count()
     want = stream_jobs.stream_score_submissions(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+def _moves(spark, rows):
+    """Made-up events: (event_id, site, op, event time, arrival time in hours after it, payload)."""
+    frame = spark.createDataFrame(rows, "event_id long, site_code string, op string, event_ts string, hours double, payload string")
+    return frame.select(
+        "event_id", (F.col("event_id") % 7).alias("respondent_id"), "site_code", "op", F.lit(2).alias("schema_version"),
+        F.col("event_ts").cast("timestamp").alias("event_ts"),
+        F.timestamp_micros(F.unix_micros(F.col("event_ts").cast("timestamp")) + (F.col("hours") * 3_600_000_000).cast("long")).alias("arrival_ts"),
+        "payload",
+    )
+
+
+def test_reading_order_and_restarts_do_not_change_the_reports(spark, scratch):
+    """Copies of made-up events arrive in both orders over two runs, on time and late, with other fields on a tie."""
+    yes, no = '{"CholCheck": 1, "HeartDiseaseorAttack": 1}', '{"CholCheck": 1, "HeartDiseaseorAttack": 0}'
+    early = [(i, "A", "upsert", "2016-03-01 12:00:00", 1.0, yes) for i in range(20)]
+    late = [(i, "A", "upsert", "2016-03-01 12:00:00", 200.0, yes) for i in range(20)]
+    tied = [(50, "B", "upsert", "2016-03-01 12:00:00", 5.0, no), (50, "A", "merge", "2016-03-01 12:00:00", 5.0, yes)]
+    alone = [(60, "B", "delete", "2016-03-02 12:00:00", 99.0, None), (61, "C", "upsert", "2016-03-02 12:00:00", 1.0, no)]
+    files = [_moves(spark, late[:10] + early[10:] + tied[:1] + alone[:1]), _moves(spark, early[:10] + late[10:] + tied[1:] + alone[1:])]
+    results = []
+    for name, order in (("forth", files), ("back", files[::-1])):
+        landing, out, ckpt = (f"{scratch}/{name}_{x}" for x in ("landing", "out", "ckpt"))
+        for i, part in enumerate(order):
+            part.coalesce(1).write.parquet(f"{landing}/part{i}")
+            intake_stream.run_first_arrivals(spark, f"{landing}/*", out, ckpt).awaitTermination()
+        results.append([sorted(map(str, read(spark, out).collect())) for read in (
+            intake_stream.read_daily_counts, intake_stream.read_late_events, intake_stream.read_prevalence,
+            intake_stream.read_valid_submissions, intake_stream.read_quarantine, intake_stream.read_event_table)])
+    assert results[0] == results[1]
+    events = first_arrivals(files[0].unionByName(files[1]))
+    expected = [intake.daily_counts(events), intake.late_events(events)]
+    assert results[0][:2] == [sorted(map(str, df.collect())) for df in expected]
+    assert len(results[0][1]) == 1 and len(results[0][4]) == 1
+
+
+def test_registered_streams_resume_from_their_folder(spark, sf0001, scratch):
+    jobs = [stream_jobs.stream_intake_dedupe, stream_jobs.stream_intake_validate, stream_jobs.stream_intake_upsert,
+            stream_jobs.stream_daily_intake_counts, stream_jobs.stream_late_events, stream_jobs.stream_running_prevalence_by_site]
+    for job in jobs:
+        work = f"{scratch}/{job.__name__}"
+        first = sorted(map(str, job(spark, sf0001, work).collect()))
+        files = sum(len(names) for *_, names in os.walk(f"{work}/out"))
+        assert first and sorted(map(str, job(spark, sf0001, work).collect())) == first
+        assert sum(len(names) for *_, names in os.walk(f"{work}/out")) == files
+
+
+def test_stored_survey_equals_the_batch_merge_after_every_batch(spark, sf0001, scratch):
+    from pulsekit.operators.merge import merge_events
+    from pulsekit.streaming import survey_stream
+
+    events = spark.read.parquet(f"{sf0001}/intake_events.parquet").limit(90)
+    people = spark.read.parquet(f"{sf0001}/respondents.parquet")
+    # Latest events first, so older ones come after a withdrawal; the last file touches one respondent only.
+    staged, landing, out, ckpt = (f"{scratch}/{x}" for x in ("staged", "landing", "out", "ckpt"))
+    _land(events.withColumn("order", -F.unix_micros("event_ts")), staged, 3, "order")
+    events.limit(1).withColumn("order", F.lit(0).cast("long")).withColumn("event_id", F.lit(10**12)).coalesce(1).write.parquet(f"{staged}/part004")
+    for i in range(1, 5):
+        spark.read.parquet(f"{staged}/part{i:03d}").drop("order").write.parquet(f"{landing}/part{i:03d}")
+        before = set(survey_stream.survey_store(spark, out)._folders().values())
+        survey_stream.run_survey_upserts(spark, f"{landing}/*", people, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        seen = spark.read.parquet(f"{landing}/*")
+        expected = merge_events(people, intake.judge_events(first_arrivals(seen)))
+        found = survey_stream.read_survey(spark, out)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(found.columns).collect()))
+    after = set(survey_stream.survey_store(spark, out)._folders().values())
+    assert len(after - before) == 1 and len(after) > 20
