@@ -2,23 +2,25 @@
 
 Only confirmed toxic texts count as labelled; all other texts are unlabelled,
 since most toxic texts carry no label.  The classifier is logistic regression on
-the words and word beginnings that a text holds.  Its loss treats the unlabelled
-sample as a mixture: the share of toxic texts in it (the class prior) times the
-loss of the confirmed ones is taken off, and that corrected part of the risk is
-never allowed below zero.
+the short byte sequences (grams) that the words of a text hold.  Its loss treats
+the unlabelled sample as a mixture: the share of toxic texts in it (the class
+prior) times the loss of the confirmed ones is taken off, and that corrected part
+of the risk is never allowed below zero.
 
 The fit uses bounded samples of ``SAMPLE_ROWS`` confirmed and as many unlabelled
-texts.  Word beginnings are kept as features where they occur in the confirmed
-texts clearly more often than in the unlabelled ones; scoring reads whole texts.
+texts.  Grams become features where they occur in the confirmed texts clearly more
+often than in the unlabelled ones, up to ``MOST_FEATURES`` of them.  Both fit and
+scores read whole texts in any script, also in those without spaces.
 
 Rules: words are runs of letters, in lower case; null and empty texts get the
-score of a text without any known word; repeated texts get equal scores.  With
+score of a text without any known gram; repeated texts get equal scores.  With
 no confirmed text to learn from, every score is 0.  Input columns named like an
 added one are replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,46 +28,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm.arrow_text import Words, add_text_columns
+from pulsekit.llm.arrow_text import Words, add_text_columns, gather_ragged, text_chunks
+from pulsekit.llm.components import written
 from pulsekit.llm.folds import bounded_sample, in_fold
 from pulsekit.sources.tables import read_table
 
 SAMPLE_ROWS = 4_000
 SCORE_CUT = 0.7
-HASH_BITS = 20
+HASH_BITS = 22
 MOST_FEATURES = 1_024
-# A word counts by its first 3 to 8 bytes; a short word's end is part of them.
-MOST_OCCURRENCES = 8
-BEGINNINGS = (3, 4, 5, 6, 7, 8)
+# Bytes of a gram; the edges of a word count as one each.
+GRAMS = (4, 6, 8)
 
 #: Every ASCII character but the letters separates words; so do no bytes beyond ASCII.
 NOT_LETTER = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 
 
-def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, feature, occurrences) of every distinct hashed word beginning of each text.
-
-    One chance occurrence says little, so occurrences count, up to MOST_OCCURRENCES.
-    """
-    words = Words([t.lower().encode("utf-8", "surrogatepass") for t in texts], NOT_LETTER)
-    which, distinct = words.distinct()
-    offsets = np.frombuffer(distinct.buffers()[1], dtype=np.int64)[: len(distinct) + 1]
-    data = np.concatenate([np.frombuffer(distinct.buffers()[2] or b"", dtype=np.uint8), np.zeros(8, dtype=np.uint8)])
-    pairs, often = np.unique(words.text_of_word() * len(distinct) + which, return_counts=True)
-    text, word = np.divmod(pairs, max(len(distinct), 1))
-
-    start, length = offsets[:-1], np.diff(offsets)
-    code = np.zeros(len(distinct), dtype=np.uint64)
-    found = []
-    for size in range(1, max(BEGINNINGS) + 1):
-        byte = np.where(length >= size, data[start + size - 1], 0x0A).astype(np.uint64)
-        code = np.where(length >= size - 1, code << np.uint64(8) | byte, code)
-        if size in BEGINNINGS:
-            hashed = (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
-            found.append(text.astype(np.int64) << HASH_BITS | hashed[word].astype(np.int64))
-    both, at = np.unique(np.concatenate(found), return_inverse=True)
-    total = np.bincount(at, weights=np.tile(often, len(BEGINNINGS)), minlength=len(both))
-    return both >> HASH_BITS, both & ((1 << HASH_BITS) - 1), np.minimum(total, MOST_OCCURRENCES).astype(np.int32)
+class Grams:
+    """The hashed grams of every distinct word of some texts."""
+
+    def __init__(self, texts: list[str]):
+        words = Words([t.lower().encode("utf-8", "surrogatepass") for t in texts], NOT_LETTER)
+        self.text, (self.word, distinct) = words.text_of_word(), words.distinct()
+        offsets = np.frombuffer(distinct.buffers()[1], dtype=np.int64)[: len(distinct) + 1] if len(distinct) else np.zeros(1, np.int64)
+        lengths = np.diff(offsets) + 2
+        ends = np.cumsum(lengths)
+        # Each word between two line feeds.
+        data = np.full(int(lengths.sum()) + max(GRAMS), 0x0A, dtype=np.uint64)
+        data[gather_ragged(ends - lengths + 1, lengths - 2)] = np.frombuffer(distinct.buffers()[2] or b"", dtype=np.uint8)[: offsets[-1]]
+        left = np.repeat(ends, lengths) - np.arange(len(data) - max(GRAMS))
+        owner = np.repeat(np.arange(len(distinct)), lengths)
+        code = np.zeros(len(left), dtype=np.uint64)
+        found = []
+        for size in range(1, max(GRAMS) + 1):
+            code = code << np.uint64(8) | data[size - 1 : size - 1 + len(left)]
+            if size in GRAMS:
+                whole = left >= size
+                hashed = (code[whole] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)
+                found.append((owner[whole], hashed.astype(np.int64)))
+        #: Word and slot of every gram, by word.
+        self.owner, self.slot = (np.concatenate(x) for x in zip(*found))
+
+    def by_text(self, number: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, feature, occurrences) of every gram; ``number`` names the slots that are features, others have -1."""
+        feature = self.slot if number is None else number[self.slot]
+        order = np.flatnonzero(feature >= 0)
+        order = order[np.argsort(self.owner[order], kind="stable")]
+        sizes = np.bincount(self.owner[order], minlength=int(self.word.max(initial=-1)) + 1)
+        starts = np.cumsum(sizes) - sizes
+        has = sizes[self.word] > 0
+        word, text = self.word[has], self.text[has]
+        own = feature[order[gather_ragged(starts[word], sizes[word])]]
+        both, often = np.unique(np.repeat(text, sizes[word]).astype(np.int64) << HASH_BITS | own, return_counts=True)
+        return both >> HASH_BITS, both & ((1 << HASH_BITS) - 1), often
 
 
 @dataclass
@@ -74,18 +89,40 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        text, feature, often = word_features(texts)
-        at = np.minimum(np.searchsorted(self.features, feature), len(self.features) - 1) if len(self.features) else feature * 0
-        known = self.features[at] == feature if len(self.features) else np.zeros(len(feature), dtype=bool)
-        totals = np.bincount(text[known], weights=self.weights[at[known]] * often[known], minlength=len(texts)) + self.bias
+    def numbers(self) -> np.ndarray:
+        """The feature number of every slot, -1 if it is none."""
+        number = np.full(1 << HASH_BITS, -1, dtype=np.int16)
+        number[self.features] = np.arange(len(self.features))
+        return number
+
+    def scores(self, texts: list[str], number: np.ndarray) -> np.ndarray:
+        text, feature, often = Grams(texts).by_text(number)
+        totals = np.bincount(text, weights=self.weights[feature] * np.log2(1 + often), minlength=len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(totals, -40, 40)))
 
 
-def telling_features(confirmed: np.ndarray, n_confirmed: int, others: np.ndarray, n_others: int, prior: float) -> np.ndarray:
-    """Features whose rate in confirmed texts lies clearly above that in the unlabelled ones."""
-    size = 1 << HASH_BITS
-    p, u = np.bincount(confirmed, minlength=size), np.bincount(others, minlength=size)
+def texts_per_slot(docs: DataFrame, text_col: str) -> np.ndarray:
+    """In how many texts each slot's grams occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
+        for chunk in text_chunks(batches, 0):
+            seen += np.bincount(Grams([t or "" for t in chunk.column(0).to_pylist()]).by_text()[1], minlength=len(seen)).astype(np.int32)
+        used = np.flatnonzero(seen)
+        for start in range(0, len(used), 1 << 16):
+            part = used[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], names=["slot", "texts"])
+
+    sums = docs.select(text_col).mapInArrow(count, "slot int, texts int").groupBy("slot").agg(F.sum("texts").cast("int").alias("texts"))
+    # Grams of one or two texts are never chosen, and most are such.
+    table = sums.filter("texts > 2").toArrow()
+    seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
+    seen[table["slot"].to_numpy()] = table["texts"].to_numpy()
+    return seen
+
+
+def telling_features(p: np.ndarray, n_confirmed: int, u: np.ndarray, n_others: int, prior: float) -> np.ndarray:
+    """Slots whose rate in confirmed texts (p) lies clearly above that in the unlabelled ones (u)."""
     # Were it found in toxic texts alone, a feature would be 1 / prior times as frequent in them.
     # Counts are taken one standard deviation lower, so rare features need a clearer case.
     ratio = (np.maximum(p - np.sqrt(p), 0) / n_confirmed) / ((u + 0.5) / n_others)
@@ -131,40 +168,35 @@ def train_toxicity_model(
     """Fit on confirmed toxic texts (``toxic`` = 1 in labels) and on unlabelled ones."""
     known = labels.groupBy(id_col).agg(F.max("toxic").alias("toxic")).filter("toxic is not null")
     rates = known.agg(F.avg("toxic"), F.sum("toxic")).first()
+    none = ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -40.0)
     if not rates[1]:
-        return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -40.0)
+        return none
     prior = min(max(rates[0], 0.001), 0.9)
 
-    def sampled(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        def features(texts: list[str]) -> list:
-            text, feature, often = word_features(texts)
+    chosen = bounded_sample(known.filter("toxic = 1").select(id_col), sample_rows, seed)
+    # Written, so that all passes see the same rows.
+    toxic = written(docs.join(chosen, id_col, "left_semi").select(text_col), "toxic-sample")
+    mixed = written(bounded_sample(docs.select(text_col), sample_rows, seed), "mixed-sample")
+    n_toxic, n_mixed = toxic.count(), mixed.count()
+    if not n_toxic or not n_mixed:
+        return none
+    features = telling_features(texts_per_slot(toxic, text_col), n_toxic, texts_per_slot(mixed, text_col), n_mixed, prior)
+    number = ToxicityModel(features, np.zeros(len(features)), 0.0).numbers()
+
+    def dense(rows: DataFrame, n: int) -> np.ndarray:
+        def compute(texts: list[str]) -> list:
+            text, feature, often = Grams(texts).by_text(number)
             cuts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
             return [pa.ListArray.from_arrays(cuts, pa.array(x, pa.int32())) for x in (feature, often)]
 
-        table = add_text_columns(rows, "features array<int>, often array<int>", features, text_col, keep=[]).toArrow()
+        table = add_text_columns(rows, "features array<int>, often array<int>", compute, text_col, keep=[]).toArrow()
         feature, often = (table[c].combine_chunks() for c in ("features", "often"))
-        sizes = feature.value_lengths().to_numpy(zero_copy_only=False)
-        return np.repeat(np.arange(len(sizes)), sizes), feature.flatten().to_numpy(), often.flatten().to_numpy(), len(sizes)
-
-    chosen = bounded_sample(known.filter("toxic = 1").select(id_col), sample_rows, seed)
-    toxic_row, toxic_feature, toxic_often, toxic_rows = sampled(docs.join(chosen, id_col, "left_semi"))
-    other_row, other_feature, other_often, other_rows = sampled(bounded_sample(docs.select(text_col), sample_rows, seed))
-    if not toxic_rows or not other_rows:
-        return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -40.0)
-
-    features = telling_features(toxic_feature, toxic_rows, other_feature, other_rows, prior)
-
-    def dense(row: np.ndarray, feature: np.ndarray, often: np.ndarray, rows: int) -> np.ndarray:
-        at = np.searchsorted(features, feature)
-        own = (at < len(features)) & (features[np.minimum(at, len(features) - 1)] == feature) if len(features) else np.zeros(len(row), bool)
-        out = np.zeros((rows, len(features)), dtype=np.float32)
-        out[row[own], at[own]] = often[own]
+        row = np.repeat(np.arange(n), feature.value_lengths().to_numpy(zero_copy_only=False))
+        out = np.zeros((n, len(features)), dtype=np.float32)
+        out[row, feature.flatten().to_numpy()] = np.log2(1 + often.flatten().to_numpy())
         return out
 
-    weights, bias = fit_positive_unlabelled(
-        dense(toxic_row, toxic_feature, toxic_often, toxic_rows), dense(other_row, other_feature, other_often, other_rows), prior
-    )
-    return ToxicityModel(features, weights, bias)
+    return ToxicityModel(features, *fit_positive_unlabelled(dense(toxic, n_toxic), dense(mixed, n_mixed), prior))
 
 
 def score_toxicity(
@@ -172,8 +204,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add score (0 to 1) and predicted (1 at or above the cut)."""
 
+    number = model.numbers()
+
     def compute(texts: list[str]) -> list:
-        scores = model.scores(texts)
+        scores = model.scores(texts, number)
         return [scores, (scores >= cut).astype(np.int32)]
 
     return add_text_columns(docs, "score double, predicted int", compute, text_col, keep)

@@ -237,6 +237,19 @@ def test_toxic_rows_not_learned_from(spark):
     assert all(r.predicted == int(r.doc_id % 6 == 0) for r in found)
 
 
+def test_toxic_words_count_at_the_end_of_texts_without_spaces(spark):
+    # Characters are drawn at random; one pair of them stands for an insult.
+    rng = random.Random(9)
+    plain, insult = [chr(0x4E00 + i) for i in range(60)], "\u9f98\u9750"
+    rows = [(i, "".join(rng.choices(plain, k=40)) + (insult if i % 4 == 0 else "")) for i in range(400)]
+    labels = [(i, int(i % 4 == 0)) for i in range(0, 400, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    start = "".join(plain[:40])
+    clean, toxic = (r.score for r in score_toxicity(spark.createDataFrame([(1, start), (2, start + insult)], "doc_id long, text string"), model).orderBy("doc_id").collect())
+    assert clean < 0.5 < 0.7 < toxic
+
+
 def test_fixed_formats_and_discovered_numbers(spark):
     # All addresses and numbers are made up for the test.
     text = "a@b.c_d@e.f x@y 1.2.3.4.5.6.7.8 999.1.1.1 card 4111 1111 1111 1111 +1 (234) 555-0101 5"
