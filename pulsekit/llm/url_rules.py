@@ -2,15 +2,17 @@
 
 A host is keyed by its labels in reverse (``www.example.com`` becomes
 ``com.example.www.``), so a rule's host and all subdomains of it are one
-interval of keys.  URLs and rules are cut into the same key ranges; each range
-is swept once in key order with a stack of the rules whose intervals are open,
-which always nest.  Of the open rules whose path the URL's path starts with, the
+interval of keys.  Spark deals URLs and rules into key ranges and sorts each by
+key; a sweep then reads a range batch by batch and carries along the stack of the
+rules whose intervals are open, which always nest.  So no task holds its URLs,
+only the open rules.  Of those whose path the URL's path starts with, the
 longest rule text wins.
 
-Key ranges come from a seeded sample of at most ``SAMPLE_KEYS`` keys, as in any
-range partitioning.  A key ends with the path and a hash of the row, so a host
-or a single URL that makes up much of the table is spread over many ranges; a
-rule goes to every range its interval touches.
+The ranges come from a seeded sample of the keys, as in any range partitioning.
+Their number and the sample grow with the square root of the number of URLs.  A key
+ends with the path and a hash of the row, so a host or a single URL that makes up
+much of the table is spread over many ranges; a rule goes to every range its
+interval touches.
 
 Rules: the host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or
 the end, A-Z lower-cased; the path runs from there to ``?``, ``#`` or the end.
@@ -22,16 +24,21 @@ URLs are judged each.  Input columns named like an added one are replaced.
 
 from __future__ import annotations
 
-import bisect
+import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pulsekit.sources.tables import read_table
 
-SAMPLE_KEYS = 20_000
-ROWS_PER_RANGE = 8_000
+# A range holds about this many times the square root of the number of URLs.
+RANGE_SIZE = 10
+SAMPLED_PER_RANGE = 20
 # Above every character of a key, so "prefix + LAST" ends the interval of a prefix.
 LAST = "\U0010ffff"
 
@@ -50,33 +57,31 @@ def host_key(host: str | Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "\x01"), F.lit("\x01"))
 
 
-def _sweep(key: tuple, urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
-    """One pass over a key range, with the stack of host prefixes open at each URL."""
-    if urls.empty:
-        return pd.DataFrame({c: pd.Series(dtype=object) for c in [*urls.columns.drop(["__key", "__range"]), "rule", "verdict"]})
-    urls = urls.sort_values("__key", kind="stable", ignore_index=True)
-    hosts = [
-        (prefix, sorted(set(own["__path"].str.len())), {p: (r, v) for p, r, v in zip(own["__path"], own["rule"], own["verdict"])})
-        for prefix, own in rules.groupby("__prefix", sort=True)
-    ]
-    found: list[tuple] = []
-    stack: list[tuple] = []
-    at = 0
-    for url_key, path in zip(urls["__key"], urls["path"]):
-        while at < len(hosts) and hosts[at][0] <= url_key:
-            while stack and not hosts[at][0].startswith(stack[-1][0]):
-                stack.pop()
-            stack.append(hosts[at])
-            at += 1
-        while stack and not url_key.startswith(stack[-1][0]):
-            stack.pop()
-        fits = [by_path[path[:n]] for _, lengths, by_path in stack for n in lengths if path[:n] in by_path]
-        found.append(min(fits, key=lambda fit: (-len(fit[0]), fit), default=(None, None)))
-    urls["rule"], urls["verdict"] = zip(*found)
-    return urls.drop(columns=["__key", "__range"])
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url") -> DataFrame:
+class OpenRules:
+    """The host prefixes open at the current key, outermost first, each with its rules by path."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, dict[str, tuple[str, str]], set[int]]] = []
+
+    def close_before(self, key: str) -> None:
+        while self.stack and not key.startswith(self.stack[-1][0]):
+            self.stack.pop()
+
+    def add(self, prefix: str, path: str, rule: str, verdict: str) -> None:
+        self.close_before(prefix)
+        if not self.stack or self.stack[-1][0] != prefix:
+            self.stack.append((prefix, {}, set()))
+        _, by_path, lengths = self.stack[-1]
+        by_path[path] = (rule, verdict)
+        lengths.add(len(path))
+
+    def deciding(self, key: str, path: str) -> tuple[str | None, str | None]:
+        self.close_before(key)
+        fits = [by_path[path[:n]] for _, by_path, lengths in self.stack for n in lengths if path[:n] in by_path]
+        return min(fits, key=lambda fit: (-len(fit[0]), fit), default=(None, None))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url", range_size: int = RANGE_SIZE) -> DataFrame:
     """Add host, path, rule and verdict.  ``rules`` has host, path and verdict columns."""
     kept = pages.drop("host", "path", "rule", "verdict")
     salt = F.hex(F.xxhash64(F.monotonically_increasing_id()))
@@ -84,30 +89,44 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
         "__key", F.concat(host_key("host"), F.lit("\x00"), "path", F.lit("\x00"), salt)
     )
     rows = pages.count()
-    sample = urls.filter(F.rand(11) < min(1.0, SAMPLE_KEYS / 2 / max(rows, 1))).select("__key").limit(SAMPLE_KEYS)
-    keys = sorted(r[0] for r in sample.collect())
-    ranges = max(1, min(len(keys), -(-rows // ROWS_PER_RANGE)))
-    cuts = [keys[i * len(keys) // ranges] for i in range(1, ranges)]
+    ranges = math.ceil(math.sqrt(rows) / range_size)
+    sample = urls.filter(F.rand(11) < SAMPLED_PER_RANGE * ranges / max(rows, 1)).select("__key").collect()
+    keys = sorted(r[0] for r in sample)
+    cuts = np.array([keys[i * len(keys) // ranges] for i in range(1, ranges)] if keys else [], dtype=object)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series) -> pd.Series:
-        return key.map(lambda k: bisect.bisect_right(cuts, k)).astype("int32")
+        return pd.Series(np.searchsorted(cuts, key.to_numpy(dtype=object), side="right").astype("int32"))
 
     prefix = host_key("host")
     spread = (
-        rules.groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
-        .select(prefix.alias("__prefix"), F.col("path").alias("__path"), F.concat("host", "path").alias("rule"), "verdict")
-        .withColumn("__range", F.explode(F.sequence(range_of("__prefix"), range_of(F.concat("__prefix", F.lit(LAST))))))
+        rules.groupBy("host", "path").agg(F.min("verdict").alias("__verdict"))
+        .select(prefix.alias("__key"), F.col("path").alias("__path"), F.concat("host", "path").alias("__rule"), "__verdict")
+        .withColumn("__range", F.explode(F.sequence(range_of("__key"), range_of(F.concat("__key", F.lit(LAST))))))
     )
     names = [*kept.columns, "host", "path"]
-    schema = urls.select(*[F.col(f"`{n}`") for n in names], F.lit("").alias("rule"), F.lit("").alias("verdict")).schema
-    for field in schema:
-        field.nullable = True
-    judged = (
-        urls.withColumn("__range", range_of("__key")).groupBy("__range")
-        .cogroup(spread.groupBy("__range"))
-        .applyInPandas(_sweep, schema)
-    )
+    schema = StructType([*[StructField(f.name, f.dataType) for f in urls.schema if f.name in names], StructField("rule", StringType()), StructField("verdict", StringType())])
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, open_rules = None, OpenRules()
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("__range", "__key", "path", "__path", "__rule", "__verdict")]
+            found, urls_at = [], []
+            for row, (own, key, path, rule_path, rule, verdict) in enumerate(zip(*columns)):
+                if own != at:
+                    at, open_rules = own, OpenRules()
+                if rule is not None:
+                    open_rules.add(key, rule_path, rule, verdict)
+                else:
+                    found.append(open_rules.deciding(key, path))
+                    urls_at.append(row)
+            judged = batch.select(names).take(pa.array(urls_at, pa.int64()))
+            new = [pa.array([fit[i] for fit in found], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*judged.columns, *new], names=schema.names)
+
+    # A rule's key is a prefix of the keys in its interval, so it comes before them.
+    both = urls.withColumn("__range", range_of("__key")).unionByName(spread, allowMissingColumns=True)
+    judged = both.repartition(max(ranges, 1), "__range").sortWithinPartitions("__range", "__key").mapInArrow(sweep, schema)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -124,4 +143,5 @@ CRAWL_RULES = [
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict under the crawl rules."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string"))
+    judged = judge_urls(pages, spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url")

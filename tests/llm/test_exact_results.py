@@ -113,7 +113,8 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     assert {r.doc_id: r.copies for r in again} == {r["doc_id"]: r["copies"] for r in mixed}
 
 
-def test_url_rules_against_brute_force(spark):
+@pytest.mark.parametrize("range_size", [0.5, 10])
+def test_url_rules_against_brute_force(spark, range_size):
     rng = random.Random(5)
 
     def label() -> str:
@@ -123,7 +124,7 @@ def test_url_rules_against_brute_force(spark):
     urls = ["https://" + ".".join([*[label() for _ in range(rng.randint(0, 4))], rng.choice(["COM", "net", "org"])]) + rng.choice(["", "/", "/x/", "/x/y/z?q#f", "?/x/", "#a"]) for _ in range(600)]
     found = judge_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
-        spark.createDataFrame([(h, p, v) for (h, p), v in rules.items()], "host string, path string, verdict string"), default="none",
+        spark.createDataFrame([(h, p, v) for (h, p), v in rules.items()], "host string, path string, verdict string"), default="none", range_size=range_size,
     ).collect()
     assert len(found) == 600
     for r in found:
