@@ -1,5 +1,5 @@
 """Operators for preparing language-model training data, and the queries that apply them.
 
-Every operator takes DataFrames and column names and returns a DataFrame.  The
-``*_query`` modules' functions ``(spark, data_dir)`` live beside each operator.
+Every operator takes DataFrames and column names and returns a DataFrame.  Beside it
+stands a function ``(spark, data_dir)`` that applies it to the tables of a data folder.
 """

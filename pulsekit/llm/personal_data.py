@@ -97,7 +97,7 @@ def shape(word: str) -> str:
 
 def shape_of_value(value: str) -> str:
     """Digits as 0 and every run of letters as one a."""
-    return re.sub(r"[^\W\d_]+", "a", shape(value))[:80]
+    return re.sub(r"[^\W\d_]+", "a", shape(value))
 
 
 def occurrences(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
@@ -115,7 +115,7 @@ def occurrences(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
         before, after = BEFORE.search(text[max(0, start - 50) : start]), AFTER.match(text[end : end + 50])
         led_by = f"{shape(before[1].lower()) if before else ''} {'address' if '@' in value else 'number'}"
         followed_by = f"{shape_of_value(value)} {shape(after[1].lower()) if after else ''}"
-        out.append({"start": start, "kind": kind, "end": end, "instance": value[:320], "patterns": [led_by, followed_by]})
+        out.append({"start": start, "kind": kind, "end": end, "instance": value, "patterns": [led_by, followed_by]})
     return out
 
 

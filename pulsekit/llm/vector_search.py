@@ -1,13 +1,15 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Vectors are stored in blocks, each with an approximation: the cell of every
-component on a coarse grid.  For a block of queries, one scan of the cells gives
-an upper and a lower bound of every score.  Exact vectors are then read in the
-order of their upper bounds, only until the k-th best exact score is above all
-bounds that remain, so the result is certain.
+Vectors are stored in blocks, each with an approximation that is computed once:
+the cell of every component on a coarse grid.  For a block of queries, one scan of
+the cells gives an upper and a lower bound of every score.  Exact vectors are then
+read in the order of their upper bounds, only until the k-th best exact score is
+above all bounds that remain, so the result is certain.
 
 Queries are a stated set of rows.  They are packed in blocks too and meet the
-stored blocks in a join by lane; each lane holds a few stored blocks.
+stored blocks in a join by lane; each lane holds a few stored blocks.  The exact
+vectors travel with their block: as queries grow with the table, nearly every
+vector is a candidate of some query, so fetching them apart would move more.
 
 Rules: components are floor(256 * x) of the double x, and scores are exact while
 sums stay below 2**53.  Vectors that are null or hold null or non-finite
@@ -33,10 +35,18 @@ QUERY_ROWS = 512
 BLOCKS_PER_LANE = 4
 # Cells of each component's grid.
 CELLS = 64
+BLOCK = ["ids", "length", "values", "low", "width", "cells"]
+
+
+def approximate(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grid of a block (lowest value and cell width of each component) and every vector's cells."""
+    low = values.min(axis=0)
+    width = np.floor((values.max(axis=0) - low) / CELLS) + 1
+    return low, width, np.floor((values - low) / width).astype(np.uint8)
 
 
 def pack_blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """One row per block: ids, length and grid components of up to ``rows`` vectors."""
+    """One row per block: ids, length, exact components and approximation of up to ``rows`` vectors."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,20 +57,21 @@ def pack_blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
                     part = own.slice(start, rows)
                     values = np.floor(256 * matrix(part.column("vector")))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([part.column("id").to_numpy().tobytes()]), pa.array([length], pa.int32()), pa.array([values.tobytes()])],
-                        names=[f"{prefix}_ids", f"{prefix}_length", f"{prefix}_values"],
+                        [pa.array([part.column("id").to_numpy().tobytes()]), pa.array([length], pa.int32()),
+                         *[pa.array([x.tobytes()]) for x in (values, *approximate(values))]],
+                        names=[f"{prefix}_{name}" for name in BLOCK],
                     )
 
     blocks = max(1, -(-vectors.count() // rows))
-    schema = f"{prefix}_ids binary, {prefix}_length int, {prefix}_values binary"
+    schema = ", ".join(f"{prefix}_{name} {'int' if name == 'length' else 'binary'}" for name in BLOCK)
     return vectors.repartition(blocks).mapInArrow(pack, schema)
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
+def search_block(
+    queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, ids: np.ndarray,
+    low: np.ndarray, width: np.ndarray, cells: np.ndarray, k: int,
+) -> list[tuple]:
     """The k best (score, id) of one stored block for each query, as (query id, id, score)."""
-    low = stored.min(axis=0)
-    width = np.floor((stored.max(axis=0) - low) / CELLS) + 1
-    cells = np.floor((stored - low) / width).astype(np.uint8)
     # A component lies between its cell's lower edge and width - 1 above it.
     least = (queries * width) @ cells.T.astype(np.float64) + (queries @ low)[:, None]
     above = np.maximum(queries, 0) @ (width - 1)
@@ -96,19 +107,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, length, values, asked_ids, asked_length, asked_values = (c[row].as_py() for c in batch.columns)
+                ids, length, values, low, width, cells, asked_ids, asked_length, asked_values = (c[row].as_py() for c in batch.columns)
                 if length != asked_length:
                     continue
                 found = search_block(
                     np.frombuffer(asked_values).reshape(-1, length), np.frombuffer(asked_ids, dtype=np.int64),
-                    np.frombuffer(values).reshape(-1, length), np.frombuffer(ids, dtype=np.int64), k,
+                    np.frombuffer(values).reshape(-1, length), np.frombuffer(ids, dtype=np.int64),
+                    np.frombuffer(low), np.frombuffer(width), np.frombuffer(cells, dtype=np.uint8).reshape(-1, length), k,
                 )
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["query_id", "id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return (
-        met.select("stored_ids", "stored_length", "stored_values", "asked_ids", "asked_length", "asked_values")
+        met.select(*[f"stored_{name}" for name in BLOCK], *[f"asked_{name}" for name in BLOCK[:3]])
         .mapInArrow(search, "query_id long, id long, score long")
         .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(id_col), "score")
