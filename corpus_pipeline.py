@@ -5,6 +5,12 @@ near duplicates shrink to one document each, personal data is blanked out,
 sources are mixed to target weights, and the result is encoded as token ids.
 Every stage's result is written as Parquet and read again, so a lost executor or
 a restart costs one stage at most.
+
+Null, empty and blank texts are equal texts, so one document of them is left; a mix
+counts words, so it may hold that one any whole number of times, or not at all.
+Repeated rows are near duplicates.  The null source is a source like any other.
+An empty table gives an empty result.  Stages but the last keep the columns of
+documents as they are, extra ones too.
 """
 
 from __future__ import annotations
@@ -24,9 +30,11 @@ from pulsekit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the classifier does not call toxic."""
-    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).filter("predicted = 0").select(*docs.columns)
+    """Keep the documents that neither a label nor the classifier calls toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    model = train_toxicity_model(docs, labels)
+    unmarked = docs.join(labels.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_anti")
+    return score_toxicity(unmarked, model).filter("predicted = 0").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
