@@ -40,6 +40,9 @@ MOST_FEATURES = 1_024
 # Bytes of a gram; the edges of a word count as one each.
 GRAMS = (4, 6, 8)
 
+# Text whose grams are listed at once while they are counted; each letter gives several.
+COUNTED_BYTES = 1 << 18
+
 #: Every ASCII character but the letters separates words; so do no bytes beyond ASCII.
 NOT_LETTER = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 
@@ -106,7 +109,7 @@ def texts_per_slot(docs: DataFrame, text_col: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
-        for chunk in text_chunks(batches, 0):
+        for chunk in text_chunks(batches, 0, COUNTED_BYTES):
             seen += np.bincount(Grams([t or "" for t in chunk.column(0).to_pylist()]).by_text()[1], minlength=len(seen)).astype(np.int32)
         used = np.flatnonzero(seen)
         for start in range(0, len(used), 1 << 16):
