@@ -20,12 +20,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm.components import written
 from pulsekit.llm.personal_data import find_personal_data, redact
 from pulsekit.llm.sim_hash import drop_near_duplicates
 from pulsekit.llm.source_mixing import measure, mix_sources, repeat_rows
 from pulsekit.llm.toxicity import score_toxicity, train_toxicity_model
 from pulsekit.llm.word_bpe import encode_texts
+from pulsekit.session import lookup_join, written
 from pulsekit.sources.tables import read_table
 
 
@@ -33,7 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Keep the documents that neither a label nor the classifier calls toxic."""
     labels = read_table(spark, data_dir, "labels")
     model = train_toxicity_model(docs, labels)
-    unmarked = docs.join(labels.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_anti")
+    # A million ids are a few megabytes, so texts seldom have to move for this.
+    unmarked = lookup_join(docs, labels.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_anti", max_rows=1_000_000)
     return score_toxicity(unmarked, model).filter("predicted = 0").select(*docs.columns)
 
 

@@ -18,13 +18,15 @@ BROADCAST_ROW_LIMIT = 100_000
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    ``spark.checkpoint.dir`` names it on a cluster.  A checkpoint folder set on
-    the SparkContext is the next choice, then a folder in the SQL warehouse,
-    which clusters also place on shared storage.
+    ``spark.checkpoint.dir`` names it, or else a checkpoint folder set on the
+    SparkContext.  Only a session on one machine may do without; it then uses
+    a folder in the SQL warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_pulsekit_work"
     return root.rstrip("/")
