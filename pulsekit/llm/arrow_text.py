@@ -30,6 +30,8 @@ def text_chunks(
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+        # Batches of long texts are large, and Arrow would keep their memory for later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def add_text_columns(

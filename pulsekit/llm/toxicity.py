@@ -20,6 +20,7 @@ added one are replaced.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,8 +60,8 @@ class Grams:
         # Each word between two line feeds.
         data = np.full(int(lengths.sum()) + max(GRAMS), 0x0A, dtype=np.uint64)
         data[gather_ragged(ends - lengths + 1, lengths - 2)] = np.frombuffer(distinct.buffers()[2] or b"", dtype=np.uint8)[: offsets[-1]]
-        left = np.repeat(ends, lengths) - np.arange(len(data) - max(GRAMS))
-        owner = np.repeat(np.arange(len(distinct)), lengths)
+        left = np.minimum(np.repeat(ends, lengths) - np.arange(len(data) - max(GRAMS)), max(GRAMS)).astype(np.int8)
+        owner = np.repeat(np.arange(len(distinct), dtype=np.int32), lengths)
         code = np.zeros(len(left), dtype=np.uint64)
         found = []
         for size in range(1, max(GRAMS) + 1):
@@ -68,7 +69,7 @@ class Grams:
             if size in GRAMS:
                 whole = left >= size
                 hashed = (code[whole] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)
-                found.append((owner[whole], hashed.astype(np.int64)))
+                found.append((owner[whole], hashed.astype(np.int32)))
         #: Word and slot of every gram, by word.
         self.owner, self.slot = (np.concatenate(x) for x in zip(*found))
 
@@ -92,14 +93,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @functools.cached_property
     def numbers(self) -> np.ndarray:
-        """The feature number of every slot, -1 if it is none."""
+        """The feature number of every slot, -1 if it is none; built where it is used, as it is large."""
         number = np.full(1 << HASH_BITS, -1, dtype=np.int16)
         number[self.features] = np.arange(len(self.features))
         return number
 
-    def scores(self, texts: list[str], number: np.ndarray) -> np.ndarray:
-        text, feature, often = Grams(texts).by_text(number)
+    def scores(self, texts: list[str]) -> np.ndarray:
+        text, feature, often = Grams(texts).by_text(self.numbers)
         totals = np.bincount(text, weights=self.weights[feature] * np.log2(1 + often), minlength=len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(totals, -40, 40)))
 
@@ -110,7 +112,8 @@ def texts_per_slot(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << HASH_BITS, dtype=np.int32)
         for chunk in text_chunks(batches, 0, COUNTED_BYTES):
-            seen += np.bincount(Grams([t or "" for t in chunk.column(0).to_pylist()]).by_text()[1], minlength=len(seen)).astype(np.int32)
+            slots, texts = np.unique(Grams([t or "" for t in chunk.column(0).to_pylist()]).by_text()[1], return_counts=True)
+            seen[slots] += texts.astype(np.int32)
         used = np.flatnonzero(seen)
         for start in range(0, len(used), 1 << 16):
             part = used[start : start + (1 << 16)]
@@ -184,11 +187,11 @@ def train_toxicity_model(
     if not n_toxic or not n_mixed:
         return none
     features = telling_features(texts_per_slot(toxic, text_col), n_toxic, texts_per_slot(mixed, text_col), n_mixed, prior)
-    number = ToxicityModel(features, np.zeros(len(features)), 0.0).numbers()
+    unweighted = ToxicityModel(features, np.zeros(len(features)), 0.0)
 
     def dense(rows: DataFrame, n: int) -> np.ndarray:
         def compute(texts: list[str]) -> list:
-            text, feature, often = Grams(texts).by_text(number)
+            text, feature, often = Grams(texts).by_text(unweighted.numbers)
             cuts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
             return [pa.ListArray.from_arrays(cuts, pa.array(x, pa.int32())) for x in (feature, often)]
 
@@ -207,10 +210,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add score (0 to 1) and predicted (1 at or above the cut)."""
 
-    number = model.numbers()
-
     def compute(texts: list[str]) -> list:
-        scores = model.scores(texts, number)
+        scores = model.scores(texts)
         return [scores, (scores >= cut).astype(np.int32)]
 
     return add_text_columns(docs, "score double, predicted int", compute, text_col, keep)
