@@ -42,15 +42,19 @@ class ModelMatrix:
         self.intercepts = np.array([s.intercept for s in specs], dtype=float)
         self.thresholds = np.array([0.5 if s.threshold is None else s.threshold for s in specs], dtype=float)
 
-    def positive(self, x: np.ndarray) -> np.ndarray:
-        """Whether each model (column) calls each record (row) positive."""
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        """The margin that each model (column) gives each record (row)."""
         margin = np.tile(self.intercepts, (len(x), 1))
         # Feature by feature, so that a model's sum never depends on the other models.
         for values, weights in zip(x.T, self.weights):
             own = np.flatnonzero(weights)
             margin[:, own] += np.outer(np.where(values > 0, values, 0.0), weights[own])
+        return margin
+
+    def positive(self, x: np.ndarray) -> np.ndarray:
+        """Whether each model (column) calls each record (row) positive."""
         with np.errstate(over="ignore"):
-            return 1.0 / (1.0 + np.exp(-margin)) > self.thresholds
+            return 1.0 / (1.0 + np.exp(-self.margins(x))) > self.thresholds
 
 
 def _group_numbers(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:

@@ -152,7 +152,7 @@ b AS (SELECT feature, weight AS weight_b FROM w WHERE feature IS NOT NULL
 SELECT coalesce(a.feature, b.feature) AS feature, weight_a, weight_b, weight_b - weight_a AS diff
 FROM a FULL OUTER JOIN b ON a.feature = b.feature"""
 
-_SCORED = f"""cur AS (SELECT * FROM respondents
+SCORED_COHORT = f"""cur AS (SELECT * FROM respondents
   QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY record_version DESC) = 1),
 coh AS (SELECT * FROM cur WHERE CholCheck = 1),
 w AS ({MODEL_WEIGHTS_SQL}),
@@ -168,12 +168,12 @@ pairs AS (SELECT c.respondent_id, c.site_code, c.survey_year, c.HeartDiseaseorAt
 scored AS (SELECT *, 1 / (1 + exp(-margin)) AS probability,
              CASE WHEN 1 / (1 + exp(-margin)) > cut THEN 1.0 ELSE 0.0 END AS prediction FROM pairs)"""
 
-NEWEST_ALL_FEATURES_SCORES_SQL = f"""WITH {_SCORED}
+NEWEST_ALL_FEATURES_SCORES_SQL = f"""WITH {SCORED_COHORT}
 SELECT respondent_id, model_id, margin, probability, prediction FROM scored
 WHERE model_id = (SELECT model_id FROM models WHERE model_name = 'all_features'
                   ORDER BY version DESC, created_ts DESC, model_id DESC LIMIT 1)"""
 
-_CONFUSION = f"""WITH {_SCORED}, c AS (
+_CONFUSION = f"""WITH {SCORED_COHORT}, c AS (
   SELECT model_id, count(*) AS rows,
     count(*) FILTER (WHERE y = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
     count(*) FILTER (WHERE y = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE y = 1 AND prediction = 1) AS tp
@@ -201,7 +201,7 @@ SELECT model_id, rows, tn, fp, fn, tp, {_weighted("n0", "n1", "p0", "p1", "n0",
 SWAPPED_MODEL_EVALUATION_SQL = f"""{_CONFUSION}
 SELECT model_id, {_weighted("p0", "p1", "n0", "n1", "p0", "p1")} FROM k"""
 
-NEWEST_MODEL_ACCURACY_BY_SITE_SQL = f"""WITH {_SCORED},
+NEWEST_MODEL_ACCURACY_BY_SITE_SQL = f"""WITH {SCORED_COHORT},
 newest AS ({LATEST_MODEL_PER_NAME_SQL})
 SELECT model_id, site_code, model_name, count(*) AS rows, count(*) FILTER (WHERE prediction = y) AS correct,
   count(*) FILTER (WHERE prediction = y) / count(*) AS accuracy
@@ -242,7 +242,7 @@ def model_accuracy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
                          m["weighted_f1"].alias("weighted_f1"))
 
 
-NEWEST_MODEL_QUALITY_BY_YEAR_SQL = f"""WITH {_SCORED},
+NEWEST_MODEL_QUALITY_BY_YEAR_SQL = f"""WITH {SCORED_COHORT},
 newest AS ({LATEST_MODEL_PER_NAME_SQL}),
 c AS (SELECT model_id, survey_year, model_name, count(*) AS rows,
         count(*) FILTER (WHERE y = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
