@@ -6,16 +6,22 @@ fit a model keep its input while they pass over it several times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.values import exactly
 from pulsekit.operators import cleaning
 from pulsekit.operators.calibration import best_cuts, corrections
+from pulsekit.operators.filling import filled
 from pulsekit.operators.history import record_history
 from pulsekit.operators.logistic import LogisticFit, chance, fit_maximum_likelihood
 from pulsekit.operators.models import model_specs
 from pulsekit.operators.records import cohort
+from pulsekit.operators.split import split_30_70
 from pulsekit.plans.survey_reports import SURVEY_COLUMNS, current, judged_intake, labelled_cohort, respondents
 from pulsekit.session import new_work_dir, persisted, staged_folder, written
 from pulsekit.sources.tables import read_table
@@ -160,10 +166,10 @@ def recalibrate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         found, "model_id long, rows long, observed double, predicted double, intercept double, slope double")
 
 
-def complete_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned cohort records whose label and 20 factors are all known."""
+def complete_cohort(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Cleaned cohort records whose label and 20 factors are all known, with columns to ``keep`` in front."""
     rows = cohort(cleaned_current(spark, data_dir, [KEY, *INDICATORS]))
-    return rows.select(LABEL, *FACTORS).dropna()
+    return rows.select(*(keep or []), LABEL, *FACTORS).dropna()
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +206,70 @@ def _avoided(rows: DataFrame, fit: LogisticFit, factors: list[str]) -> list[tupl
     sums = rows.agg(F.sum(chance(fit.margin())), *[
         s for c in gain for s in (F.sum(worse[c].cast("long")), F.sum(chance(fit.margin() + gain[c])))]).first()
     return [(c, better.get(c), sums[1 + 2 * i], 1 - sums[2 + 2 * i] / sums[0]) for i, c in enumerate(gain)]
+
+
+def build_risk_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         overwrite: bool = False) -> DataFrame:
+    """Whole points per answer, to be added up by hand; one point is worth one age band.
+
+    Writes the points to ``out_dir/points`` and, to ``out_dir/risk``, how many respondents
+    reach each total, how many of them are patients and what the model expects.
+    """
+    out_dir = out_dir or new_work_dir(spark, "risk-scorecard")
+    rules = survey_rules(spark, data_dir)
+    with staged_folder(spark, out_dir, overwrite) as stage, persisted(complete_cohort(spark, data_dir)) as rows:
+        fit = fit_maximum_likelihood(rows, LABEL, FACTORS)
+        points = {c: _points(c, fit, rules) for c in FACTORS}
+        answers = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), points[c].alias("points")) for c in FACTORS]))
+        rows.select(answers.alias("a")).groupBy("a.feature", "a.value", "a.points").agg(
+            F.count(F.lit(1)).alias("respondents")
+        ).select("feature", "value", "respondents", "points").write.parquet(f"{stage}/points")
+        total = sum((F.coalesce(p, F.lit(0)) for p in points.values()), F.lit(0))
+        risk = chance(fit.margin()) if fit else F.lit(None).cast("double")
+        rows.groupBy(total.alias("total")).agg(
+            F.count(F.lit(1)).alias("respondents"), F.sum(LABEL).cast("long").alias("positives"),
+            F.avg(risk).alias("expected_risk")).write.parquet(f"{stage}/risk")
+    return spark.read.parquet(f"{out_dir}/points")
+
+
+def _points(factor: str, fit: LogisticFit | None, rules: dict[str, cleaning.Rule]) -> Column:
+    """Points of a factor's answer above its harmless end; null without weight or codebook rule."""
+    if not fit or not fit.weights.get("Age") or factor not in fit.weights or factor not in rules:
+        return F.lit(None).cast("int")
+    weight = fit.weights[factor]
+    base = rules[factor].least if weight >= 0 else rules[factor].greatest
+    return F.round(F.lit(weight / abs(fit.weights["Age"])) * (F.col(factor) - base)).cast("int")
+
+
+def compare_with_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 40, depth: int = 3) -> DataFrame:
+    """A logistic model and boosted trees, fitted to the same 70% of respondents and judged on the other 30%."""
+    parts = split_30_70(complete_cohort(spark, data_dir, [KEY]), [KEY], 2).drop(KEY)
+    with persisted(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(parts)) as rows:
+        train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+        sizes = (train.count(), test.count())
+        fit = fit_maximum_likelihood(train, LABEL, FACTORS)
+        logistic = _judged(test.withColumn("p", chance(fit.margin()))) if fit else (None, None)
+        boosted = (None, None)
+        if train.select(LABEL).distinct().count() == 2:
+            model = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, seed=1).fit(train)
+            boosted = _judged(model.transform(test).withColumn("p", vector_to_array("probability")[1]))
+    return spark.createDataFrame(
+        [("logistic", *sizes, *logistic), ("boosted_trees", *sizes, *boosted)],
+        "learner string, train_rows long, test_rows long, test_auc double, test_log_loss double")
+
+
+def _judged(scored: DataFrame) -> tuple[float | None, float | None]:
+    """AUC (null with one label only) and mean log loss of the probabilities ``p``."""
+    right = F.when(F.col(LABEL) == 1, F.col("p")).otherwise(1 - F.col("p"))
+    labels, loss = scored.agg(F.count_distinct(LABEL), F.avg(-F.log(F.greatest(right, F.lit(1e-300))))).first()
+    # Without bins every distinct probability counts, and equal ones count half.
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol=LABEL, numBins=0)
+    return (auc.evaluate(scored) if labels == 2 else None), loss
+
+
+def fill_missing_answers(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                         overwrite: bool = False) -> DataFrame:
+    """The cleaned survey with gaps in the 20 risk factors estimated from each respondent's other answers."""
+    with persisted(cleaned_current(spark, data_dir, SURVEY_COLUMNS)) as rows:
+        return _published(filled(rows, FACTORS, survey_rules(spark, data_dir)), out_path, overwrite, "filled-survey")
