@@ -2,14 +2,14 @@
 
 Vectors are stored in blocks, each with an approximation that is computed once:
 the cell of every component on a coarse grid.  For a block of queries, one scan of
-the cells gives an upper and a lower bound of every score.  Exact vectors are then
-read in the order of their upper bounds, only until the k-th best exact score is
-above all bounds that remain, so the result is certain.
+the cells gives an upper bound of every score.  Exact vectors are then read only
+where that bound reaches the k-th best exact score found so far, so the result is
+certain.
 
-Queries are a stated set of rows.  They are packed in blocks too and meet the
-stored blocks in a join by lane; each lane holds a few stored blocks.  The exact
-vectors travel with their block: as queries grow with the table, nearly every
-vector is a candidate of some query, so fetching them apart would move more.
+Queries are a stated set of rows.  They are packed in blocks too.  Stored blocks are
+dealt to lanes and query blocks to crowds, and every crowd meets every lane in a task
+of its own.  Both hold a bounded number of vectors, and only what one task needs is
+ever in one place: tables may grow without any machine holding all queries.
 
 Rules: components are floor(256 * x) of the double x, and scores are exact while
 sums stay below 2**53.  Vectors that are null or hold null or non-finite
@@ -28,13 +28,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.llm.vector_links import matrix, usable
+from pulsekit.session import written
 from pulsekit.sources.tables import read_table
 
 STORED_ROWS = 4096
 QUERY_ROWS = 512
-BLOCKS_PER_LANE = 4
+# Most vectors of a lane or a crowd, and the lanes that a smaller table is dealt to.
+GROUP_ROWS = 65536
+LANES = 16
 # Cells of each component's grid.
 CELLS = 64
+# Exact scores computed at once.
+READ_ROWS = 65536
 BLOCK = ["ids", "length", "values", "low", "width", "cells"]
 
 
@@ -56,9 +61,10 @@ def pack_blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
                 for start in range(0, own.num_rows, rows):
                     part = own.slice(start, rows)
                     values = np.floor(256 * matrix(part.column("vector")))
+                    exact = values.astype(np.int16) if np.abs(values).max() < 1 << 15 else values
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([part.column("id").to_numpy().tobytes()]), pa.array([length], pa.int32()),
-                         *[pa.array([x.tobytes()]) for x in (values, *approximate(values))]],
+                         *[pa.array([x.tobytes()]) for x in (exact, *approximate(values))]],
                         names=[f"{prefix}_{name}" for name in BLOCK],
                     )
 
@@ -67,61 +73,88 @@ def pack_blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
     return vectors.repartition(blocks).mapInArrow(pack, schema)
 
 
-def search_block(
-    queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, ids: np.ndarray,
-    low: np.ndarray, width: np.ndarray, cells: np.ndarray, k: int,
-) -> list[tuple]:
-    """The k best (score, id) of one stored block for each query, as (query id, id, score)."""
-    # A component lies between its cell's lower edge and width - 1 above it.
-    least = (queries * width) @ cells.T.astype(np.float64) + (queries @ low)[:, None]
-    above = np.maximum(queries, 0) @ (width - 1)
-    below = np.minimum(queries, 0) @ (width - 1)
-    out = []
-    for q, query_id in enumerate(query_ids):
-        bounds = np.where(ids == query_id, -np.inf, least[q])
-        floor = np.partition(bounds, -k)[-k] + below[q] if len(ids) >= k else -np.inf
-        order = np.flatnonzero((bounds + above[q] >= floor) & (ids != query_id))
-        order = order[np.argsort(-bounds[order])]
-        best: list[tuple[float, int]] = []
-        for start in range(0, len(order), 32):
-            if len(best) >= k and -best[k - 1][0] > bounds[order[start]] + above[q]:
-                break
-            read = order[start : start + 32]
-            best = sorted([*best, *zip((-(stored[read] @ queries[q])).tolist(), ids[read].tolist())])[:k]
-        out += [(int(query_id), i, int(-score)) for score, i in best]
-    return out
+def unpack(block: dict, prefix: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and exact components of a block."""
+    ids, data = np.frombuffer(block[f"{prefix}_ids"], dtype=np.int64), block[f"{prefix}_values"]
+    short = len(data) == 2 * len(ids) * block[f"{prefix}_length"]
+    return ids, np.frombuffer(data, dtype=np.int16 if short else np.float64).reshape(len(ids), -1)
+
+
+class Best:
+    """The k best (score, id) found so far for each of some queries."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries.astype(np.float64), k
+        self.row, self.id, self.score = (np.empty(0, dtype=t) for t in (np.int64, np.int64, np.float64))
+        #: The k-th best score of each query: what another vector has to reach.
+        self.least = np.full(len(queries), -np.inf)
+
+    def add(self, row: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        row, ids, score = (np.concatenate(x) for x in ((self.row, row), (self.id, ids), (self.score, score)))
+        order = np.lexsort((ids, -score, row))
+        row = row[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = order[rank < self.k]
+        self.least[row[rank == self.k - 1]] = score[order[rank == self.k - 1]]
+        self.row, self.id, self.score = row[rank < self.k], ids[kept], score[kept]
+
+    def search(self, ids: np.ndarray, stored: np.ndarray, low: np.ndarray, width: np.ndarray, cells: np.ndarray) -> None:
+        """Take in a stored block, reading only vectors whose bound reaches the k-th best score."""
+        # A component lies between its cell's lower edge and width - 1 above it.
+        edge = self.queries @ low
+        above = np.maximum(self.queries, 0) @ (width - 1)
+        below = np.minimum(self.queries, 0) @ (width - 1)
+        # Sums of whole numbers are exact in single precision up to 2**24.
+        kind = np.float32 if (np.abs(self.queries) @ width).max() * CELLS < 1 << 24 else np.float64
+        bounds = (self.queries * width).astype(kind) @ cells.T.astype(kind)
+        least = self.least
+        if len(ids) > self.k and np.isinf(least).any():
+            others = np.where(ids == self.query_ids[:, None], -np.inf, bounds)
+            least = np.maximum(least, np.partition(others, -self.k, axis=1)[:, -self.k] + edge + below)
+        row, at = np.nonzero(bounds >= (least - edge - above)[:, None])
+        other = ids[at] != self.query_ids[row]
+        row, at = row[other], at[other]
+        for start in range(0, len(row), READ_ROWS):
+            r, a = row[start : start + READ_ROWS], at[start : start + READ_ROWS]
+            self.add(r, ids[a], np.einsum("ij,ij->i", self.queries[r], stored[a].astype(np.float64)))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score) of the k vectors with the largest inner product for each query row."""
-    rows = (
+    rows = written(
         vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-        .filter(F.col("id").isNotNull() & usable("vector")).distinct()
+        .filter(F.col("id").isNotNull() & usable("vector")).distinct(), "vectors"
     )
     queries = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    stored = pack_blocks(rows.select("id", "vector"), STORED_ROWS, "stored")
-    lanes = max(1, -(-rows.count() // (STORED_ROWS * BLOCKS_PER_LANE)))
-    asked = pack_blocks(queries, QUERY_ROWS, "asked").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    met = stored.withColumn("lane", F.pmod(F.xxhash64("stored_ids"), F.lit(lanes)).cast("int")).join(asked, "lane")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, length, values, low, width, cells, asked_ids, asked_length, asked_values = (c[row].as_py() for c in batch.columns)
-                if length != asked_length:
-                    continue
-                found = search_block(
-                    np.frombuffer(asked_values).reshape(-1, length), np.frombuffer(asked_ids, dtype=np.int64),
-                    np.frombuffer(values).reshape(-1, length), np.frombuffer(ids, dtype=np.int64),
-                    np.frombuffer(low), np.frombuffer(width), np.frombuffer(cells, dtype=np.uint8).reshape(-1, length), k,
-                )
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["query_id", "id", "score"])
+    lane_rows = min(GROUP_ROWS, max(STORED_ROWS, rows.count() // LANES))
+    lanes, crowds = max(1, -(-rows.count() // lane_rows)), max(1, -(-queries.count() // GROUP_ROWS))
+
+    def dealt(blocks: DataFrame, ids: str, own: str, groups: int, other: str, others: int) -> DataFrame:
+        """Every block in one group of its own kind, once for each group of the other kind."""
+        return blocks.withColumn(own, F.pmod(F.xxhash64(ids), F.lit(groups)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    stored = dealt(pack_blocks(rows.select("id", "vector"), STORED_ROWS, "stored"), "stored_ids", "lane", lanes, "crowd", crowds)
+    asked = dealt(pack_blocks(queries, QUERY_ROWS, "asked").select("asked_ids", "asked_length", "asked_values"),
+                  "asked_ids", "crowd", crowds, "lane", lanes)
+
+    def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        blocks = stored.to_pylist()
+        found = [np.empty((3, 0), dtype=np.int64)]
+        for query_block in asked.to_pylist():
+            best = Best(*unpack(query_block, "asked"), k)
+            for block in blocks:
+                if block["stored_length"] == query_block["asked_length"]:
+                    grid = [np.frombuffer(block[f"stored_{name}"]) for name in ("low", "width")]
+                    cells = np.frombuffer(block["stored_cells"], dtype=np.uint8).reshape(-1, block["stored_length"])
+                    best.search(*unpack(block, "stored"), *grid, cells)
+            found.append(np.stack([best.query_ids[best.row], best.id, best.score.astype(np.int64)]))
+        return pa.table(dict(zip(["query_id", "id", "score"], np.concatenate(found, axis=1))))
 
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return (
-        met.select(*[f"stored_{name}" for name in BLOCK], *[f"asked_{name}" for name in BLOCK[:3]])
-        .mapInArrow(search, "query_id long, id long, score long")
+        stored.groupBy("lane", "crowd").cogroup(asked.groupBy("lane", "crowd"))
+        .applyInArrow(search, "query_id long, id long, score long")
         .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(id_col), "score")
     )

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from pulsekit.llm import vector_search
 from pulsekit.llm.components import connected_components
 from pulsekit.llm.language_id import predict_languages, train_language_model
 from pulsekit.llm.personal_data import find_personal_data, seed_spans, span_text
@@ -171,6 +172,20 @@ def test_vector_links_and_search_against_brute_force(spark):
         assert [best[q][k] for k in range(1, 6)] == [(i, -s) for s, i in order]
 
 
+def test_queries_meet_vectors_in_bounded_groups(spark, monkeypatch):
+    for name, rows in {"STORED_ROWS": 32, "QUERY_ROWS": 8, "GROUP_ROWS": 64}.items():
+        monkeypatch.setattr(vector_search, name, rows)
+    vectors = np.random.default_rng(5).integers(-3, 4, (600, 6))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate((vectors / 256).tolist())], "vec_id long, embedding array<double>")
+    found = top_k(table, table["vec_id"] % 5 == 0, k=3)
+    best = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    for q in range(0, 600, 5):
+        order = sorted((-int(vectors[i] @ vectors[q]), i) for i in range(600) if i != q)[:3]
+        assert [best[q, rank] for rank in (1, 2, 3)] == [(i, -s) for s, i in order]
+    # Queries grow with the table, so no machine may be sent all of them.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_base_scores_and_known_words(spark):
     rows = [(i, " ".join(["the", f"w{i % 7}", "Ends"][: i % 4]), i % 5 == 0) for i in range(60)]
     found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
