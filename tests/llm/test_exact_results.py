@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from pulsekit.llm import vector_search
+from pulsekit.llm import text_model, vector_search
 from pulsekit.llm.components import connected_components
 from pulsekit.llm.language_id import predict_languages, train_language_model
 from pulsekit.llm.personal_data import find_personal_data, seed_spans, span_text
@@ -23,6 +25,7 @@ from pulsekit.llm.url_rules import judge_urls
 from pulsekit.llm.vector_links import link_vectors
 from pulsekit.llm.vector_search import top_k
 from pulsekit.llm.word_bpe import WordBpe
+from pulsekit.session import written
 
 
 def groups(nodes, links):
@@ -201,6 +204,21 @@ def test_base_scores_and_known_words(spark):
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
 
 
+def test_chunks_of_texts_are_stored_one_by_one(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(text_model, "written", lambda *a: stored.append(written(*a)) or stored[-1])
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "concat('word w', id) as text", "id % 4 = 0 as held_out")
+        assert score_texts(rows).count() == 40
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    groups = [pq.ParquetFile(urlparse(f).path).metadata for f in stored[0].inputFiles()]
+    held = [g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)]
+    assert len(held) >= 4 and max(held) == 1
+
+
 def test_texts_not_learned_from_cost_less_by_language(spark):
     # Words are made up of each language's own syllables; most of those held out are new.
     rng = random.Random(8)
