@@ -219,6 +219,12 @@ def test_chunks_of_texts_are_stored_one_by_one(spark, monkeypatch):
     assert len(held) >= 4 and max(held) == 1
 
 
+def test_spelling_is_learned_from_every_word(spark):
+    words = spark.range(30_000).selectExpr("encode(lower(hex(xxhash64(id))), 'utf-8') as word", "1L as n0")
+    one, many = (text_model.train_spelling(words.repartition(n, "word"), ["n0"], 30_000).weights for n in (1, 7))
+    assert np.allclose(one, many, atol=1e-3) and not np.allclose(one, one.mean())
+
+
 def test_texts_not_learned_from_cost_less_by_language(spark):
     # Words are made up of each language's own syllables; most of those held out are new.
     rng = random.Random(8)
