@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 from pulsekit.session import persisted, read_if_written
 
 
+# Rows that one task resolves and writes, and the parts of a small table.
+ROWS_PER_PART = 500_000
+FEWEST_PARTS = 32
+
+
 class KeyedTable:
     """The table at ``path``, keyed by one column.
 
-    ``parts`` counts when the table is created; choose it so that a part fits one
-    task.  ``resolve`` turns the old and new rows of some keys into the rows to keep,
+    ``parts`` counts when the table is created; by default it follows from the number
+    of its first rows, so that a part fits one task.  ``resolve`` turns the old and new rows of some keys into the rows to keep,
     and must keep a row for every key it gets (mark deletions, don't drop them).
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, resolve: Callable[[DataFrame], DataFrame], parts: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: str, resolve: Callable[[DataFrame], DataFrame], parts: int | None = None):
         self.spark, self.path, self.key, self.resolve, self.parts = spark, path.rstrip("/"), key, resolve, parts
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
@@ -62,6 +67,8 @@ class KeyedTable:
     def update(self, changes: DataFrame, step: int) -> None:
         """Resolve changed rows into the table, as the step of this number (ascending)."""
         folders, target = self._folders(before=step), f"rows/step={step}"
+        if not self.parts:
+            self.parts = max(FEWEST_PARTS, -(-changes.count() // ROWS_PER_PART))
         part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
         def write(rows: DataFrame) -> None:
