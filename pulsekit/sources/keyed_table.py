@@ -73,7 +73,7 @@ class KeyedTable:
 
         def write(rows: DataFrame) -> None:
             resolved = self.resolve(rows).withColumn("part", part)
-            resolved.repartition(self.parts, "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/{target}")
+            resolved.repartitionById(self.parts, "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/{target}")
 
         if folders:
             with persisted(changes) as new:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators.merge import merge_events
 from pulsekit.plans import survey_reports as S
+from pulsekit.sources import keyed_table
 from pulsekit.sources.intake import judge_events
 from pulsekit.survey import INDICATORS
 
@@ -155,3 +156,12 @@ def test_merged_survey_and_quarantine_written(spark, sf001, scratch):
     assert table.count() == S.merge_intake_batch(spark, sf001).count()
     q = spark.read.parquet(f"{scratch}/merged/quarantine")
     assert q.count() > 0 and q.where(F.col("reason").isNull()).count() == 0
+
+
+def test_larger_tables_have_more_parts_of_one_task_each(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PART", 20)
+    table = keyed_table.KeyedTable(spark, f"{scratch}/table", "id", lambda rows: rows)
+    table.update(spark.range(1000), 0)
+    assert table.parts == 50 and table.read().count() == 1000
+    spread = spark.read.parquet(f"{scratch}/table/rows/step=0").groupBy("part").count().agg({"count": "max"}).first()[0]
+    assert spread < 60
