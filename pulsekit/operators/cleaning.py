@@ -29,14 +29,18 @@ class Rule:
     greatest: float
     missing_codes: list[float]
 
-    def clean(self, v: Column) -> Column:
-        """The value, or null where it is no possible answer."""
-        impossible = F.isnan(v) | (v < self.least) | (v > self.greatest)
+    def accepts(self, v: Column) -> Column:
+        """Whether the value is a possible answer; NaN counts as above every range."""
+        possible = v.between(self.least, self.greatest)
         if self.missing_codes:
-            impossible = impossible | v.isin(self.missing_codes)
+            possible = possible & ~v.isin(self.missing_codes)
         if self.kind != "continuous":
-            impossible = impossible | (v != F.rint(v))
-        return F.when(~impossible, v)
+            possible = possible & (v == F.rint(v))
+        return possible
+
+    def clean(self, v: Column) -> Column:
+        """The value, or null where it is no possible answer."""
+        return F.when(self.accepts(v), v)
 
 
 def cleaning_rules(codebook: DataFrame) -> dict[str, Rule]:

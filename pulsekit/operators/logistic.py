@@ -65,6 +65,29 @@ def _derivatives(rows: DataFrame, label: str, factors: list[str], centre: np.nda
     return values[0], values[1 : 1 + size], values[1 + size :].reshape(size, size)
 
 
+def _spreads(rows: DataFrame, columns: list[str]) -> np.ndarray | None:
+    """Least and greatest value, mean and standard deviation of each column, or None without rows."""
+    rows = rows.select(*columns)
+    first = rows.first()
+    if first is None:
+        return None
+    # Distances from a value of the data keep their digits when squared and summed.
+    origin = np.array(first, dtype=np.float64)[:, None]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - origin
+                facts = [np.full(len(x), x.shape[1]), x.min(axis=1), x.max(axis=1), x.sum(axis=1), (x * x).sum(axis=1)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(x))), *map(pa.array, facts)], names=["place", "n", "low", "high", "sum", "squares"])
+
+    sums = rows.mapInArrow(run, "place long, n long, low double, high double, sum double, squares double").groupBy("place").agg(
+        F.sum("n"), F.min("low"), F.max("high"), F.sum("sum"), F.sum("squares"))
+    n, low, high, total, squares = np.array([r[1:] for r in sorted(sums.collect())], dtype=np.float64).T
+    mean, origin = total / n, origin[:, 0]
+    return np.column_stack([low + origin, high + origin, mean + origin, np.sqrt(np.maximum(squares / n - mean * mean, 0))])
+
+
 def fit_maximum_likelihood(rows: DataFrame, label: str, factors: list[str]) -> LogisticFit | None:
     """The unpenalised logistic model with intercept, or None if no unique finite maximum exists.
 
@@ -72,10 +95,10 @@ def fit_maximum_likelihood(rows: DataFrame, label: str, factors: list[str]) -> L
     another, or where some mix of factors separates the labels.  ``rows`` hold no
     nulls and are read once per step: persist them.
     """
-    facts = rows.agg(F.min(label), F.max(label), *[f(c) for c in factors for f in (F.min, F.max, F.avg, F.stddev_pop)]).first()
-    if facts[0] == facts[1]:
+    facts = _spreads(rows, [label, *factors])
+    if facts is None or facts[0][0] == facts[0][1]:
         return None
-    spread = {c: facts[2 + 4 * i : 6 + 4 * i] for i, c in enumerate(factors)}
+    spread = dict(zip(factors, facts[1:]))
     varying = [c for c in factors if spread[c][0] != spread[c][1]]
     if not varying:
         share = rows.agg(F.avg(label)).first()[0]

@@ -168,8 +168,13 @@ def recalibrate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_cohort(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Cleaned cohort records whose label and 20 factors are all known, with columns to ``keep`` in front."""
-    rows = cohort(cleaned_current(spark, data_dir, [KEY, *INDICATORS]))
-    return rows.select(*(keep or []), LABEL, *FACTORS).dropna()
+    rules, keep = survey_rules(spark, data_dir), keep or []
+    rows = cohort(current(spark, data_dir, [KEY, *INDICATORS]))
+    # Accepted answers are clean as they stand, so each is judged once and none is rewritten.
+    accepted = [rules[c].accepts(F.col(c)) for c in (COHORT_FLAG, LABEL, *FACTORS) if c in rules]
+    rows = rows.where(F.forall(F.array(F.lit(True), *accepted), lambda ok: ok))
+    unruled = [c for c in (LABEL, *FACTORS) if c not in rules]
+    return rows.dropna(subset=[*keep, *unruled]).select(*keep, LABEL, *FACTORS)
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +208,10 @@ def _avoided(rows: DataFrame, fit: LogisticFit, factors: list[str]) -> list[tupl
     worse = {c: F.col(c) != better[c] for c in factors}
     gain["all"] = sum(gain.values(), F.lit(0.0))
     worse["all"] = F.exists(F.array(F.lit(False), *worse.values()), lambda w: w)
-    sums = rows.agg(F.sum(chance(fit.margin())), *[
-        s for c in gain for s in (F.sum(worse[c].cast("long")), F.sum(chance(fit.margin() + gain[c])))]).first()
+    # The margin is worked out once per record, not once per factor.
+    margin = F.col("margin")
+    sums = rows.withColumn("margin", fit.margin()).agg(F.sum(chance(margin)), *[
+        s for c in gain for s in (F.sum(worse[c].cast("long")), F.sum(chance(margin + gain[c])))]).first()
     return [(c, better.get(c), sums[1 + 2 * i], 1 - sums[2 + 2 * i] / sums[0]) for i, c in enumerate(gain)]
 
 

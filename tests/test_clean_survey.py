@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pulsekit.operators import calibration, cleaning
+from pulsekit.operators import calibration, cleaning, logistic
 from pulsekit.operators.logistic import fit_maximum_likelihood
 from pulsekit.operators.models import ModelSpec
 from pulsekit.plans import clean_survey as C
@@ -156,3 +156,22 @@ def test_models_without_records(spark):
     none = spark.createDataFrame([], f"{LABEL} double, BMI double")
     assert calibration.corrections(none, specs) == [(7, 0, None, None, None, None)]
     assert [tuple(r) for r in calibration.best_cuts(none, specs).collect()] == [(7, 0, 0) + (None,) * 6]
+
+
+def test_complete_records_are_selected_by_code_that_the_jvm_compiles(spark, sf0001):
+    # Methods beyond 8000 bytes of bytecode stay interpreted, which costs many times as much per record.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = C.complete_cohort(spark, sf0001)._jdf.queryExecution().debug().codegenToSeq()
+        assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_spreads_of_columns_far_from_zero(spark):
+    rows = spark.range(0, 1000, 1, 5).selectExpr("1e9D + id % 7 as a", "3.0D as b")
+    a, b = logistic._spreads(rows, ["a", "b"])
+    x = np.arange(1000) % 7
+    assert a == pytest.approx([1e9, 1e9 + 6, 1e9 + x.mean(), x.std()], rel=1e-12) and list(b) == [3, 3, 3, 0]
+    assert logistic._spreads(rows.limit(0), ["a", "b"]) is None
