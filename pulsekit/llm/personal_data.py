@@ -22,7 +22,8 @@ from __future__ import annotations
 import hashlib
 import re
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,19 +239,20 @@ def span_text(spans: str) -> F.Column:
 def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every span of the text by its kind in angle brackets."""
 
-    @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def one(text: str | None, listed: str) -> str | None:
-            if not listed:
-                return text
-            parts, free = [], 0
-            for kind, start, end in (s.split(":") for s in listed.split(",")):
-                if int(end) > free:
-                    parts += [text[free : max(free, int(start))], f"<{kind}>"]
-                    free = int(end)
-            return "".join([*parts, text[free:]])
-
-        return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
+    def one(text: str, listed: str) -> str:
+        parts, free = [], 0
+        for kind, start, end in (s.split(":") for s in listed.split(",")):
+            if int(end) > free:
+                parts += [text[free : max(free, int(start))], f"<{kind}>"]
+                free = int(end)
+        return "".join([*parts, text[free:]])
+
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        # Most texts have no span; they stay in Arrow's memory as they are.
+        has = pc.greater(pc.binary_length(spans), 0)
+        new = map(one, texts.filter(has).to_pylist(), spans.filter(has).to_pylist())
+        return pc.replace_with_mask(texts, has, pa.array(new, texts.type))
 
     return found.withColumn(text_col, replace(text_col, span_text("spans")))
 

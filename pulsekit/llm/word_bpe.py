@@ -38,6 +38,10 @@ WORD_END = "</w>"
 MATRIX_BYTES = 48
 NO_MERGE = np.int32(2**31 - 1)
 SPACE, LETTER, NUMBER, OTHER = range(4)
+# Code points whose kinds are looked up together.
+KIND_BLOCK = 1 << 12
+# Text encoded at once in one task; each byte takes up to 80 bytes of work space.
+ENCODED_BYTES = 1 << 18
 
 
 def byte_letters() -> list[str]:
@@ -50,12 +54,13 @@ def byte_letters() -> list[str]:
 @functools.cache
 def character_kinds() -> np.ndarray:
     """Kind of every code point: SPACE, LETTER, NUMBER or OTHER."""
-    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(0x110000))
     kinds = np.full(0x110000, OTHER, dtype=np.uint8)
-    for kind, members in ((SPACE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
-        runs = [m.span() for m in regex.finditer(members + "+", every)]
-        for start, end in runs:
-            kinds[start:end] = kind
+    # One block at a time: a string of all characters and its matches take far more memory than the result.
+    for low in range(0, 0x110000, KIND_BLOCK):
+        block = "".join(chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(low, low + KIND_BLOCK))
+        for kind, members in ((SPACE, r"\s"), (LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+            for m in regex.finditer(members + "+", block):
+                kinds[low + m.start() : low + m.end()] = kind
     return kinds
 
 
@@ -281,7 +286,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
         ids, counts = load_vocabulary(name).encode(texts)
         return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids))]
 
-    return add_text_columns(docs, f"`{ids_col}` array<int>", compute, text_col)
+    return add_text_columns(docs, f"`{ids_col}` array<int>", compute, text_col, size=ENCODED_BYTES)
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from urllib.parse import urlparse
 
@@ -24,7 +25,7 @@ from pulsekit.llm.toxicity import score_toxicity, train_toxicity_model
 from pulsekit.llm.url_rules import judge_urls
 from pulsekit.llm.vector_links import link_vectors
 from pulsekit.llm.vector_search import top_k
-from pulsekit.llm.word_bpe import WordBpe
+from pulsekit.llm.word_bpe import WordBpe, character_kinds
 from pulsekit.session import written
 
 
@@ -152,6 +153,15 @@ def test_token_ids_equal_the_tokenizer_library():
         assert decoded.decode() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_kinds_of_characters_take_little_memory():
+    tracemalloc.start()
+    try:
+        character_kinds.__wrapped__()
+        assert tracemalloc.get_traced_memory()[1] < 8_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_vector_links_and_search_against_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(40, 12))
