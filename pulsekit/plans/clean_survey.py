@@ -6,15 +6,13 @@ fit a model keep its input while they pass over it several times.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.values import exactly
 from pulsekit.operators import cleaning
+from pulsekit.operators.boosting import fit_boosted_trees
 from pulsekit.operators.calibration import best_cuts, corrections
 from pulsekit.operators.filling import filled
 from pulsekit.operators.history import record_history
@@ -251,16 +249,14 @@ def _points(factor: str, fit: LogisticFit | None, rules: dict[str, cleaning.Rule
 
 def compare_with_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 40, depth: int = 3) -> DataFrame:
     """A logistic model and boosted trees, fitted to the same 70% of respondents and judged on the other 30%."""
-    parts = split_30_70(complete_cohort(spark, data_dir, [KEY]), [KEY], 2).drop(KEY)
-    with persisted(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(parts)) as rows:
-        train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
-        sizes = (train.count(), test.count())
-        fit = fit_maximum_likelihood(train, LABEL, FACTORS)
-        logistic = _judged(test.withColumn("p", chance(fit.margin()))) if fit else (None, None)
-        boosted = (None, None)
-        if train.select(LABEL).distinct().count() == 2:
-            model = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, seed=1).fit(train)
-            boosted = _judged(model.transform(test).withColumn("p", vector_to_array("probability")[1]))
+    rows = written(split_30_70(complete_cohort(spark, data_dir, [KEY]), [KEY], 2).drop(KEY), "learner-rows")
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    sizes = (train.count(), test.count())
+    fit = fit_maximum_likelihood(train, LABEL, FACTORS)
+    logistic = _judged(test.withColumn("p", chance(fit.margin()))) if fit else (None, None)
+    boosted = (None, None)
+    if train.select(LABEL).distinct().count() == 2:
+        boosted = _judged(fit_boosted_trees(train, LABEL, FACTORS, trees, depth).scored(test))
     return spark.createDataFrame(
         [("logistic", *sizes, *logistic), ("boosted_trees", *sizes, *boosted)],
         "learner string, train_rows long, test_rows long, test_auc double, test_log_loss double")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from pulsekit.operators import boosting
+from pulsekit.operators.boosting import fit_boosted_trees
 from pulsekit.operators.filling import filled
 from pulsekit.plans import clean_survey as C
 from pulsekit.session import persisted
@@ -53,6 +57,37 @@ def test_both_learners_are_judged_on_the_same_records(spark, sf001):
     assert boosted["test_log_loss"] < -np.where(own == 1, np.log(share), np.log(1 - share)).mean()
 
 
+def _mixed_rows(spark, n):
+    return spark.range(n, numPartitions=3).select(
+        (F.xxhash64("id") % 2 + F.col("id") % 7 > 3).cast("double").alias("y"), (F.col("id") % 7).cast("double").alias("a"),
+        (F.xxhash64(F.lit("b"), "id") % 2 == 0).cast("double").alias("b"), (F.hash("id") / 1000).alias("c"), F.lit(1.0).alias("d"))
+
+
+def test_boosted_trees_agree_with_sparks_own(spark):
+    rows, factors = _mixed_rows(spark, 3000).persist(), ["a", "b", "c", "d"]
+    ours = fit_boosted_trees(rows, "y", factors, 5, 3).scored(rows).collect()
+    own = GBTClassifier(labelCol="y", maxIter=5, maxDepth=3, seed=1).fit(VectorAssembler(inputCols=factors, outputCol="features").transform(rows))
+    theirs = own.transform(VectorAssembler(inputCols=factors, outputCol="features").transform(rows)).select("y", "probability").collect()
+    rows.unpersist()
+    assert [r["y"] for r in ours] == [r["y"] for r in theirs]
+    assert [r["p"] for r in ours] == pytest.approx([r["probability"][1] for r in theirs], abs=1e-9)
+
+
+def test_boosted_trees_keep_a_byte_per_answer(spark):
+    factors = ["a", "b", "c", "d"]
+    rows = _mixed_rows(spark, 2000)
+    blocks = boosting._coded(rows, "y", factors, boosting._cuts(rows, factors)).collect()
+    assert sum(len(signs) for signs, _ in blocks) == 2000
+    assert sum(len(codes) for _, codes in blocks) == 2000 * len(factors)
+
+
+def test_factors_with_many_values_are_cut_into_like_shares(spark):
+    rows = _mixed_rows(spark, 20_000)
+    (cuts,) = boosting._cuts(rows, ["c"])
+    shares = np.bincount(np.searchsorted(cuts, [r["c"] for r in rows.select("c").collect()])) / 20_000
+    assert len(shares) == boosting.RANGES and shares == pytest.approx(1 / boosting.RANGES, abs=0.003)
+
+
 def test_filling_beats_the_most_frequent_answer(spark, sf001):
     rules = C.survey_rules(spark, sf001)
     binary = [c for c in FACTORS if rules[c].kind == "binary"]
