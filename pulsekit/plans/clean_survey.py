release_anonymous_survey: resolve and clean the records once

Symptom: The release worked out the current, cleaned records twice: once to count who shares which traits, and again to publish them.
Evidence: Over 0.08 GB of input the query wrote and read 392 MB of shuffle data. Two stages were the same scan of the survey table, each shuffling 126 MB of whole records.
Fix: The cleaned records are written to the work folder once. Counting reads only the six traits of them, and publishing reads them whole.
Effect: at 1 GB of input CPU 978 -> 733 s, shuffle 2.61 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.67 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4616 -> 4266 s, shuffle 15.60 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.00 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 919 -> 769 s, shuffle 2.61 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.67 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -58,9 +58,14 @@ def respondent_history(spark: SparkSession, data_dir: str, out_path: str | None
 
 def release_anonymous_survey(spark: SparkSession, data_dir: str, k: int = 10, out_path: str | None = None,
                              overwrite: bool = False) -> DataFrame:
-    """The cleaned survey for outside use: at least ``k`` records share any published mix of traits."""
+    """The cleaned survey for outside use: at least ``k`` records share any published mix of traits.
+
+    The records are read once to count their traits and once to publish them, so they
+    are resolved and cleaned first.
+    """
     columns = [c for c in SURVEY_COLUMNS if c != KEY]
-    return _published(cleaning.anonymised(cleaned_current(spark, data_dir, columns), k), out_path, overwrite, "anonymous-survey")
+    records = written(cleaned_current(spark, data_dir, columns), "clean-records")
+    return _published(cleaning.anonymised(records, k), out_path, overwrite, "anonymous-survey")
 
 
 def standardised_prevalence_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekit.operators import calibration, cleaning, logistic
 from pulsekit.operators.logistic import fit_maximum_likelihood
@@ -14,7 +15,7 @@ from pulsekit.operators.models import ModelSpec
 from pulsekit.plans import clean_survey as C
 from pulsekit.plans import clean_survey_sql as Q
 from pulsekit.session import persisted
-from pulsekit.survey import FACTORS, LABEL
+from pulsekit.survey import FACTORS, INDICATORS, LABEL
 from tests.conftest import data_root
 from tests.frames import assert_matches_sql, duck
 from tests.test_training import newton
@@ -79,6 +80,26 @@ def test_survey_release_hides_everyone_in_a_group(spark, sf001):
     assert C.clean_survey_table(spark, sf001).count() - got.count() < 10
 
 
+def test_release_resolves_the_records_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(C, "_published", lambda rows, *_: rows)
+    plan = C.release_anonymous_survey(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "clean-records" in plan and "respondents.parquet" not in plan and "record_version" not in plan
+
+
+def test_release_keeps_odd_and_repeated_records(spark, sf0001, scratch):
+    people = spark.read.parquet(f"{sf0001}/respondents.parquet").orderBy("respondent_id", "record_version").limit(300)
+    later = people.limit(60).withColumns({
+        "record_version": F.lit(99), "survey_year": F.lit(None).cast("int"), "Sex": F.lit(float("nan")), "Age": F.lit(None).cast("double")})
+    for name, rows in (("odd", people.unionByName(people.limit(80)).unionByName(later)), ("empty", people.limit(0))):
+        rows.write.parquet(f"{scratch}/{name}/respondents.parquet")
+        spark.read.parquet(f"{sf0001}/codebook.parquet").write.parquet(f"{scratch}/{name}/codebook.parquet")
+    columns = [*cleaning.TRAITS, *[c for c in INDICATORS if c not in cleaning.TRAITS]]
+    records = [tuple(r) for r in C.cleaned_current(spark, f"{scratch}/odd", columns).collect()]
+    got = C.release_anonymous_survey(spark, f"{scratch}/odd", k=4).select(columns)
+    assert Counter(tuple(r) for r in got.collect()) == released(records, 4, len(cleaning.TRAITS))
+    assert C.release_anonymous_survey(spark, f"{scratch}/empty").count() == 0
+
+
 def test_odds_ratios_match_newton(spark, sf001):
     rows = np.array([list(r) for r in C.complete_cohort(spark, sf001).collect()], dtype=float)
     y, x = rows[:, 0], rows[:, 1:]
